@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ridelens.functions.numbers import safe_div
 from ridelens.study import DEFAULT_STUDY, Study
@@ -103,14 +104,17 @@ def rescale(value, lo, hi, to_lo: float, to_hi: float):
     return F.when(hi == lo, mid).otherwise(scaled)
 
 
-def flow_line_widths(lines: DataFrame, lo_width: float = 0.0, hi_width: float = 3.0) -> DataFrame:
-    """``lwd``: trips rescaled to ``[lo_width, hi_width]`` over all rows of both years.
+# Desire lines are bounded by the number of area pairs (77 x 77 per year and
+# group), whatever the trip volume, so their global minimum, maximum and mean
+# are taken with a window over all rows: one pass, no second scan of the trips.
+def _all_lines() -> Window:
+    return Window.partitionBy()
 
-    The minimum and maximum are scalar subqueries, computed once and shipped as values.
-    """
-    stats = lines.agg(F.min("trips").alias("lo"), F.max("trips").alias("hi"))
-    lo = stats.select("lo").scalar()
-    hi = stats.select("hi").scalar()
+
+def flow_line_widths(lines: DataFrame, lo_width: float = 0.0, hi_width: float = 3.0) -> DataFrame:
+    """``lwd``: trips rescaled to ``[lo_width, hi_width]`` over all rows of both years."""
+    lo = F.min("trips").over(_all_lines())
+    hi = F.max("trips").over(_all_lines())
     return lines.select(
         "year",
         "covid_group",
@@ -123,15 +127,15 @@ def flow_line_widths(lines: DataFrame, lo_width: float = 0.0, hi_width: float =
 
 def flow_weights(lines: DataFrame, study: Study = DEFAULT_STUDY, width: float = 5.0) -> DataFrame:
     """Later-year lines: ``lwd`` relative to the mean flow of both years, ``alpha`` from 0.001 to 1."""
-    mean_all = lines.select(F.avg(F.col("trips").cast("double"))).scalar()
-    later = lines.filter(F.col("year") == study.comparison.year)
-    stats = later.agg(F.min("trips").alias("lo"), F.max("trips").alias("hi"))
-    lo = stats.select("lo").scalar()
-    hi = stats.select("hi").scalar()
+    later_year = F.col("year") == study.comparison.year
+    with_mean = lines.withColumn("_mean", F.avg(F.col("trips").cast("double")).over(_all_lines()))
+    later = with_mean.filter(later_year)
+    lo = F.min("trips").over(_all_lines())
+    hi = F.max("trips").over(_all_lines())
     return later.select(
         "pickup_community_area",
         "dropoff_community_area",
         "trips",
-        (F.lit(width) * F.col("trips") / mean_all).alias("lwd"),
+        (F.lit(width) * F.col("trips") / F.col("_mean")).alias("lwd"),
         rescale(F.col("trips"), lo, hi, 0.001, 1.0).alias("alpha"),
     )

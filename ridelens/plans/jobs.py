@@ -245,7 +245,7 @@ def spatial_import(spark: SparkSession, folder: str) -> DataFrame:
         "spatial_zip_codes": land.zip_areas(),
         "zip_codes_covid": clean_names(land.zip_covid()),
     }
-    rows = [(name, store.publish(df, name).rows) for name, df in tables.items()]
+    rows = [(name, table.rows) for name, table in store.publish_many(tables).items()]
     return _report(spark, rows, "table_name string, rows long")
 
 
@@ -297,9 +297,9 @@ def build_study_tables(spark: SparkSession, folder: str, study: Study = DEFAULT_
         counts.append(("daily_trips", table.rows))
         return store.read_version(table)
 
-    for name, df in study_tables(base, publish_daily, study).items():
-        counts.append((name, store.publish(df, name).rows))
-    tagged = drivers.driver_tenure(land.drivers(), study)
-    counts.append(("drivers", store.publish(tagged, "drivers").rows))
+    tables = study_tables(base, publish_daily, study)
+    tables["drivers"] = drivers.driver_tenure(land.drivers(), study)
+    for name, table in store.publish_many(tables).items():
+        counts.append((name, table.rows))
     return _report(spark, counts, "table_name string, rows long")
 

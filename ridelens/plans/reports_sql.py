@@ -212,12 +212,16 @@ _NON_POLICE = (
 )
 _HEALTH = "0.0 + COALESCE(health_pract, 0.0) + COALESCE(health_support, 0.0)"
 
+TRACT_CODES = (
+    "tract_codes AS (SELECT GEOID, "
+    + ", ".join(f"MAX(estimate) FILTER (WHERE variable = 'S2401_C01_{code}') AS {name}" for name, code in _CODES)
+    + " FROM profiles WHERE table_name = 'S2401' GROUP BY GEOID)"
+)
+
 CITY_WORKERS_CTE = (
     "city_codes AS (SELECT "
-    + ", ".join(
-        f"COALESCE(SUM(estimate) FILTER (WHERE variable = 'S2401_C01_{code}'), 0.0) AS {name}" for name, code in _CODES
-    )
-    + " FROM profiles WHERE table_name = 'S2401'),\n"
+    + ", ".join(f"COALESCE(SUM({name}), 0.0) AS {name}" for name, _ in _CODES)
+    + " FROM tract_codes),\n"
     + f"""city_workers AS (
   SELECT total, health_pract, health_support, police_fire, food_service, custodial, personal_service,
          essential, CASE WHEN total <> 0 THEN essential / total END AS essential_pct,
@@ -229,10 +233,7 @@ CITY_WORKERS_CTE = (
 )
 
 TRACT_WORKERS_CTE = (
-    "tract_codes AS (SELECT GEOID, "
-    + ", ".join(f"MAX(estimate) FILTER (WHERE variable = 'S2401_C01_{code}') AS {name}" for name, code in _CODES)
-    + " FROM profiles WHERE table_name = 'S2401' GROUP BY GEOID),\n"
-    + f"""tract_groups AS (
+    f"""tract_groups AS (
   SELECT *, {_ESSENTIAL} AS essential, {_NON_POLICE} AS essential_non_police_fire, {_HEALTH} AS health_all
   FROM tract_codes),
 tract_workers AS (
@@ -538,7 +539,7 @@ FROM (SELECT * FROM lines WHERE year = 2020) l,
      (SELECT MIN(trips) AS lo, MAX(trips) AS hi FROM lines WHERE year = 2020) s""",
 )
 
-_CENSUS = [CITY, VARIABLES, PROFILES]
+_CENSUS = [CITY, VARIABLES, PROFILES, TRACT_CODES]
 ACS_VARIABLE_CATALOG = with_ctes([VARIABLES], "SELECT * FROM selection")
 ACS_PROFILES = with_ctes(_CENSUS, "SELECT * FROM profiles")
 CITY_WORKERS = with_ctes(_CENSUS + [CITY_WORKERS_CTE], "SELECT * FROM city_workers")

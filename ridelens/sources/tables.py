@@ -102,6 +102,24 @@ class TableStore:
         self._register(published)
         return published
 
+    def publish_many(
+        self, tables: dict[str, DataFrame], *, max_parallel: int = 4
+    ) -> dict[str, PublishedTable]:
+        """Publish independent tables concurrently, as parallel Spark jobs, then register them in order.
+
+        Small aggregate tables each need only a few tasks; running their jobs
+        side by side keeps the cluster busy instead of queueing them one by one.
+        """
+        from concurrent.futures import ThreadPoolExecutor
+
+        writer = TableStore(self.spark, self.root, self.namespace, register=False)
+        with ThreadPoolExecutor(max_workers=max_parallel) as pool:
+            futures = {name: pool.submit(writer.publish, df, name) for name, df in tables.items()}
+            published = {name: f.result() for name, f in futures.items()}
+        for table in published.values():
+            self._register(table)
+        return published
+
     def _register(self, table: PublishedTable) -> None:
         if not self.register:
             return
