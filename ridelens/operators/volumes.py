@@ -84,6 +84,17 @@ def yearly_change(aligned: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame
     return with_change(out, f"trips_{y0}", f"trips_{y1}", integral=True)
 
 
+def yearly_change_headline(change: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """The yearly change with a display headline: the fall in trips with thousands separators and the
+    signed whole-percent change, e.g. ``62,000,000 (-55%)``. Percent halves round to even."""
+    y0, y1 = study.years
+    pct = F.bround(F.col("change_pct") * 100, 0).cast("long")
+    headline = F.concat(
+        F.format_number(-F.col("change"), 0), F.lit(" ("), pct.cast("string"), F.lit("%)")
+    )
+    return change.select(f"trips_{y0}", f"trips_{y1}", "change", "change_pct", headline.alias("headline"))
+
+
 def period_labels(study: Study = DEFAULT_STUDY) -> tuple[str, str]:
     """Display labels of the two periods, e.g. ``Pre-COVID (1/1-3/20)``."""
     ev = study.comparison.event

@@ -63,6 +63,10 @@ def yearly_change(spark: SparkSession, folder: str) -> DataFrame:
     return volumes.yearly_change(aligned_daily_trips(spark, folder), DEFAULT_STUDY)
 
 
+def yearly_change_headline(spark: SparkSession, folder: str) -> DataFrame:
+    return volumes.yearly_change_headline(yearly_change(spark, folder), DEFAULT_STUDY)
+
+
 def period_change(spark: SparkSession, folder: str) -> DataFrame:
     return volumes.period_change(aligned_daily_trips(spark, folder), DEFAULT_STUDY)
 

@@ -322,6 +322,10 @@ YEARLY_CHANGE = with_ctes(
     """SELECT trips_2019, trips_2020, trips_2020 - trips_2019 AS change,
        CASE WHEN trips_2019 <> 0 THEN CAST(trips_2020 - trips_2019 AS DOUBLE) / trips_2019 END AS change_pct FROM y""",
 )
+YEARLY_CHANGE_HEADLINE = (
+    "SELECT *, format('{:,d}', -change) || ' (' || CAST(CAST(round_even(change_pct * 100, 0) AS BIGINT) AS VARCHAR)"
+    " || '%)' AS headline FROM (" + YEARLY_CHANGE + ")"
+)
 PERIOD_CHANGE = with_ctes(
     _TRIP_BASE
     + [

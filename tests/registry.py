@@ -12,6 +12,7 @@ REPORTS = {
     "aligned_monthly_trips": (reports.aligned_monthly_trips, reports_sql.ALIGNED_MONTHLY_TRIPS),
     "event_window_trips": (reports.event_window_trips, reports_sql.EVENT_WINDOW_TRIPS),
     "yearly_change": (reports.yearly_change, reports_sql.YEARLY_CHANGE),
+    "yearly_change_headline": (reports.yearly_change_headline, reports_sql.YEARLY_CHANGE_HEADLINE),
     "period_change": (reports.period_change, reports_sql.PERIOD_CHANGE),
     "cumulative_trips": (reports.cumulative_trips, reports_sql.CUMULATIVE_TRIPS),
     "weekday_share": (reports.weekday_share, reports_sql.WEEKDAY_SHARE),
