@@ -81,9 +81,16 @@ def normalize_vehicles(export: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def drop_replaced(existing: DataFrame, batch: DataFrame) -> DataFrame:
-    """Stored rows whose ``trip_id`` matches no batch id. NULL ids never match, so they stay."""
+    """Stored rows whose ``trip_id`` matches no batch id. NULL ids never match, so they stay.
+
+    NULL-id rows bypass the join: they are always kept, and sending them
+    through the shuffle would put every one of them on a single reducer.
+    """
     batch_ids = batch.select("trip_id").filter(F.col("trip_id").isNotNull())
-    return existing.join(batch_ids, on="trip_id", how="left_anti").select(*existing.columns)
+    keyed = existing.filter(F.col("trip_id").isNotNull())
+    unkeyed = existing.filter(F.col("trip_id").isNull())
+    kept = keyed.join(batch_ids, on="trip_id", how="left_anti").select(*existing.columns)
+    return kept.unionByName(unkeyed.select(*existing.columns))
 
 
 def upsert_trips(existing: DataFrame, batch: DataFrame) -> DataFrame:

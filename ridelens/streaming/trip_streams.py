@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ridelens.operators.airport import airport_daily_trips
 from ridelens.operators.flows import hourly_pickups_by_area
@@ -33,6 +34,10 @@ from ridelens.sources.tables import PublishedTable, TableStore, checkpoint_root
 from ridelens.study import DEFAULT_STUDY, Study
 
 
+# Bumped whenever a streaming job's state layout changes.
+STATE_FORMAT = 1
+
+
 def _version(batch_id: int) -> str:
     # The base table is version 0; batch N publishes version N + 1.
     return f"{batch_id + 1:013d}"
@@ -50,9 +55,14 @@ class StreamHome:
         return cls(f"{root}/_checkpoint", TableStore(spark, f"{root}/tables", "stream", register=False))
 
     @classmethod
-    def for_source(cls, spark: SparkSession, job: str, source: str) -> "StreamHome":
-        """A home under ``spark.checkpoint.dir``, one per job and source folder."""
-        digest = hashlib.sha1(source.encode()).hexdigest()[:12]
+    def for_source(cls, spark: SparkSession, job: str, source: str, output: StructType) -> "StreamHome":
+        """A home under ``spark.checkpoint.dir``, one per job, source folder and output schema.
+
+        A job whose output changes gets a new home instead of resuming state
+        written in another shape.
+        """
+        key = f"{STATE_FORMAT}|{source}|{output.json()}"
+        digest = hashlib.sha1(key.encode()).hexdigest()[:16]
         return cls.under(spark, f"{checkpoint_root(spark)}/ridelens/{job}-{digest}")
 
 
@@ -100,15 +110,8 @@ def stream_daily_trips(spark: SparkSession, directory: str, home: StreamHome, fi
     """Trips per start date over every row with a start, maintained as files arrive."""
     source = normalize_trips(read_trip_stream(spark, directory, TRIP_EXPORT, file_glob=file_glob))
 
-    def aggregate(trips: DataFrame) -> DataFrame:
-        return (
-            trips.filter(F.col("trip_start").isNotNull())
-            .groupBy(F.to_date("trip_start").alias("date"))
-            .agg(F.count(F.lit(1)).alias("trips"))
-        )
-
-    table = run_aggregate(source, aggregate, home, "daily_trips")
-    return _read_result(home, table, aggregate(spark.createDataFrame([], TRIPS)))
+    table = run_aggregate(source, _daily_aggregate, home, "daily_trips")
+    return _read_result(home, table, _daily_aggregate(spark.createDataFrame([], TRIPS)))
 
 
 def stream_airport_daily(
@@ -181,22 +184,37 @@ def stream_trip_upserts(
 
 # Jobs over a landing folder holding ``trips.parquet`` and ``trip_updates.parquet``.
 
+def _daily_aggregate(trips: DataFrame) -> DataFrame:
+    return (
+        trips.filter(F.col("trip_start").isNotNull())
+        .groupBy(F.to_date("trip_start").alias("date"))
+        .agg(F.count(F.lit(1)).alias("trips"))
+    )
+
+
+def _empty_trips(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], TRIPS)
+
+
 def daily_trips_job(spark: SparkSession, folder: str) -> DataFrame:
-    home = StreamHome.for_source(spark, "stream_daily_trips", folder)
+    output = _daily_aggregate(_empty_trips(spark)).schema
+    home = StreamHome.for_source(spark, "stream_daily_trips", folder, output)
     return stream_daily_trips(spark, folder, home, file_glob="trips.parquet")
 
 
 def airport_daily_job(spark: SparkSession, folder: str) -> DataFrame:
-    home = StreamHome.for_source(spark, "stream_airport_daily", folder)
+    output = airport_daily_trips(_empty_trips(spark), DEFAULT_STUDY.ohare).schema
+    home = StreamHome.for_source(spark, "stream_airport_daily", folder, output)
     return stream_airport_daily(spark, folder, home, DEFAULT_STUDY.ohare, file_glob="trips.parquet")
 
 
 def hourly_pickups_job(spark: SparkSession, folder: str) -> DataFrame:
-    home = StreamHome.for_source(spark, "stream_hourly_pickups_by_area", folder)
+    output = hourly_pickups_by_area(study_trips(_empty_trips(spark))).schema
+    home = StreamHome.for_source(spark, "stream_hourly_pickups_by_area", folder, output)
     return stream_hourly_pickups_by_area(spark, folder, home, DEFAULT_STUDY, file_glob="trips.parquet")
 
 
 def trip_upserts_job(spark: SparkSession, folder: str) -> DataFrame:
-    home = StreamHome.for_source(spark, "stream_trip_upserts", folder)
+    home = StreamHome.for_source(spark, "stream_trip_upserts", folder, TRIPS)
     stored = Landing(spark, folder).trips()
     return stream_trip_upserts(spark, stored, folder, home, file_glob="trip_updates.parquet")
