@@ -12,6 +12,10 @@ from ridelens.functions.dates import (
 )
 from ridelens.functions.numbers import (
     classify_breaks,
+    format_count,
+    format_dollars,
+    format_percent,
+    label_order,
     power_of_ten_class,
     row_sum,
     safe_div,
@@ -27,6 +31,10 @@ __all__ = [
     "ts_literal",
     "weekday_name",
     "classify_breaks",
+    "format_count",
+    "format_dollars",
+    "format_percent",
+    "label_order",
     "power_of_ten_class",
     "row_sum",
     "safe_div",

@@ -33,3 +33,26 @@ def classify_breaks(col: Column, breaks: Sequence[float]) -> Column:
 def power_of_ten_class(col: Column) -> Column:
     """``floor(log10(col))`` for positive values (1-9 give 0, 10-99 give 1); otherwise NULL."""
     return F.when(col > 0, F.floor(F.log10(col.cast("double"))).cast("int"))
+
+
+def label_order(col: Column, levels: Sequence[str]) -> Column:
+    """Display position of a label among ``levels`` (1-based); NULL for an unlisted label."""
+    pos = F.array_position(F.array(*[F.lit(v) for v in levels]), col)
+    return F.when(pos > 0, pos)
+
+
+def format_count(col: Column) -> Column:
+    """Whole number with thousands separators, e.g. ``62,000,000``."""
+    return F.format_number(col, 0)
+
+
+def format_percent(col: Column, digits: int = 0) -> Column:
+    """A share as a percentage text, halves rounded to even, e.g. ``-55%``."""
+    scaled = F.bround(col * 100, digits)
+    text = scaled.cast("long").cast("string") if digits == 0 else F.format_number(scaled, digits)
+    return F.concat(text, F.lit("%"))
+
+
+def format_dollars(col: Column) -> Column:
+    """Money with a dollar sign and cents, e.g. ``$12.50``."""
+    return F.concat(F.lit("$"), F.format_number(col, 2))

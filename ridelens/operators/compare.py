@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ridelens.functions.numbers import safe_div
+from ridelens.functions.numbers import label_order, safe_div
 from ridelens.study import DEFAULT_STUDY, Study
 
 
@@ -91,3 +91,17 @@ def share_crosstab(
     )
     column_total = F.max(F.when(F.col("label") == "Total", F.col("trips"))).over(Window.partitionBy("column"))
     return grid.withColumn("share", safe_div(F.col("trips"), column_total))
+
+
+def ordered(df: DataFrame, keys: Sequence[str], label_levels: dict[str, Sequence[str]] | None = None) -> DataFrame:
+    """Sort for presentation: ascending, NULLs last; labels in ``label_levels`` follow their listed order.
+
+    A global sort is a range shuffle, so use it on final, aggregated results only.
+    """
+    levels = label_levels or {}
+    cols = []
+    for key in keys:
+        if key in levels:
+            cols.append(label_order(F.col(key), levels[key]).asc_nulls_last())
+        cols.append(F.col(key).asc_nulls_last())
+    return df.orderBy(*cols)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,19 +12,26 @@ from ridelens.functions.dates import ts_literal
 from ridelens.study import DEFAULT_STUDY, Study
 
 
+def _within(ts: Column, start, end, study: Study) -> Column:
+    if study.include_end_day:
+        return (ts >= ts_literal(start)) & (ts < ts_literal(end + dt.timedelta(days=1)))
+    return ts.between(ts_literal(start), ts_literal(end))
+
+
 def in_study(ts: Column, study: Study = DEFAULT_STUDY) -> Column:
-    """True when ``ts`` lies from a period's start date 00:00 through its end date 00:00."""
+    """True when ``ts`` lies from a period's start date 00:00 through its end date 00:00
+    (through the end of that day with ``study.include_end_day``)."""
     cond = F.lit(False)
     for p in study.periods:
-        cond = cond | ts.between(ts_literal(p.start), ts_literal(p.end))
+        cond = cond | _within(ts, p.start, p.end, study)
     return cond
 
 
 def is_post_event(ts: Column, study: Study = DEFAULT_STUDY) -> Column:
-    """True when ``ts`` lies from an event date 00:00 through the same year's end date 00:00."""
+    """True when ``ts`` lies from an event date 00:00 through the same year's end date."""
     cond = F.lit(False)
     for p in study.periods:
-        cond = cond | ts.between(ts_literal(p.event), ts_literal(p.end))
+        cond = cond | _within(ts, p.event, p.end, study)
     return cond
 
 

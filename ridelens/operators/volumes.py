@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ridelens.functions.dates import align_to_year, day_of_week, month_name, weekday_name
-from ridelens.functions.numbers import safe_div
+from ridelens.functions.numbers import format_count, format_percent, safe_div
 from ridelens.operators.compare import share_within, with_change, year_value
 from ridelens.study import DEFAULT_STUDY, Study
 
@@ -88,9 +88,8 @@ def yearly_change_headline(change: DataFrame, study: Study = DEFAULT_STUDY) -> D
     """The yearly change with a display headline: the fall in trips with thousands separators and the
     signed whole-percent change, e.g. ``62,000,000 (-55%)``. Percent halves round to even."""
     y0, y1 = study.years
-    pct = F.bround(F.col("change_pct") * 100, 0).cast("long")
     headline = F.concat(
-        F.format_number(-F.col("change"), 0), F.lit(" ("), pct.cast("string"), F.lit("%)")
+        format_count(-F.col("change")), F.lit(" ("), format_percent(F.col("change_pct")), F.lit(")")
     )
     return change.select(f"trips_{y0}", f"trips_{y1}", "change", "change_pct", headline.alias("headline"))
 

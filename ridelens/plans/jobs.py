@@ -26,7 +26,7 @@ from ridelens.operators.ingest import (
 from ridelens.operators.periods import study_trips, valid_trips
 from ridelens.operators.zones import clean_names
 from ridelens.plans.landing import Landing
-from ridelens.sources.schemas import TRIPS, TRIPS_BY_MONTH
+from ridelens.sources.schemas import DRIVERS, TRIPS, TRIPS_BY_MONTH, VEHICLES
 from ridelens.sources.tables import PublishedTable, TableStore, default_store
 from ridelens.study import DEFAULT_STUDY, Study
 
@@ -105,6 +105,15 @@ def refresh_trips_table(
     return table, cutoff
 
 
+def declare_tables(spark: SparkSession, store: TableStore) -> None:
+    """Create the namespace and an empty typed version of each loaded table that was never published."""
+    store.create_namespace()
+    declared = {"trips": TRIPS, "drivers": DRIVERS, "vehicles": VEHICLES}
+    for name, schema in declared.items():
+        if store.current(name) is None:
+            store.publish(spark.createDataFrame([], schema), name)
+
+
 def load_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Initial load of the landed trip export, read back from the stored table."""
     store = raw_store(spark)
@@ -176,6 +185,7 @@ def load_vehicle_reports(spark: SparkSession, folder: str) -> DataFrame:
 def initial_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load trips, drivers and vehicles; report rows stored and quarantined per table."""
     store = raw_store(spark)
+    declare_tables(spark, store)
     land = Landing(spark, folder)
     trips = publish_trips(store, land.trips(), note=f"load:{folder}")
     drv, drv_q = reload_reports(store, land.driver_export(), normalize_drivers, "drivers")

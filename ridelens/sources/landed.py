@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampNTZType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType, TimestampNTZType
+
+from ridelens.functions.names import clean_names
 
 
 class UnknownColumnError(ValueError):
@@ -85,3 +87,54 @@ def read_trip_stream(
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(directory)
     )
+
+
+def read_csv_clean_names(spark: SparkSession, path: str) -> DataFrame:
+    """Read a CSV with a header and inferred types, renaming columns to unique snake case."""
+    df = spark.read.option("header", True).option("inferSchema", True).option("mode", "FAILFAST").csv(path)
+    return clean_names(df)
+
+
+_RING = "array<array<double>>"
+_POLYGON_COORDS = f"array<{_RING}>"
+_MULTI_COORDS = f"array<array<{_RING}>>"
+
+
+def read_boundaries(spark: SparkSession, path: str, *, feature_collection: bool = True) -> DataFrame:
+    """Zone boundaries from GeoJSON in longitude/latitude, one row per feature.
+
+    Returns the feature properties as columns plus ``geometry`` as part, ring,
+    vertex, ``[lon, lat]``; a Polygon becomes a one-part multipolygon. The
+    coordinates are first read as raw JSON text, since their nesting depth
+    depends on the geometry type. With ``feature_collection`` the file is one
+    FeatureCollection document (small, fixed boundary files); otherwise each
+    line holds one Feature, which lets large files split.
+    """
+    reader = spark.read.option("multiLine", feature_collection)
+    inferred = reader.json(path)
+    feature_type = inferred.schema["features"].dataType.elementType if feature_collection else inferred.schema
+    props_type = feature_type["properties"].dataType
+    feature = StructType(
+        [
+            StructField("properties", props_type),
+            StructField(
+                "geometry",
+                StructType([StructField("type", StringType()), StructField("coordinates", StringType())]),
+            ),
+        ]
+    )
+    if feature_collection:
+        features = (
+            reader.schema(StructType([StructField("features", ArrayType(feature))]))
+            .json(path)
+            .select(F.explode("features").alias("f"))
+            .select("f.*")
+        )
+    else:
+        features = reader.schema(feature).json(path)
+    props = [f.name for f in props_type.fields]
+    coords = F.col("geometry.coordinates")
+    geometry = F.when(
+        F.col("geometry.type") == "Polygon", F.array(F.from_json(coords, _POLYGON_COORDS))
+    ).when(F.col("geometry.type") == "MultiPolygon", F.from_json(coords, _MULTI_COORDS))
+    return features.select(*[F.col(f"properties.{p}").alias(p) for p in props], geometry.alias("geometry"))

@@ -101,6 +101,9 @@ DRIVER_EXPORT = _schema(
     ("multiple_tnps", BooleanType()),
 )
 DRIVER_MONTH_COLUMNS = ("month_reported", "driver_start_month")
+DRIVERS = StructType(
+    [StructField(f.name, DateType() if f.name in DRIVER_MONTH_COLUMNS else f.dataType, True) for f in DRIVER_EXPORT.fields]
+)
 
 VEHICLE_EXPORT = _schema(
     ("month_reported", StringType()),
@@ -114,6 +117,9 @@ VEHICLE_EXPORT = _schema(
     ("multiple_tnps", BooleanType()),
 )
 VEHICLE_MONTH_COLUMNS = ("month_reported", "last_inspection_month")
+VEHICLES = StructType(
+    [StructField(f.name, DateType() if f.name in VEHICLE_MONTH_COLUMNS else f.dataType, True) for f in VEHICLE_EXPORT.fields]
+)
 
 COMMUNITY_AREAS = _schema(
     ("area_numbe", StringType()),

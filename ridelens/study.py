@@ -48,6 +48,8 @@ class Study:
     airport_tracts: tuple[str, ...] = ("17031980000", "17031980100")
     # Year every date is moved into when two years are overlaid (a leap year).
     align_year: int = 2000
+    # False: a period ends at 00:00 on its end date. True: the whole end date is included.
+    include_end_day: bool = False
 
     @property
     def periods(self) -> tuple[Period, Period]:
