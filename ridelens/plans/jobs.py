@@ -12,13 +12,14 @@ from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridelens.operators import activity, drivers, flows, volumes
 from ridelens.operators.census import acs_profiles, acs_variable_catalog
 from ridelens.operators.ingest import (
-    incremental_refresh,
     normalize_drivers,
     normalize_vehicles,
+    refresh_batch,
     refresh_cutoff,
     upsert_trips,
     with_trip_month,
@@ -35,11 +36,6 @@ ANALYSIS_NAMESPACE = "analysis"
 ZONE_ORDER = ("pickup_community_area", "pickup_census_tract", "trip_id")
 
 
-def trip_layout(trips: DataFrame) -> DataFrame:
-    """Rows ordered by zone and id inside each file, so Parquet statistics prune lookups."""
-    return trips.sortWithinPartitions(*ZONE_ORDER)
-
-
 def month_layout(trips: DataFrame) -> DataFrame:
     """Trips with ``trip_month``, range-partitioned by month then zone then id.
 
@@ -65,16 +61,65 @@ def _report(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
 
 # Trips ---------------------------------------------------------------------------
 
-def publish_trips(store: TableStore, trips: DataFrame, *, note: str | None = None) -> PublishedTable:
-    """Store normalized trips as the ``trips`` table, replacing any earlier load."""
+def publish_trips(
+    store: TableStore, trips: DataFrame, *, note: str | None = None, version: str | None = None
+) -> PublishedTable:
+    """Store normalized trips as the ``trips`` table, one partition per start month, replacing any earlier load."""
     store.create_namespace()
-    return store.publish(trip_layout(trips.select(*TRIPS.fieldNames())), "trips", note=note)
+    return store.publish_partitions(
+        month_layout(trips.select(*TRIPS.fieldNames())),
+        "trips",
+        "trip_month",
+        sort_within=ZONE_ORDER,
+        note=note,
+        version=version,
+    )
 
 
-def publish_trips_by_month(store: TableStore, trips: DataFrame) -> PublishedTable:
-    """Store trips partitioned by ``trip_month`` with rows ordered by zone within a month."""
-    store.create_namespace()
-    return store.publish(month_layout(trips), "trips_by_month", partition_by=("trip_month",))
+def latest_start_cutoff(store: TableStore, table: PublishedTable, lookback_days: int = 2) -> dt.date | None:
+    """Two days before the latest stored start, read from the newest month partition only."""
+    months = [v for v in table.partition_values() if v is not None]
+    if not months:
+        return None
+    newest = store.read_version(table, TRIPS_BY_MONTH, partitions=[max(months)])
+    return refresh_cutoff(newest, lookback_days).first()["cutoff"]
+
+
+def upsert_by_month(
+    store: TableStore,
+    current: PublishedTable,
+    batch: DataFrame,
+    *,
+    version: str | None = None,
+    note: str | None = None,
+) -> PublishedTable:
+    """Upsert ``batch`` into the month-partitioned trips, rewriting only the months it touches.
+
+    The touched months are those of the batch rows plus those that hold a batch
+    id now (a correction can move a trip to another month, or empty one). They
+    are found with a semi join on two narrow columns, and only they are read,
+    merged and written; every other month is shared with ``current``.
+    """
+    stored = store.read_version(current, TRIPS_BY_MONTH)
+    batch = batch.select(*TRIPS.fieldNames())
+    ids = batch.select("trip_id").filter(F.col("trip_id").isNotNull())
+    holding = stored.select("trip_id", "trip_month").join(ids, "trip_id", "left_semi").select("trip_month")
+    arriving = with_trip_month(batch).select("trip_month")
+    touched = [r["trip_month"] for r in holding.unionByName(arriving).distinct().collect()]
+    keys = [None if m is None else m.isoformat() for m in touched]
+    affected = store.read_version(current, TRIPS_BY_MONTH, partitions=keys).select(*TRIPS.fieldNames())
+    merged = month_layout(upsert_trips(affected, batch))
+    return store.publish_partitions(
+        merged,
+        "trips",
+        "trip_month",
+        base=current,
+        replaced=keys,
+        sort_within=ZONE_ORDER,
+        version=version,
+        parent=current.version,
+        note=note,
+    )
 
 
 def refresh_trips_table(
@@ -88,7 +133,7 @@ def refresh_trips_table(
     """Replace stored trips by ``trip_id`` with the export's rows from the cutoff on.
 
     The cutoff (two days before the latest stored start) is one value computed
-    before the export is read, and it reaches the export scan as a pushed
+    before the export is read, so it reaches the export scan as a pushed
     filter. When the current version already records this export, the refresh
     restarts from that version's parent, so a rerun gives the same table as one
     clean run instead of appending NULL-id rows twice.
@@ -98,18 +143,22 @@ def refresh_trips_table(
         raise LookupError("no stored trips table to refresh")
     if current.note == export_id and current.parent:
         current = store.version_at_most("trips", current.parent)
-    stored = store.read_version(current, TRIPS)
-    cutoff = refresh_cutoff(stored, lookback_days).first()["cutoff"] if use_cutoff else None
-    refreshed = incremental_refresh(stored, export, cutoff) if use_cutoff else upsert_trips(stored, export)
-    table = store.publish(trip_layout(refreshed), "trips", parent=current.version, note=export_id)
-    return table, cutoff
+    cutoff = latest_start_cutoff(store, current, lookback_days) if use_cutoff else None
+    batch = refresh_batch(export, cutoff) if use_cutoff else export
+    return upsert_by_month(store, current, batch, note=export_id), cutoff
+
+
+def read_trips(store: TableStore, table: PublishedTable) -> DataFrame:
+    """Stored trips of one version, in stored columns (without the partition month)."""
+    return store.read_version(table, TRIPS_BY_MONTH).select(*TRIPS.fieldNames())
 
 
 def declare_tables(spark: SparkSession, store: TableStore) -> None:
     """Create the namespace and an empty typed version of each loaded table that was never published."""
     store.create_namespace()
-    declared = {"trips": TRIPS, "drivers": DRIVERS, "vehicles": VEHICLES}
-    for name, schema in declared.items():
+    if store.current("trips") is None:
+        publish_trips(store, spark.createDataFrame([], TRIPS))
+    for name, schema in (("drivers", DRIVERS), ("vehicles", VEHICLES)):
         if store.current(name) is None:
             store.publish(spark.createDataFrame([], schema), name)
 
@@ -118,13 +167,13 @@ def load_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Initial load of the landed trip export, read back from the stored table."""
     store = raw_store(spark)
     table = publish_trips(store, Landing(spark, folder).trips(), note=f"load:{folder}")
-    return store.read_version(table, TRIPS)
+    return read_trips(store, table)
 
 
 def store_trips_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Store trips laid out by start month and read them back with ``trip_month``."""
     store = raw_store(spark)
-    table = publish_trips_by_month(store, Landing(spark, folder).trips())
+    table = publish_trips(store, Landing(spark, folder).trips(), note=f"load:{folder}")
     return store.read_version(table, TRIPS_BY_MONTH)
 
 
@@ -134,7 +183,7 @@ def refresh_trips(spark: SparkSession, folder: str) -> DataFrame:
     land = Landing(spark, folder)
     publish_trips(store, land.trips(), note=f"load:{folder}")
     table, _ = refresh_trips_table(store, land.trip_updates(), export_id=land.path("trip_updates"))
-    return store.read_version(table, TRIPS)
+    return read_trips(store, table)
 
 
 def upsert_trips_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,7 +194,7 @@ def upsert_trips_job(spark: SparkSession, folder: str) -> DataFrame:
     table, _ = refresh_trips_table(
         store, land.trip_updates(), export_id="upsert:" + land.path("trip_updates"), use_cutoff=False
     )
-    return store.read_version(table, TRIPS)
+    return read_trips(store, table)
 
 
 # Monthly reports ------------------------------------------------------------------

@@ -12,6 +12,7 @@ go under ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from dataclasses import dataclass
@@ -30,8 +31,12 @@ _LOG_SCHEMA = StructType(
         StructField("partition_by", StringType()),
         StructField("parent", StringType()),
         StructField("note", StringType()),
+        StructField("partitions", StringType()),
+        StructField("schema", StringType()),
     ]
 )
+_PART = "_part"
+_NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 
 
 def new_version() -> str:
@@ -48,7 +53,12 @@ class PublishedTable:
     partition_by: tuple[str, ...] = ()
     parent: str | None = None
     note: str | None = None
+    # For month-style partitioned versions: (partition value, folder, rows) per partition.
+    partitions: tuple[tuple[str | None, str, int], ...] | None = None
+    schema: str | None = None
 
+    def partition_values(self) -> list[str | None]:
+        return [value for value, _, _ in self.partitions or ()]
 
 class TableStore:
     """Tables under ``root/namespace/name``, each a sequence of immutable versions."""
@@ -93,7 +103,7 @@ class TableStore:
         writer.save(data_path)
         rows = self.spark.read.parquet(data_path).count()
         entry = self.spark.createDataFrame(
-            [(version, data_path, rows, ",".join(partition_by), parent, note)], _LOG_SCHEMA
+            [(version, data_path, rows, ",".join(partition_by), parent, note, None, None)], _LOG_SCHEMA
         )
         entry.coalesce(1).write.mode("errorifexists").json(
             f"{self.table_path(name)}/{_LOG}/{version}-{uuid.uuid4().hex[:12]}"
@@ -147,7 +157,12 @@ class TableStore:
             return None
         row = rows[0]
         parts = tuple(p for p in (row["partition_by"] or "").split(",") if p)
-        return PublishedTable(name, row["version"], row["path"], row["rows"], parts, row["parent"], row["note"])
+        partitions = None
+        if row["partitions"] is not None:
+            partitions = tuple((v, path, n) for v, path, n in json.loads(row["partitions"]))
+        return PublishedTable(
+            name, row["version"], row["path"], row["rows"], parts, row["parent"], row["note"], partitions, row["schema"]
+        )
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """Read the current version of ``name``."""
@@ -156,11 +171,83 @@ class TableStore:
             raise LookupError(f"table {self.namespace}.{name} has never been published")
         return self.read_version(table, schema)
 
-    def read_version(self, table: PublishedTable, schema: StructType | None = None) -> DataFrame:
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(table.path)
+    def read_version(
+        self,
+        table: PublishedTable,
+        schema: StructType | None = None,
+        *,
+        partitions: list[str | None] | None = None,
+    ) -> DataFrame:
+        """Read one version; for a partitioned version, optionally only some partition values."""
+        if table.partitions is None:
+            reader = self.spark.read
+            if schema is not None:
+                reader = reader.schema(schema)
+            return reader.parquet(table.path)
+        schema = schema or StructType.fromJson(json.loads(table.schema))
+        wanted = None if partitions is None else set(partitions)
+        paths = [path for value, path, _ in table.partitions if wanted is None or value in wanted]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def publish_partitions(
+        self,
+        df: DataFrame,
+        name: str,
+        partition_col: str,
+        *,
+        base: PublishedTable | None = None,
+        replaced: list[str | None] = (),
+        sort_within: tuple[str, ...] = (),
+        version: str | None = None,
+        parent: str | None = None,
+        note: str | None = None,
+    ) -> PublishedTable:
+        """Publish a version made of ``df``'s partitions plus ``base``'s other partitions, unchanged.
+
+        ``df`` holds complete new contents for every partition value it has and
+        for every value in ``replaced`` (a replaced value ``df`` lacks is dropped).
+        Only those partitions are written; the others are shared with ``base``.
+        Files keep ``partition_col`` as a data column, so each partition folder
+        reads on its own.
+        """
+        version = version or new_version()
+        data_path = f"{self.table_path(name)}/data-{version}-{uuid.uuid4().hex[:12]}"
+        out = df.withColumn(_PART, F.col(partition_col).cast("string"))
+        (
+            out.sortWithinPartitions(_PART, *sort_within)
+            .write.format("parquet")
+            .mode("errorifexists")
+            .partitionBy(_PART)
+            .save(data_path)
+        )
+        try:
+            counts = (
+                self.spark.read.parquet(data_path)
+                .groupBy(F.col(_PART).cast("string").alias("v"))
+                .count()
+                .collect()
+            )
+        except AnalysisException:
+            counts = []  # nothing was written: every replaced partition is now empty
+        written = {r["v"]: (f"{data_path}/{_PART}={r['v'] if r['v'] is not None else _NULL_PART}", r["count"])
+                   for r in counts}
+        dropped = set(replaced) | set(written)
+        kept = [(v, path, n) for v, path, n in (base.partitions or ()) if v not in dropped] if base else []
+        partitions = kept + [(v, path, n) for v, (path, n) in written.items()]
+        partitions.sort(key=lambda p: (p[0] is None, p[0] or ""))
+        rows = sum(n for _, _, n in partitions)
+        schema = df.schema.json()
+        entry = self.spark.createDataFrame(
+            [(version, data_path, rows, partition_col, parent, note, json.dumps(partitions), schema)], _LOG_SCHEMA
+        )
+        entry.coalesce(1).write.mode("errorifexists").json(
+            f"{self.table_path(name)}/{_LOG}/{version}-{uuid.uuid4().hex[:12]}"
+        )
+        return PublishedTable(
+            name, version, data_path, rows, (partition_col,), parent, note, tuple(partitions), schema
+        )
 
 
 def default_store(spark: SparkSession, namespace: str = "analysis") -> TableStore:

@@ -25,8 +25,9 @@ from pyspark.sql.types import StructType
 
 from ridelens.operators.airport import airport_daily_trips
 from ridelens.operators.flows import hourly_pickups_by_area
-from ridelens.operators.ingest import normalize_trips, upsert_trips
+from ridelens.operators.ingest import normalize_trips
 from ridelens.operators.periods import study_trips
+from ridelens.plans.jobs import publish_trips, read_trips, upsert_by_month
 from ridelens.plans.landing import Landing
 from ridelens.sources.landed import read_trip_stream
 from ridelens.sources.schemas import TRIP_EXPORT, TRIPS
@@ -35,7 +36,7 @@ from ridelens.study import DEFAULT_STUDY, Study
 
 
 # Bumped whenever a streaming job's state layout changes.
-STATE_FORMAT = 1
+STATE_FORMAT = 2
 
 
 def _version(batch_id: int) -> str:
@@ -155,11 +156,12 @@ def stream_trip_upserts(
 
     A non-NULL id replaces every stored row with that id, including rows written
     by earlier batches; rows of one batch sharing an id are all kept; NULL ids
-    are appended. ``stored`` seeds the table only on the first run.
+    are appended. Each batch rewrites only the start months it touches.
+    ``stored`` seeds the table only on the first run.
     """
     name = "trips"
     if home.store.current(name) is None:
-        home.store.publish(stored.select(*TRIPS.fieldNames()), name, version=_version(-1))
+        publish_trips(home.store, stored, version=_version(-1))
     source = normalize_trips(read_trip_stream(spark, directory, TRIP_EXPORT, file_glob=file_glob))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -167,9 +169,8 @@ def stream_trip_upserts(
         if _already_published(home.store, name, version):
             return
         previous = home.store.version_at_most(name, _version(batch_id - 1))
-        current = home.store.read_version(previous, TRIPS)
         staged = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        home.store.publish(upsert_trips(current, staged), name, version=version, parent=previous.version)
+        upsert_by_month(home.store, previous, staged, version=version)
         staged.unpersist()
 
     query = (
@@ -179,7 +180,7 @@ def stream_trip_upserts(
         .start()
     )
     query.awaitTermination()
-    return home.store.read(name, TRIPS)
+    return read_trips(home.store, home.store.current(name))
 
 
 # Jobs over a landing folder holding ``trips.parquet`` and ``trip_updates.parquet``.

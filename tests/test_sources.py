@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from ridelens.operators.ingest import normalize_drivers, normalize_trips
-from ridelens.plans.jobs import month_layout, publish_trips_by_month, refresh_trips_table, publish_trips
+from ridelens.plans.jobs import month_layout, publish_trips, refresh_trips_table, upsert_by_month
 from ridelens.sources.landed import UnknownColumnError, read_export
 from ridelens.sources.schemas import DRIVER_EXPORT, TRIP_EXPORT, TRIPS_BY_MONTH
 from ridelens.sources.tables import TableStore
@@ -87,7 +87,7 @@ def test_month_layout_round_trip(spark, scratch_dir):
     df = trips(spark, [{"trip_id": "a", "trip_start": ts("2020-01-05 10:00:00")},
                        {"trip_id": "b", "trip_start": ts("2020-02-05 10:00:00")},
                        {"trip_id": "c", "trip_start": None}])
-    table = publish_trips_by_month(store, df)
+    table = publish_trips(store, df)
     back = store.read_version(table, TRIPS_BY_MONTH)
     assert back.count() == 3
     jan = back.filter("trip_month = DATE'2020-01-01'")
@@ -110,3 +110,22 @@ def test_refresh_rerun_gives_same_table(spark, scratch_dir):
     assert first.rows == second.rows == 3
     rows = sorted(str(r) for r in store.read_version(second).collect())
     assert rows == sorted(str(r) for r in store.read_version(first).collect())
+
+
+def test_month_scoped_upsert_shares_untouched_months(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir, "t", register=False)
+    stored = trips(spark, [{"trip_id": "a", "trip_start": ts("2020-01-05 10:00:00")},
+                           {"trip_id": "b", "trip_start": ts("2020-02-05 10:00:00")},
+                           {"trip_id": "c", "trip_start": ts("2020-03-05 10:00:00")},
+                           {"trip_id": None, "trip_start": None}])
+    base = publish_trips(store, stored)
+    # "b" moves from February to April; February is left empty and dropped.
+    batch = trips(spark, [{"trip_id": "b", "trip_start": ts("2020-04-01 09:00:00")}])
+    new = upsert_by_month(store, base, batch)
+    old_paths = {v: p for v, p, _ in base.partitions}
+    new_paths = {v: p for v, p, _ in new.partitions}
+    assert sorted(v for v in new_paths if v) == ["2020-01-01", "2020-03-01", "2020-04-01"]
+    assert new_paths["2020-01-01"] == old_paths["2020-01-01"] and new_paths[None] == old_paths[None]
+    rows = sorted((r.trip_id or "", str(r.trip_start)) for r in store.read_version(new).collect())
+    assert rows == [("", "None"), ("a", "2020-01-05 10:00:00"), ("b", "2020-04-01 09:00:00"), ("c", "2020-03-05 10:00:00")]
+    assert new.rows == 4
