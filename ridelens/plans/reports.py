@@ -190,8 +190,7 @@ def airport_rolling_trips(spark: SparkSession, folder: str) -> DataFrame:
 # Tract ranks and areas -------------------------------------------------------
 
 def tract_activity_ranks(spark: SparkSession, folder: str) -> DataFrame:
-    base = study_base(spark, folder)
-    return tracts.tract_activity_ranks(flows.pickups_by_tract(base), flows.dropoffs_by_tract(base))
+    return tracts.with_tract_ranks(tracts.tract_activity_from_trips(study_base(spark, folder)))
 
 
 def city_tract_ranks(spark: SparkSession, folder: str) -> DataFrame:
