@@ -18,7 +18,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -95,13 +95,16 @@ class TableStore:
         """
         version = version or new_version()
         data_path = f"{self.table_path(name)}/data-{version}-{uuid.uuid4().hex[:12]}"
-        writer = df.write.format("parquet").mode("errorifexists")
+        # The row count is observed while writing, so publishing needs no second pass.
+        observation = Observation()
+        observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+        writer = observed.write.format("parquet").mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         if max_records_per_file:
             writer = writer.option("maxRecordsPerFile", max_records_per_file)
         writer.save(data_path)
-        rows = self.spark.read.parquet(data_path).count()
+        rows = int(observation.get["rows"])
         entry = self.spark.createDataFrame(
             [(version, data_path, rows, ",".join(partition_by), parent, note, None, None)], _LOG_SCHEMA
         )
