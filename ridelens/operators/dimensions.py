@@ -1,0 +1,23 @@
+"""Joins against small dimension tables (zones, census variables, tract flags)."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is shipped whole to every executor. Every US
+# census tract together is under 100,000 rows; zone and variable tables are far
+# smaller.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``dim`` hinted for a broadcast join when it holds at most ``max_rows`` rows.
+
+    The size is checked with a count capped at ``max_rows + 1`` (one small job
+    over the dimension, never over the fact side). A larger side is returned
+    unhinted, so the planner falls back to a shuffled join and adaptive
+    execution can still switch to a broadcast from the measured size.
+    """
+    seen = dim.limit(max_rows + 1).count()
+    return F.broadcast(dim) if seen <= max_rows else dim

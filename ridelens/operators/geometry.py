@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ridelens.functions.numbers import safe_div
+from ridelens.operators.dimensions import broadcast_if_small
 from ridelens.study import DEFAULT_STUDY, Study
 
 # Shoelace sums of one ring, relative to its first vertex to keep precision.
@@ -79,8 +80,8 @@ def desire_lines(od_areas: DataFrame, centroids: DataFrame, study: Study = DEFAU
         (F.col("covid_group") == study.post_label)
         & (F.col("pickup_community_area") != F.col("dropoff_community_area"))
     )
-    lines = flows.join(F.broadcast(origin), "pickup_community_area", "inner").join(
-        F.broadcast(dest), "dropoff_community_area", "inner"
+    lines = flows.join(broadcast_if_small(origin), "pickup_community_area", "inner").join(
+        broadcast_if_small(dest), "dropoff_community_area", "inner"
     )
     wkt = F.format_string("LINESTRING (%s %s, %s %s)", "origin_lon", "origin_lat", "dest_lon", "dest_lat")
     return lines.select(
