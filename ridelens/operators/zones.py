@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.functions.names import clean_names, snake_case_names
+from ridelens.operators.dimensions import broadcast_if_small
 
 __all__ = [
     "clean_names",
@@ -13,6 +14,8 @@ __all__ = [
     "normalize_tracts",
     "normalize_zip_areas",
     "snake_case_names",
+    "zip_boundaries",
+    "zip_weekly_cases",
 ]
 
 
@@ -42,3 +45,60 @@ def normalize_tracts(raw: DataFrame) -> DataFrame:
 def normalize_zip_areas(raw: DataFrame) -> DataFrame:
     """ZIP polygons, one row per record (a ZIP stored twice gives two rows)."""
     return raw.select(F.col("zip").cast("string").alias("zip_code"), "geometry")
+
+
+# Week dates in the weekly case export, and its ZIP point text ``POINT (lon lat)``.
+CASE_WEEK_FORMAT = "MM/dd/yyyy"
+POINT_PATTERN = r"POINT \(([-0-9.eE]+) ([-0-9.eE]+)\)"
+
+
+def zip_boundaries(zip_areas_raw: DataFrame) -> DataFrame:
+    """One multipolygon per ZIP: its boundary records merged in ``objectid`` order.
+
+    Records repeated under one ``objectid`` are merged once. Only the polygons of
+    one ZIP are gathered together, so a group holds a handful of records.
+    """
+    parts = zip_areas_raw.dropDuplicates(["objectid"])
+    return (
+        parts.groupBy(F.col("zip").cast("string").alias("zip_code"))
+        .agg(
+            F.count(F.lit(1)).cast("int").alias("boundary_records"),
+            F.array_sort(F.collect_list(F.struct("objectid", "geometry"))).alias("_records"),
+        )
+        .select(
+            "zip_code",
+            "boundary_records",
+            F.flatten(F.transform("_records", lambda r: r["geometry"])).alias("geometry"),
+        )
+    )
+
+
+def zip_weekly_cases(cases: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """Weekly cases, tests and deaths per ZIP with the ZIP's boundary, for weekly maps.
+
+    Case rows repeated under one ``row_id`` count once. Week dates are parsed
+    from ``MM/dd/yyyy`` text and the ZIP point into ``lon`` and ``lat``;
+    malformed text gives NULL. A ZIP without a boundary (such as ``Unknown``)
+    keeps its rows with a NULL geometry and ``boundary_records`` 0.
+    """
+    point = F.col("zip_code_location")
+    weekly = cases.dropDuplicates(["row_id"]).select(
+        F.col("zip_code").cast("string").alias("zip_code"),
+        "week_number",
+        F.try_to_date(F.col("week_start"), CASE_WEEK_FORMAT).alias("week_start"),
+        F.try_to_date(F.col("week_end"), CASE_WEEK_FORMAT).alias("week_end"),
+        "cases_weekly",
+        "cases_cumulative",
+        "tests_weekly",
+        "deaths_weekly",
+        "population",
+        "case_rate_weekly",
+        "percent_tested_positive_weekly",
+        F.regexp_extract(point, POINT_PATTERN, 1).try_cast("double").alias("lon"),
+        F.regexp_extract(point, POINT_PATTERN, 2).try_cast("double").alias("lat"),
+    )
+    return weekly.join(broadcast_if_small(boundaries), "zip_code", "left").select(
+        *weekly.columns,
+        F.coalesce(F.col("boundary_records"), F.lit(0)).alias("boundary_records"),
+        "geometry",
+    )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelens.operators import activity, airport, census, drivers, flows, geometry, ingest, tracts, volumes
+from ridelens.operators import activity, airport, census, drivers, flows, geometry, ingest, tracts, volumes, zones
 from ridelens.operators.periods import study_trips as tag_study_trips
 from ridelens.operators.periods import valid_trips
 from ridelens.plans.landing import Landing
@@ -281,6 +281,14 @@ def worker_tract_rank_change(spark: SparkSession, folder: str) -> DataFrame:
     return census.worker_tract_rank_change(tract_rank_change(spark, folder), top_worker_tracts(spark, folder))
 
 
+# Weekly ZIP cases ----------------------------------------------------------------
+
+def zip_weekly_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly case counts per ZIP joined to the ZIP boundaries, one row per ZIP and week."""
+    land = Landing(spark, folder)
+    return zones.zip_weekly_cases(land.zip_covid(), zones.zip_boundaries(land.zip_areas_raw()))
+
+
 # Drivers -------------------------------------------------------------------------
 
 def driver_tenure_tags(spark: SparkSession, folder: str) -> DataFrame:

@@ -595,3 +595,19 @@ RESIDENCE_SHARE = _active_share(
     "driver_license",
 )
 REFRESH_CUTOFF = "SELECT CAST(MAX(trip_start_timestamp) AS DATE) - 2 AS cutoff FROM trips"
+
+ZIP_WEEKLY_CASES = r"""WITH parts AS (SELECT DISTINCT ON (objectid) objectid, CAST(zip AS VARCHAR) AS zip_code, geometry
+               FROM zip_areas),
+b AS (SELECT zip_code, CAST(COUNT(*) AS INTEGER) AS boundary_records,
+             flatten(list(geometry ORDER BY objectid)) AS geometry
+      FROM parts GROUP BY zip_code),
+c AS (SELECT DISTINCT ON (row_id) * FROM zip_covid_weekly)
+SELECT CAST(c.zip_code AS VARCHAR) AS zip_code, week_number,
+       CAST(try_strptime(week_start, '%m/%d/%Y') AS DATE) AS week_start,
+       CAST(try_strptime(week_end, '%m/%d/%Y') AS DATE) AS week_end,
+       cases_weekly, cases_cumulative, tests_weekly, deaths_weekly, population,
+       case_rate_weekly, percent_tested_positive_weekly,
+       TRY_CAST(regexp_extract(zip_code_location, 'POINT \(([-0-9.eE]+) ([-0-9.eE]+)\)', 1) AS DOUBLE) AS lon,
+       TRY_CAST(regexp_extract(zip_code_location, 'POINT \(([-0-9.eE]+) ([-0-9.eE]+)\)', 2) AS DOUBLE) AS lat,
+       COALESCE(b.boundary_records, 0) AS boundary_records, b.geometry
+FROM c LEFT JOIN b ON CAST(c.zip_code AS VARCHAR) = b.zip_code"""

@@ -56,6 +56,7 @@ REPORTS = {
     "tract_workers_on_map": (reports.tract_workers_on_map, reports_sql.TRACT_WORKERS_ON_MAP),
     "top_worker_tracts": (reports.top_worker_tracts, reports_sql.TOP_WORKER_TRACTS),
     "top_worker_summary": (reports.top_worker_summary, reports_sql.TOP_WORKER_SUMMARY),
+    "zip_weekly_cases": (reports.zip_weekly_cases, reports_sql.ZIP_WEEKLY_CASES),
     "driver_months": (reports.driver_months, reports_sql.DRIVER_MONTHS),
     "active_drivers": (reports.active_drivers, reports_sql.ACTIVE_DRIVERS),
     "driver_status_share": (reports.driver_status_share, reports_sql.DRIVER_STATUS_SHARE),
