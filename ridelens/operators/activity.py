@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ridelens.functions.numbers import safe_div
-from ridelens.operators.compare import compare_years
+from ridelens.functions.numbers import format_percent, safe_div
+from ridelens.operators.compare import compare_years, ordered
 from ridelens.study import DEFAULT_STUDY, Study
 
 # Miles are doubles in the export; summing them as decimals makes every sum
@@ -78,6 +78,70 @@ def fare_change(chars: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     return compare_years(chars, ["covid_group"], "fare", "fare", study)
 
 
+# The three printed tables of trip characteristics, in report order: caption,
+# measure column, divisor to its display unit and display style.
+CHARACTERISTIC_TABLES = (
+    ("Average Trip Distance (Mi.)", "trip_miles", 1.0, "number"),
+    ("Average Trip Duration (Min.)", "trip_seconds", 60.0, "number"),
+    ("Average Trip Fare ($)", "fare", 1.0, "dollars"),
+)
+
+
+def _shown(value: Column, style: Column) -> Column:
+    """Display text: one decimal with separators, or signed dollars and cents (``-$0.25``)."""
+    dollars = F.concat(
+        F.when(value < 0, F.lit("-")).otherwise(F.lit("")), F.lit("$"), F.format_number(F.abs(value), 2)
+    )
+    return F.when(style == "dollars", dollars).otherwise(F.format_number(value, 1))
+
+
+def trip_characteristics_table(chars: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Distance, duration and fare per event period side by side, as printed in the report.
+
+    One row per table and period: the mean in each study year, the change and
+    the relative change, as numbers and as display text (percent to one
+    decimal, halves to even). All three tables come from one pass over the
+    per-period aggregate, spread by year and unstacked by measure.
+    """
+    y0, y1 = study.years
+    spread = []
+    for _, measure, divisor, _ in CHARACTERISTIC_TABLES:
+        value = F.col(measure).cast("double") / F.lit(divisor)
+        for y in (y0, y1):
+            spread.append(F.max(F.when(F.col("year") == y, value)).alias(f"{measure}_{y}"))
+    wide = chars.groupBy("covid_group").agg(*spread)
+    rows = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(caption).alias("table"),
+                    F.lit(style).alias("style"),
+                    F.col(f"{measure}_{y0}").alias("earlier"),
+                    F.col(f"{measure}_{y1}").alias("later"),
+                )
+                for caption, measure, _, style in CHARACTERISTIC_TABLES
+            ]
+        )
+    )
+    long = wide.select(F.col("covid_group").alias("period"), rows.alias("r")).select("period", "r.*")
+    change = F.col("later") - F.col("earlier")
+    table = long.select(
+        "table",
+        "period",
+        F.col("earlier").alias(f"value_{y0}"),
+        F.col("later").alias(f"value_{y1}"),
+        change.alias("change"),
+        safe_div(change, F.col("earlier")).alias("change_pct"),
+        _shown(F.col("earlier"), F.col("style")).alias(f"shown_{y0}"),
+        _shown(F.col("later"), F.col("style")).alias(f"shown_{y1}"),
+        _shown(change, F.col("style")).alias("shown_change"),
+        format_percent(safe_div(change, F.col("earlier")), 1).alias("shown_change_pct"),
+    )
+    return ordered(
+        table, ["table", "period"], {"table": [c[0] for c in CHARACTERISTIC_TABLES], "period": study.group_labels}
+    )
+
+
 def fare_histogram(valid: DataFrame) -> DataFrame:
     """Valid trips per (event group, year, exact fare)."""
     return valid.groupBy("covid_group", "year", "fare").agg(F.count(F.lit(1)).alias("trips"))

@@ -109,6 +109,10 @@ def fare_change(spark: SparkSession, folder: str) -> DataFrame:
     return activity.fare_change(trip_characteristics(spark, folder), DEFAULT_STUDY)
 
 
+def trip_characteristics_table(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.trip_characteristics_table(trip_characteristics(spark, folder), DEFAULT_STUDY)
+
+
 def fare_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return activity.fare_histogram(_valid(spark, folder))
 

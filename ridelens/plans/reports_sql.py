@@ -405,6 +405,42 @@ def _change(measure: str, prefix: str, scale: str = "") -> str:
 DISTANCE_CHANGE = _change("trip_miles", "miles")
 DURATION_CHANGE = _change("trip_seconds", "minutes", " / 60.0")
 FARE_CHANGE = _change("fare", "fare")
+
+
+def _shown_sql(x: str) -> str:
+    return (
+        f"CASE WHEN style = 'dollars' AND {x} IS NOT NULL "
+        f"THEN CASE WHEN {x} < 0 THEN '-' ELSE '' END || '$' || format('{{:,.2f}}', abs({x})) "
+        f"WHEN {x} IS NOT NULL THEN format('{{:,.1f}}', {x}) END"
+    )
+
+
+TRIP_CHARACTERISTICS_TABLE = with_ctes(
+    _TRIP_BASE
+    + [
+        VALID,
+        CHARS,
+        """w AS (SELECT covid_group,
+              MAX(CAST(trip_miles AS DOUBLE)) FILTER (WHERE year = 2019) AS m0,
+              MAX(CAST(trip_miles AS DOUBLE)) FILTER (WHERE year = 2020) AS m1,
+              MAX(CAST(trip_seconds AS DOUBLE) / 60.0) FILTER (WHERE year = 2019) AS s0,
+              MAX(CAST(trip_seconds AS DOUBLE) / 60.0) FILTER (WHERE year = 2020) AS s1,
+              MAX(CAST(fare AS DOUBLE)) FILTER (WHERE year = 2019) AS f0,
+              MAX(CAST(fare AS DOUBLE)) FILTER (WHERE year = 2020) AS f1
+       FROM chars GROUP BY covid_group)""",
+        """l AS (SELECT 'Average Trip Distance (Mi.)' AS "table", 'number' AS style, covid_group, m0 AS earlier,
+              m1 AS later FROM w
+       UNION ALL SELECT 'Average Trip Duration (Min.)', 'number', covid_group, s0, s1 FROM w
+       UNION ALL SELECT 'Average Trip Fare ($)', 'dollars', covid_group, f0, f1 FROM w)""",
+        """c AS (SELECT *, later - earlier AS change,
+              CASE WHEN earlier <> 0 THEN (later - earlier) / earlier END AS change_pct FROM l)""",
+    ],
+    f"""SELECT "table", covid_group AS period, earlier AS value_2019, later AS value_2020, change, change_pct,
+       {_shown_sql("earlier")} AS shown_2019, {_shown_sql("later")} AS shown_2020,
+       {_shown_sql("change")} AS shown_change,
+       format('{{:,.1f}}', round_even(change_pct * 100, 1)) || '%' AS shown_change_pct
+FROM c""",
+)
 FARE_HISTOGRAM = with_ctes(_TRIP_BASE + [VALID, HIST], "SELECT * FROM hist")
 FARE_CDF = with_ctes(
     _TRIP_BASE + [VALID, HIST, CUMULATIVE_FARES],

@@ -23,6 +23,7 @@ REPORTS = {
     "distance_change": (reports.distance_change, reports_sql.DISTANCE_CHANGE),
     "duration_change": (reports.duration_change, reports_sql.DURATION_CHANGE),
     "fare_change": (reports.fare_change, reports_sql.FARE_CHANGE),
+    "trip_characteristics_table": (reports.trip_characteristics_table, reports_sql.TRIP_CHARACTERISTICS_TABLE),
     "fare_histogram": (reports.fare_histogram, reports_sql.FARE_HISTOGRAM),
     "fare_cdf": (reports.fare_cdf, reports_sql.FARE_CDF),
     "fare_tail": (reports.fare_tail, reports_sql.FARE_TAIL),

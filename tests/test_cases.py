@@ -348,3 +348,29 @@ def test_class_helpers(spark):
     df = spark.createDataFrame([(v,) for v in (-30.0, -25.0, -5.0, 4.9, 5.0, 25.0, None)], StructType([StructField("v", DoubleType())]))
     out = [r.c for r in df.select(tracts.classify_breaks(F.col("v"), tracts.RANK_CHANGE_BREAKS).alias("c")).collect()]
     assert out == [1, 2, 4, 4, 5, 7, None]
+
+
+def test_trip_characteristics_table_text(spark):
+    chars = spark.createDataFrame(
+        [
+            ("Pre-COVID", 2019, 3, 600.0, 1234.56, 10.5),
+            ("Pre-COVID", 2020, 3, 900.0, 1000.0, 10.25),
+            ("Post-COVID", 2019, 1, 60.0, 2.0, 0.0),
+        ],
+        "covid_group string, year int, trips long, trip_seconds double, trip_miles double, fare double",
+    )
+    rows = [tuple(r) for r in activity.trip_characteristics_table(chars).collect()]
+    assert [r[:2] for r in rows] == [
+        ("Average Trip Distance (Mi.)", "Pre-COVID"),
+        ("Average Trip Distance (Mi.)", "Post-COVID"),
+        ("Average Trip Duration (Min.)", "Pre-COVID"),
+        ("Average Trip Duration (Min.)", "Post-COVID"),
+        ("Average Trip Fare ($)", "Pre-COVID"),
+        ("Average Trip Fare ($)", "Post-COVID"),
+    ]
+    by_key = {r[:2]: r[6:] for r in rows}
+    assert by_key[("Average Trip Distance (Mi.)", "Pre-COVID")] == ("1,234.6", "1,000.0", "-234.6", "-19.0%")
+    assert by_key[("Average Trip Duration (Min.)", "Pre-COVID")] == ("10.0", "15.0", "5.0", "50.0%")
+    assert by_key[("Average Trip Fare ($)", "Pre-COVID")] == ("$10.50", "$10.25", "-$0.25", "-2.4%")
+    # No later year: the later value, the change and its share are all missing; a zero fare has no share.
+    assert by_key[("Average Trip Fare ($)", "Post-COVID")] == ("$0.00", None, None, None)
