@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.functions.dates import month_name
-from ridelens.operators.compare import share_within
+from ridelens.operators.compare import compare_years, share_within
 from ridelens.study import DEFAULT_STUDY, Study
 
 TENURE_SHORT = "0-3 months"
@@ -85,6 +85,22 @@ def active_drivers(months: DataFrame) -> DataFrame:
     )
 
 
+def active_driver_change(months: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Mean monthly active reports per event group in each year, and the change between years.
+
+    Active reports (trips above 0) are counted per report month, then averaged
+    over the months of each event group; a month without any active report does
+    not enter the mean.
+    """
+    monthly = (
+        months.filter(F.col("trips") > 0)
+        .groupBy("covid_group", "year", "month_reported")
+        .agg(F.count(F.lit(1)).alias("drivers"))
+    )
+    means = monthly.groupBy("covid_group", "year").agg(F.avg("drivers").alias("drivers"))
+    return compare_years(means, ["covid_group"], "drivers", "drivers", study)
+
+
 def driver_status_share(months: DataFrame) -> DataFrame:
     """Active and inactive reports and their shares per (event group, year); NULL trips dropped."""
     status = F.when(F.col("trips") > 0, F.lit(ACTIVE)).otherwise(F.lit(INACTIVE))

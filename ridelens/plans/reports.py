@@ -307,6 +307,10 @@ def active_drivers(spark: SparkSession, folder: str) -> DataFrame:
     return drivers.active_drivers(driver_months(spark, folder))
 
 
+def active_driver_change(spark: SparkSession, folder: str) -> DataFrame:
+    return drivers.active_driver_change(driver_months(spark, folder), DEFAULT_STUDY)
+
+
 def driver_status_share(spark: SparkSession, folder: str) -> DataFrame:
     return drivers.driver_status_share(driver_months(spark, folder))
 

@@ -600,6 +600,19 @@ DRIVER_MONTHS = with_ctes([DRIVERS], "SELECT * FROM months")
 ACTIVE_DRIVERS = with_ctes(
     [DRIVERS], "SELECT date_x, year, COUNT(*) AS drivers FROM months WHERE trips > 0 GROUP BY date_x, year"
 )
+ACTIVE_DRIVER_CHANGE = with_ctes(
+    [
+        DRIVERS,
+        """a AS (SELECT covid_group, year, month_reported, COUNT(*) AS drivers FROM months WHERE trips > 0 GROUP BY ALL)""",
+        """m AS (SELECT covid_group, year, AVG(drivers) AS drivers FROM a GROUP BY ALL)""",
+        """c AS (SELECT covid_group,
+                   CAST(MAX(drivers) FILTER (WHERE year = 2019) AS DOUBLE) AS drivers_2019,
+                   CAST(MAX(drivers) FILTER (WHERE year = 2020) AS DOUBLE) AS drivers_2020
+            FROM m GROUP BY covid_group)""",
+    ],
+    """SELECT covid_group, drivers_2019, drivers_2020, drivers_2020 - drivers_2019 AS change,
+       CASE WHEN drivers_2019 <> 0 THEN (drivers_2020 - drivers_2019) / drivers_2019 END AS change_pct FROM c""",
+)
 DRIVER_STATUS_SHARE = with_ctes(
     [
         DRIVERS,

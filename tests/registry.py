@@ -60,6 +60,7 @@ REPORTS = {
     "zip_weekly_cases": (reports.zip_weekly_cases, reports_sql.ZIP_WEEKLY_CASES),
     "driver_months": (reports.driver_months, reports_sql.DRIVER_MONTHS),
     "active_drivers": (reports.active_drivers, reports_sql.ACTIVE_DRIVERS),
+    "active_driver_change": (reports.active_driver_change, reports_sql.ACTIVE_DRIVER_CHANGE),
     "driver_status_share": (reports.driver_status_share, reports_sql.DRIVER_STATUS_SHARE),
     "tenure_share": (reports.tenure_share, reports_sql.TENURE_SHARE),
     "residence_share": (reports.residence_share, reports_sql.RESIDENCE_SHARE),
