@@ -374,3 +374,43 @@ def test_trip_characteristics_table_text(spark):
     assert by_key[("Average Trip Fare ($)", "Pre-COVID")] == ("$10.50", "$10.25", "-$0.25", "-2.4%")
     # No later year: the later value, the change and its share are all missing; a zero fare has no share.
     assert by_key[("Average Trip Fare ($)", "Post-COVID")] == ("$0.00", None, None, None)
+
+
+def test_zip_weekly_cases_merges_boundaries_and_counts_copies_once(spark):
+    from ridelens.operators.zones import zip_boundaries, zip_weekly_cases
+
+    square = [[[[0.0, 0.0], [1.0, 0.0], [1.0, 1.0], [0.0, 0.0]]]]
+    island = [[[[5.0, 5.0], [6.0, 5.0], [6.0, 6.0], [5.0, 5.0]]]]
+    # Made-up boundary records: ZIP 1 in two records (given out of order, one repeated), ZIP 2 in one.
+    areas = spark.createDataFrame(
+        [("1", 20, island), ("1", 10, square), ("1", 20, island), ("2", 30, square)],
+        "zip string, objectid long, geometry array<array<array<array<double>>>>",
+    )
+    cols = (
+        "zip_code string, week_number int, week_start string, week_end string, cases_weekly int, "
+        "cases_cumulative int, case_rate_weekly double, tests_weekly int, percent_tested_positive_weekly double, "
+        "deaths_weekly int, population int, row_id string, zip_code_location string"
+    )
+    # Made-up weekly counts: a copied row, an unknown ZIP, a malformed date and point.
+    week = ("1", 10, "03/01/2020", "03/07/2020", 5, 5, 1.0, 50, 0.1, 0, 1000, "1-2020-10", "POINT (-87.5 41.75)")
+    cases = spark.createDataFrame(
+        [
+            week,
+            week,
+            ("Unknown", 10, "03/01/2020", "03/07/2020", 2, 2, None, None, None, None, None, "U-2020-10", None),
+            ("2", 11, "2020-03-08", "03/14/2020", None, 0, None, 3, None, None, 10, "2-2020-11", "POINT (x y)"),
+        ],
+        cols,
+    )
+    result = zip_weekly_cases(cases, zip_boundaries(areas))
+    rows = {f"{r['zip_code']}-{r['week_number']}": r for r in result.collect()}
+    assert len(rows) == 3
+    one = rows["1-10"]
+    assert (one["boundary_records"], one["geometry"]) == (2, square + island)
+    assert (one["week_start"], one["week_end"]) == (dt.date(2020, 3, 1), dt.date(2020, 3, 7))
+    assert (one["lon"], one["lat"], one["cases_weekly"]) == (-87.5, 41.75, 5)
+    unknown = rows["Unknown-10"]
+    assert (unknown["boundary_records"], unknown["geometry"], unknown["lon"]) == (0, None, None)
+    two = rows["2-11"]
+    assert (two["week_start"], two["week_end"], two["lon"], two["boundary_records"]) == (
+        None, dt.date(2020, 3, 14), None, 1)
