@@ -1,4 +1,4 @@
-"""Monthly driver reports: event groups, tenure classes and activity shares."""
+"""Monthly driver and vehicle reports: event groups, tenure classes and activity shares."""
 
 from __future__ import annotations
 
@@ -28,6 +28,14 @@ def tenure_months(reported, start):
     return (F.year(reported) - F.year(start)) * 12 + (F.month(reported) - F.month(start))
 
 
+def _post_event(reported, study: Study):
+    """True for a report month from an event date through the same year's end date."""
+    post = F.lit(False)
+    for p in study.periods:
+        post = post | reported.between(F.lit(p.event), F.lit(p.end))
+    return post
+
+
 def driver_tenure(drivers: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Add ``covid_group``, ``year`` and ``driver_tenure`` to each monthly report.
 
@@ -37,9 +45,7 @@ def driver_tenure(drivers: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame
     month is unknown.
     """
     reported = F.col("month_reported")
-    post = F.lit(False)
-    for p in study.periods:
-        post = post | reported.between(F.lit(p.event), F.lit(p.end))
+    post = _post_event(reported, study)
     months = tenure_months(reported, F.col("driver_start_month"))
     tenure = (
         F.when(months <= 3, F.lit(TENURE_SHORT))
@@ -101,15 +107,44 @@ def active_driver_change(months: DataFrame, study: Study = DEFAULT_STUDY) -> Dat
     return compare_years(means, ["covid_group"], "drivers", "drivers", study)
 
 
-def driver_status_share(months: DataFrame) -> DataFrame:
-    """Active and inactive reports and their shares per (event group, year); NULL trips dropped."""
+def _status_share(months: DataFrame, status_col: str, count_col: str) -> DataFrame:
     status = F.when(F.col("trips") > 0, F.lit(ACTIVE)).otherwise(F.lit(INACTIVE))
     agg = (
         months.filter(F.col("trips").isNotNull())
-        .groupBy("covid_group", "year", status.alias("driver_status"))
-        .agg(F.count(F.lit(1)).alias("drivers"))
+        .groupBy("covid_group", "year", status.alias(status_col))
+        .agg(F.count(F.lit(1)).alias(count_col))
+    )
+    return agg.withColumn(f"{count_col}_pct", share_within(count_col, ["covid_group", "year"]))
+
+
+def driver_status_share(months: DataFrame) -> DataFrame:
+    """Active and inactive reports and their shares per (event group, year); NULL trips dropped."""
+    return _status_share(months, "driver_status", "drivers")
+
+
+def vehicle_months(vehicles: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Vehicle reports of the study years with event group, report year, ``trips`` and ``model_year``.
+
+    Event groups follow the driver reports: a report dated the first of the
+    event month is Pre.
+    """
+    reported = F.col("month_reported")
+    tagged = vehicles.select(
+        F.when(_post_event(reported, study), F.lit(study.post_label)).otherwise(F.lit(study.pre_label)).alias(
+            "covid_group"
+        ),
+        F.year(reported).cast("int").alias("year"),
+        "month_reported",
+        F.col("year").alias("model_year"),
+        "make",
+        F.col("number_of_trips").alias("trips"),
     )
-    return agg.withColumn("drivers_pct", share_within("drivers", ["covid_group", "year"]))
+    return tagged.filter(F.col("year").isin(list(study.years)))
+
+
+def vehicle_status_share(months: DataFrame) -> DataFrame:
+    """Active and inactive vehicle reports and their shares per (event group, year); NULL trips dropped."""
+    return _status_share(months, "vehicle_status", "vehicles")
 
 
 def _active_shares(months: DataFrame, key: str, key_col) -> DataFrame:

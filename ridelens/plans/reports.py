@@ -315,6 +315,11 @@ def driver_status_share(spark: SparkSession, folder: str) -> DataFrame:
     return drivers.driver_status_share(driver_months(spark, folder))
 
 
+def vehicle_status_share(spark: SparkSession, folder: str) -> DataFrame:
+    months = drivers.vehicle_months(Landing(spark, folder).vehicles(), DEFAULT_STUDY)
+    return drivers.vehicle_status_share(months)
+
+
 def tenure_share(spark: SparkSession, folder: str) -> DataFrame:
     return drivers.tenure_share(driver_months(spark, folder))
 

@@ -600,6 +600,27 @@ DRIVER_MONTHS = with_ctes([DRIVERS], "SELECT * FROM months")
 ACTIVE_DRIVERS = with_ctes(
     [DRIVERS], "SELECT date_x, year, COUNT(*) AS drivers FROM months WHERE trips > 0 GROUP BY date_x, year"
 )
+VEHICLE_STATUS_SHARE = with_ctes(
+    [
+        """vehicles AS (
+  SELECT CAST(month_reported || '-01' AS DATE) AS month_reported, number_of_trips
+  FROM vehicle_reports
+  WHERE (month_reported IS NULL OR regexp_full_match(month_reported, '[0-9]{4}-(0[1-9]|1[0-2])'))
+    AND (last_inspection_month IS NULL
+         OR regexp_full_match(last_inspection_month, '[0-9]{4}-(0[1-9]|1[0-2])')))""",
+        """vmonths AS (
+  SELECT CASE WHEN month_reported BETWEEN DATE '2019-03-21' AND DATE '2019-12-31'
+                OR month_reported BETWEEN DATE '2020-03-21' AND DATE '2020-12-31'
+              THEN 'Post-COVID' ELSE 'Pre-COVID' END AS covid_group,
+         CAST(year(month_reported) AS INTEGER) AS year, number_of_trips AS trips
+  FROM vehicles WHERE year(month_reported) IN (2019, 2020))""",
+        """s AS (SELECT covid_group, year,
+                   CASE WHEN trips > 0 THEN 'Active (1+ Trips)' ELSE 'Inactive (0 Trips)' END AS vehicle_status,
+                   COUNT(*) AS vehicles FROM vmonths WHERE trips IS NOT NULL GROUP BY ALL)""",
+    ],
+    """SELECT *, CAST(vehicles AS DOUBLE) / SUM(vehicles) OVER (PARTITION BY covid_group, year) AS vehicles_pct
+FROM s""",
+)
 ACTIVE_DRIVER_CHANGE = with_ctes(
     [
         DRIVERS,

@@ -62,6 +62,7 @@ REPORTS = {
     "active_drivers": (reports.active_drivers, reports_sql.ACTIVE_DRIVERS),
     "active_driver_change": (reports.active_driver_change, reports_sql.ACTIVE_DRIVER_CHANGE),
     "driver_status_share": (reports.driver_status_share, reports_sql.DRIVER_STATUS_SHARE),
+    "vehicle_status_share": (reports.vehicle_status_share, reports_sql.VEHICLE_STATUS_SHARE),
     "tenure_share": (reports.tenure_share, reports_sql.TENURE_SHARE),
     "residence_share": (reports.residence_share, reports_sql.RESIDENCE_SHARE),
     "refresh_cutoff": (reports.refresh_cutoff, reports_sql.REFRESH_CUTOFF),
