@@ -261,9 +261,10 @@ def default_store(spark: SparkSession, namespace: str = "analysis") -> TableStor
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    Falls back to a folder inside the warehouse when the setting is absent.
+    A folder set at runtime with ``SparkContext.setCheckpointDir`` counts too;
+    without either, a folder inside the warehouse is used.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
