@@ -414,3 +414,22 @@ def test_zip_weekly_cases_merges_boundaries_and_counts_copies_once(spark):
     two = rows["2-11"]
     assert (two["week_start"], two["week_end"], two["lon"], two["boundary_records"]) == (
         None, dt.date(2020, 3, 14), None, 1)
+
+
+def test_active_driver_change_averages_active_months(spark):
+    months = spark.createDataFrame(
+        [
+            ("Pre-COVID", 2019, dt.date(2019, 1, 1), 5),
+            ("Pre-COVID", 2019, dt.date(2019, 1, 1), 1),
+            ("Pre-COVID", 2019, dt.date(2019, 2, 1), 2),
+            ("Pre-COVID", 2019, dt.date(2019, 3, 1), 0),
+            ("Pre-COVID", 2020, dt.date(2020, 1, 1), 3),
+            ("Pre-COVID", 2020, dt.date(2020, 2, 1), None),
+            ("Post-COVID", 2019, dt.date(2019, 4, 1), 1),
+        ],
+        "covid_group string, year int, month_reported date, trips int",
+    )
+    rows = {r["covid_group"]: tuple(r)[1:] for r in drivers.active_driver_change(months).collect()}
+    # 2019 Pre: two active reports in January, one in February (March has none) -> 1.5 per month.
+    assert rows["Pre-COVID"] == (1.5, 1.0, -0.5, -0.5 / 1.5)
+    assert rows["Post-COVID"] == (1.0, None, None, None)
