@@ -85,8 +85,10 @@ def drop_replaced(existing: DataFrame, batch: DataFrame) -> DataFrame:
 
     NULL-id rows bypass the join: they are always kept, and sending them
     through the shuffle would put every one of them on a single reducer.
+    Batch ids are made distinct first; copies of one id collapse before the
+    shuffle, so a heavily repeated id does not load one reducer either.
     """
-    batch_ids = batch.select("trip_id").filter(F.col("trip_id").isNotNull())
+    batch_ids = batch.select("trip_id").filter(F.col("trip_id").isNotNull()).distinct()
     keyed = existing.filter(F.col("trip_id").isNotNull())
     unkeyed = existing.filter(F.col("trip_id").isNull())
     kept = keyed.join(batch_ids, on="trip_id", how="left_anti").select(*existing.columns)

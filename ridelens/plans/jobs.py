@@ -102,7 +102,7 @@ def upsert_by_month(
     """
     stored = store.read_version(current, TRIPS_BY_MONTH)
     batch = batch.select(*TRIPS.fieldNames())
-    ids = batch.select("trip_id").filter(F.col("trip_id").isNotNull())
+    ids = batch.select("trip_id").filter(F.col("trip_id").isNotNull()).distinct()
     holding = stored.select("trip_id", "trip_month").join(ids, "trip_id", "left_semi").select("trip_month")
     arriving = with_trip_month(batch).select("trip_month")
     touched = [r["trip_month"] for r in holding.unionByName(arriving).distinct().collect()]
