@@ -9,7 +9,7 @@ from ridelens.operators.ingest import normalize_drivers, normalize_trips
 from ridelens.plans.jobs import month_layout, publish_trips, refresh_trips_table, upsert_by_month
 from ridelens.sources.landed import UnknownColumnError, read_export
 from ridelens.sources.schemas import DRIVER_EXPORT, TRIP_EXPORT, TRIPS_BY_MONTH
-from ridelens.sources.tables import TableStore
+from ridelens.sources.tables import TableStore, checkpoint_root
 from tests.builders import trips, ts
 
 HEADER = ["trip_id", "trip_start_timestamp", "fare", "pickup_census_tract"]
@@ -129,3 +129,35 @@ def test_month_scoped_upsert_shares_untouched_months(spark, scratch_dir):
     rows = sorted((r.trip_id or "", str(r.trip_start)) for r in store.read_version(new).collect())
     assert rows == [("", "None"), ("a", "2020-01-05 10:00:00"), ("b", "2020-04-01 09:00:00"), ("c", "2020-03-05 10:00:00")]
     assert new.rows == 4
+
+
+class _Conf:
+    def __init__(self, values):
+        self.values = values
+
+    def get(self, key, default=None):
+        return self.values.get(key, default)
+
+
+class _Context:
+    def __init__(self, folder):
+        self.folder = folder
+
+    def getCheckpointDir(self):
+        return self.folder
+
+
+class _Session:
+    """Just the two lookups ``checkpoint_root`` makes, without a running session."""
+
+    def __init__(self, conf, runtime_folder):
+        self.conf = _Conf(conf)
+        self.sparkContext = _Context(runtime_folder)
+
+
+def test_checkpoint_root_prefers_setting_then_runtime_folder_then_warehouse():
+    warehouse = {"spark.sql.warehouse.dir": "/shared/wh/"}
+    configured = {**warehouse, "spark.checkpoint.dir": "/shared/ck/"}
+    assert checkpoint_root(_Session(configured, "/shared/runtime")) == "/shared/ck"
+    assert checkpoint_root(_Session(warehouse, "/shared/runtime/")) == "/shared/runtime"
+    assert checkpoint_root(_Session(warehouse, None)) == "/shared/wh/_checkpoints"
