@@ -66,6 +66,7 @@ def zone_centroids(zones: DataFrame, key: str = "comm_area_n") -> DataFrame:
 
 def desire_lines(od_areas: DataFrame, centroids: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Post-event inter-area flows as straight lines between area centroids, one per direction."""
+    centroids = broadcast_if_small(centroids)
     origin = centroids.select(
         F.col("comm_area_n").alias("pickup_community_area"),
         F.col("centroid_lon").alias("origin_lon"),
@@ -80,8 +81,8 @@ def desire_lines(od_areas: DataFrame, centroids: DataFrame, study: Study = DEFAU
         (F.col("covid_group") == study.post_label)
         & (F.col("pickup_community_area") != F.col("dropoff_community_area"))
     )
-    lines = flows.join(broadcast_if_small(origin), "pickup_community_area", "inner").join(
-        broadcast_if_small(dest), "dropoff_community_area", "inner"
+    lines = flows.join(origin, "pickup_community_area", "inner").join(
+        dest, "dropoff_community_area", "inner"
     )
     wkt = F.format_string("LINESTRING (%s %s, %s %s)", "origin_lon", "origin_lat", "dest_lon", "dest_lat")
     return lines.select(
