@@ -6,7 +6,7 @@ rows of a bounded total size, so that numpy temporaries stay small; a text beyon
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -83,3 +83,15 @@ def word_spans(is_word: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndar
     after[-1], after[:-1] = False, is_word[1:]
     ends = np.flatnonzero(is_word & (~after | first[1:])) + 1
     return starts, ends, np.searchsorted(starts, at)
+
+
+def rolling_hashes(data: np.ndarray, width: int) -> tuple[np.ndarray, Callable]:
+    """The hash of every `width` consecutive bytes, and a function that hashes any spans (starts, ends)."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(_BASE, len(data)), out=sums[1:])
+    back = powers(_BASE_INVERSE, len(data) + 1)
+
+    def spans(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((sums[ends] - sums[starts]) * back[starts])
+
+    return mix((sums[width:] - sums[:-width]) * back[: len(data) + 1 - width]), spans
