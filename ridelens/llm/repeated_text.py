@@ -98,17 +98,18 @@ def _lowest(keys: np.ndarray, width: int) -> np.ndarray:
 
 def phrases(data: np.ndarray, at: np.ndarray, passage: int, trigger: int) -> tuple[np.ndarray, ...]:
     """Trigger hash, phrase hash, first and last start of each phrase of the texts data[at[i]:at[i+1]]."""
-    starts = np.arange(max(0, len(data) - passage + 1))
-    starts = starts[starts + passage <= at[np.searchsorted(at, starts, "right")]]
-    if not len(starts):
+    if len(data) < passage:
         return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 2
     hashes, hash_of = rolling_hashes(data, trigger)
     bits = np.uint64(len(data).bit_length())
     lowest = _lowest(hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64), passage - trigger + 1)
-    of = (lowest[starts] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-    cut = np.flatnonzero((np.diff(of) != 0) | (np.diff(starts) != 1)) + 1
-    first, last = starts[np.append(0, cut)], starts[np.append(cut, len(starts)) - 1]
-    return hashes[of[np.append(0, cut)]], hash_of(first, last + passage), first, last
+    new = np.append(True, lowest[1:] != lowest[:-1])
+    new[at[:-1][at[:-1] < len(new)]] = True
+    first = np.flatnonzero(new)
+    last = np.minimum(np.append(first[1:], len(new)) - 1, at[np.searchsorted(at, first, "right")] - passage)
+    first, last = first[first <= last], last[first <= last]
+    of = (lowest[first] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    return hashes[of], hash_of(first, last + passage), first, last
 
 
 def _in_order(table: pa.Table) -> pa.RecordBatch:
