@@ -41,6 +41,7 @@ RECORD = np.dtype(
         ("repeats", "u1"),
     ]
 )
+CONTENT = ("trigger", "phrase", "doc")  # needed only where records are compared
 
 
 def _records(n: int, **columns: object) -> np.ndarray:
@@ -151,7 +152,10 @@ def remove_repeats(docs: DataFrame, passage: int = PASSAGE, trigger: int = TRIGG
 
     def send(records: np.ndarray) -> pa.RecordBatch:
         """Settled records go back to their text's bucket by way of any, the others to that of their trigger."""
-        to = np.where(records["repeats"] > 0, records["place"], records["trigger"] % np.uint64(buckets))
+        settled = records["repeats"] > 0
+        to = np.where(settled, records["place"], records["trigger"] % np.uint64(buckets))
+        for name in CONTENT:
+            records[name][settled] = 0
         return _deal(records, to.astype(np.int64) % buckets)
 
     def parse(table: pa.Table) -> pa.Table:
@@ -180,6 +184,8 @@ def remove_repeats(docs: DataFrame, passage: int = PASSAGE, trigger: int = TRIGG
         known = records["repeats"] > 0
         open_, shared = _settle(records[~known])
         records = np.concatenate([records[known], open_[shared | (open_["repeats"] > 0)]])
+        for name in CONTENT:
+            records[name] = 0
         return pa.Table.from_batches([_deal(records, records["bucket"].astype(np.int64))])
 
     def suffixes(table: pa.Table, found: pa.Table) -> pa.Table:
@@ -194,7 +200,9 @@ def remove_repeats(docs: DataFrame, passage: int = PASSAGE, trigger: int = TRIGG
                 n = mine["starts"].astype(np.int64)
                 mine = np.repeat(mine, n)
                 mine["start"] += (np.arange(len(mine)) - np.repeat(np.cumsum(n) - n, n)).astype(np.uint32)
-                mine["trigger"], mine["phrase"], mine["starts"] = hashes[at[mine["place"] - place] + mine["start"]], 0, 1
+                of = mine["place"] - place
+                mine["doc"], mine["trigger"] = part.column("id").to_numpy()[of], hashes[at[of] + mine["start"]]
+                mine["starts"] = 1
                 out.append(_settle(mine)[0])
             place += len(part)
         return pa.Table.from_batches([send(np.concatenate(out))])
