@@ -32,7 +32,7 @@ TRAINING_DOCUMENTS = 20_000
 TRAINING_WORDS = 3_000
 LANDMARKS = 400
 SURPRISE = 7.0
-SLICE = 8 << 20
+SLICE = 2 << 20
 
 _LETTER = np.zeros(256, np.int32)
 _LETTER[97:123] = _LETTER[65:91] = np.arange(1, 27)
@@ -49,9 +49,9 @@ def subsequences(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     data, at = text_bytes(words)
     letters = _LETTER[data]
     keep = letters > 0
-    of = np.repeat(np.arange(len(words)), np.diff(at))[keep]
+    of = np.repeat(np.arange(len(words), dtype=np.int32), np.diff(at))[keep]
     letters = np.append(letters[keep], np.zeros(SPAN, np.int32))
-    padded_of = np.append(of, np.full(SPAN, -1))
+    padded_of = np.append(of, np.full(SPAN, -1, np.int32))
     word, code, weight = [], [], []
     for pattern in _PATTERNS:
         inside = np.flatnonzero(padded_of[pattern[-1] : pattern[-1] + len(of)] == of)
