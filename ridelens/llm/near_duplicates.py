@@ -151,17 +151,19 @@ def _links(a: np.ndarray, b: np.ndarray) -> pa.Table:
     return pa.table({"a": pa.array(a.view(np.int64)), "b": pa.array(b.view(np.int64))})
 
 
-def group_near_duplicates(docs: DataFrame, percent: int = PERCENT, words: int = WORDS) -> DataFrame:
+def group_near_duplicates(
+    docs: DataFrame, percent: int = PERCENT, words: int = WORDS, carry: list[str] | None = None
+) -> DataFrame:
     """Groups the rows of `docs` (doc_id, text, ...) that links connect: Jaccard similarity of at least `percent`.
 
-    Returns `doc`, a struct of all columns; n_shingles; component_id, the smallest doc_id of the row's group; and first,
+    Returns `doc`, a struct of the columns in `carry` (doc_id among them; all by default); n_shingles; component_id, the smallest doc_id of the row's group; and first,
     true for one row of each group, which has that id. Texts without words, null ones included, link with nothing and
     are groups of their own. Rows that repeat an id are documents of their own. An empty table gives no rows.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = -(-size // BUCKET_BYTES) or 1
     texts = docs.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(buckets)).alias("bucket"), "text", F.struct("*").alias("doc")
+        F.pmod(F.xxhash64("doc_id", "text"), F.lit(buckets)).alias("bucket"), "text", F.struct(*(carry or docs.columns)).alias("doc")
     )
 
     def ask(table: pa.Table) -> pa.Table:
@@ -275,5 +277,5 @@ def group_near_duplicates(docs: DataFrame, percent: int = PERCENT, words: int =
 
 def corpus_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents of a corpus folder."""
-    groups = group_near_duplicates(read(spark, folder, "documents").select("doc_id", "text"))
+    groups = group_near_duplicates(read(spark, folder, "documents").select("doc_id", "text"), carry=["doc_id"])
     return groups.select("doc.doc_id", "n_shingles", "component_id")
