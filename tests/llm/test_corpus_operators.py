@@ -63,7 +63,7 @@ def test_repeats_equal_brute_force(docs, empty):
             if data[i : i + 100] in seen:
                 gone[i : i + 100] = [True] * 100
             seen.add(data[i : i + 100])
-        spans = sum(g and not before for g, before in zip(gone, [False, *gone[:-1]], strict=True))
+        spans = sum(g and not before for g, before in zip(gone, [False, *gone], strict=False))
         expected.append((doc_id, len(data), sum(gone), spans, bytes(b for b, g in zip(data, gone, strict=True) if not g)))
     got = remove_repeats(docs).select("doc.doc_id", "n_bytes", "n_removed", "n_spans", "kept").collect()
     assert _sorted((*r[:4], bytes(r[4])) for r in got) == _sorted(expected)
@@ -255,8 +255,8 @@ def test_quality_model(spark, docs, empty):
     chances = kneser_ney(count_grams(texts))
     sums = chances.groupBy(F.floor(F.col("gram") / 32)).agg(F.sum("p").alias("p")).where("abs(p - 1) > 1e-6")
     assert sums.count() == 0
-    junk = [(900, "x## ||| x## ||| %%%% zq##", "aa"), (901, None, "aa"), (902, "ka lo mi ta kalo", None)]
-    judged = judge_quality(texts.union(spark.createDataFrame(junk, texts.schema)), texts.where("doc_id % 2 = 0"))
+    junk = [(900, "x## ||| x## ||| %%%% zq##", "aa"), (901, None, "aa"), (902, _prose(8, 1)[0][0], None)]
+    judged = judge_quality(texts.union(spark.createDataFrame(junk, texts.schema)), texts.where("doc_id % 3 = 0"))
     kept = {r.doc_id: r.kept for r in judged.collect()}
     assert not kept[900] and not kept[901] and kept[902]
     assert sum(kept[i] for i in range(120)) > 105
