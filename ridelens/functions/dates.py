@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A month text is four digits, a hyphen and a month number 01 to 12.
-MONTH_TEXT_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
+MONTH_TEXT_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])\z"
 
 
 def ts_literal(value: dt.date | dt.datetime) -> Column:

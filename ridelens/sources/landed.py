@@ -59,6 +59,7 @@ def read_export(
             .option("inferSchema", False)
             .option("mode", "FAILFAST")
             .option("multiLine", False)
+            .option("enforceSchema", False)  # a file whose header differs from the first one's fails the read
             .csv(path)
         )
     else:
@@ -78,9 +79,12 @@ def read_trip_stream(
     schema: StructType,
     *,
     file_glob: str = "*.parquet",
-    files_per_trigger: int = 1,
+    files_per_trigger: int = 1000,
 ) -> DataFrame:
-    """Read landed trip files as a stream, oldest file first, ``files_per_trigger`` files per batch."""
+    """Read landed trip files as a stream, oldest file first, at most ``files_per_trigger`` files per batch.
+
+    ``directory`` may be a glob that matches a single file or a folder of part files.
+    """
     return (
         spark.readStream.schema(schema)
         .option("pathGlobFilter", file_glob)

@@ -197,25 +197,30 @@ def _empty_trips(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], TRIPS)
 
 
+def _table(folder: str, name: str) -> str:
+    """A glob for one landed table, which is a single file or a folder of part files; a stream takes no plain file."""
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
 def daily_trips_job(spark: SparkSession, folder: str) -> DataFrame:
     output = _daily_aggregate(_empty_trips(spark)).schema
     home = StreamHome.for_source(spark, "stream_daily_trips", folder, output)
-    return stream_daily_trips(spark, folder, home, file_glob="trips.parquet")
+    return stream_daily_trips(spark, _table(folder, "trips"), home)
 
 
 def airport_daily_job(spark: SparkSession, folder: str) -> DataFrame:
     output = airport_daily_trips(_empty_trips(spark), DEFAULT_STUDY.ohare).schema
     home = StreamHome.for_source(spark, "stream_airport_daily", folder, output)
-    return stream_airport_daily(spark, folder, home, DEFAULT_STUDY.ohare, file_glob="trips.parquet")
+    return stream_airport_daily(spark, _table(folder, "trips"), home, DEFAULT_STUDY.ohare)
 
 
 def hourly_pickups_job(spark: SparkSession, folder: str) -> DataFrame:
     output = hourly_pickups_by_area(study_trips(_empty_trips(spark))).schema
     home = StreamHome.for_source(spark, "stream_hourly_pickups_by_area", folder, output)
-    return stream_hourly_pickups_by_area(spark, folder, home, DEFAULT_STUDY, file_glob="trips.parquet")
+    return stream_hourly_pickups_by_area(spark, _table(folder, "trips"), home, DEFAULT_STUDY)
 
 
 def trip_upserts_job(spark: SparkSession, folder: str) -> DataFrame:
     home = StreamHome.for_source(spark, "stream_trip_upserts", folder, TRIPS)
     stored = Landing(spark, folder).trips()
-    return stream_trip_upserts(spark, stored, folder, home, file_glob="trip_updates.parquet")
+    return stream_trip_upserts(spark, stored, _table(folder, "trip_updates"), home)

@@ -79,3 +79,23 @@ def test_upsert_stream_replaces_ids_across_batches(spark, data_root, scratch_dir
     # The split keeps rows of one id in one file, so the result equals one upsert of the whole export.
     expected = upsert_trips(stored, land.trip_updates())
     assert _rows(result) == _rows(expected)
+
+
+def test_stream_jobs_read_a_table_stored_as_a_folder(spark, scratch_dir, data_root):
+    """The same trips as one file and as a folder of part files give the same results."""
+    from ridelens.streaming import trip_streams
+
+    source = f"{data_root}/sf0.001"
+    for name in ("trips", "trip_updates"):
+        spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
+    for job in (trip_streams.daily_trips_job, trip_streams.airport_daily_job, trip_streams.trip_upserts_job):
+        as_file, as_folder = job(spark, source), job(spark, scratch_dir)
+        assert as_file.count() > 0
+        assert as_file.exceptAll(as_folder).count() == as_folder.exceptAll(as_file).count() == 0
+
+
+def test_month_text_with_a_trailing_newline_is_malformed(spark):
+    from ridelens.functions.dates import is_month_text
+
+    months = spark.createDataFrame([("2020-01",), ("2020-01\n",)], "month string")
+    assert [r[0] for r in months.select(is_month_text(months.month)).collect()] == [True, False]
