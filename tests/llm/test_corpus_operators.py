@@ -259,7 +259,8 @@ def test_quality_model(spark, docs, empty):
     judged = judge_quality(texts.union(spark.createDataFrame(junk, texts.schema)), texts.where("doc_id % 3 = 0"))
     kept = {r.doc_id: r.kept for r in judged.collect()}
     assert not kept[900] and not kept[901] and kept[902]
-    assert sum(kept[i] for i in range(120)) > 105
+    assert all(kept[i] for i in range(0, 120, 3))  # the limit is the highest perplexity of 20 trusted texts
+    assert sum(kept[i] for i in range(120)) > 80
     assert judge_quality(docs, texts.limit(0)).where("not kept").count() == 2
     assert judge_quality(empty, texts).count() == 0
 
