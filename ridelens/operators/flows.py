@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.dates import day_of_week, hour_floor
 from ridelens.operators.compare import share_crosstab
-from ridelens.operators.dimensions import broadcast_if_small
 from ridelens.operators.periods import exclude_hubs, known_zones
 from ridelens.study import DEFAULT_STUDY, Study
 
@@ -106,8 +105,8 @@ def intra_inter_area(od_areas: DataFrame) -> DataFrame:
 
 
 def inter_zone_flows(od: DataFrame, origin: str, destination: str, zones: DataFrame, zone_key: str) -> DataFrame:
-    """Pairs whose two ends differ and are both known zones (``zones`` is a small dimension)."""
-    keys = broadcast_if_small(zones.select(F.col(zone_key).alias("_zone")).distinct())
+    """Pairs whose two ends differ and are both known zones."""
+    keys = zones.select(F.col(zone_key).alias("_zone")).distinct()
     kept = od.filter(F.col(origin) != F.col(destination))
     kept = kept.join(keys, kept[origin] == keys["_zone"], "left_semi")
     return kept.join(keys, kept[destination] == keys["_zone"], "left_semi")

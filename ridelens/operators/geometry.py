@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ridelens.functions.numbers import safe_div
-from ridelens.operators.dimensions import broadcast_if_small
 from ridelens.study import DEFAULT_STUDY, Study
 
 # Shoelace sums of one ring, relative to its first vertex to keep precision.
@@ -66,7 +65,6 @@ def zone_centroids(zones: DataFrame, key: str = "comm_area_n") -> DataFrame:
 
 def desire_lines(od_areas: DataFrame, centroids: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Post-event inter-area flows as straight lines between area centroids, one per direction."""
-    centroids = broadcast_if_small(centroids)
     origin = centroids.select(
         F.col("comm_area_n").alias("pickup_community_area"),
         F.col("centroid_lon").alias("origin_lon"),

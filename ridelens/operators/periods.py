@@ -42,8 +42,9 @@ def covid_group(ts: Column, study: Study = DEFAULT_STUDY) -> Column:
 def study_trips(trips: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Trips starting in either study period, with ``covid_group`` and ``year``.
 
-    The range predicate on ``trip_start`` reaches the Parquet scan as pushed
-    filters, so row groups outside the study are skipped.
+    Parquet keeps no usable bounds for timestamps without a zone, so every row
+    group of the input is read. ``ridelens.plans.jobs.read_study_trips`` opens
+    only the study's months of the stored trips.
     """
     start = F.col("trip_start")
     return trips.filter(in_study(start, study)).withColumns(

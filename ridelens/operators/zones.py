@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.functions.names import clean_names, snake_case_names
-from ridelens.operators.dimensions import broadcast_if_small
 
 __all__ = [
     "clean_names",
@@ -97,7 +96,7 @@ def zip_weekly_cases(cases: DataFrame, boundaries: DataFrame) -> DataFrame:
         F.regexp_extract(point, POINT_PATTERN, 1).try_cast("double").alias("lon"),
         F.regexp_extract(point, POINT_PATTERN, 2).try_cast("double").alias("lat"),
     )
-    return weekly.join(broadcast_if_small(boundaries), "zip_code", "left").select(
+    return weekly.join(boundaries, "zip_code", "left").select(
         *weekly.columns,
         F.coalesce(F.col("boundary_records"), F.lit(0)).alias("boundary_records"),
         "geometry",

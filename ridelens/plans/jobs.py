@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,12 +60,11 @@ def _report(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
 
 # Trips ---------------------------------------------------------------------------
 
-def publish_trips(
+def write_trips(
     store: TableStore, trips: DataFrame, *, note: str | None = None, version: str | None = None
 ) -> PublishedTable:
-    """Store normalized trips as the ``trips`` table, one partition per start month, replacing any earlier load."""
-    store.create_namespace()
-    return store.publish_partitions(
+    """Write normalized trips as a version of ``trips``, one partition per start month, not yet visible to readers."""
+    return store.write_partitions(
         month_layout(trips.select(*TRIPS.fieldNames())),
         "trips",
         "trip_month",
@@ -76,6 +74,16 @@ def publish_trips(
     )
 
 
+def publish_trips(
+    store: TableStore, trips: DataFrame, *, note: str | None = None, version: str | None = None
+) -> PublishedTable:
+    """Store normalized trips as the ``trips`` table, replacing any earlier load."""
+    store.create_namespace()
+    table = write_trips(store, trips, note=note, version=version)
+    store.record(table)
+    return table
+
+
 def latest_start_cutoff(store: TableStore, table: PublishedTable, lookback_days: int = 2) -> dt.date | None:
     """Two days before the latest stored start, read from the newest month partition only."""
     months = [v for v in table.partition_values() if v is not None]
@@ -85,7 +93,7 @@ def latest_start_cutoff(store: TableStore, table: PublishedTable, lookback_days:
     return refresh_cutoff(newest, lookback_days).first()["cutoff"]
 
 
-def upsert_by_month(
+def merge_by_month(
     store: TableStore,
     current: PublishedTable,
     batch: DataFrame,
@@ -93,7 +101,7 @@ def upsert_by_month(
     version: str | None = None,
     note: str | None = None,
 ) -> PublishedTable:
-    """Upsert ``batch`` into the month-partitioned trips, rewriting only the months it touches.
+    """Write ``current`` with ``batch`` merged in by id, rewriting only the months it touches; not yet visible.
 
     The touched months are those of the batch rows plus those that hold a batch
     id now (a correction can move a trip to another month, or empty one). They
@@ -109,7 +117,7 @@ def upsert_by_month(
     keys = [None if m is None else m.isoformat() for m in touched]
     affected = store.read_version(current, TRIPS_BY_MONTH, partitions=keys).select(*TRIPS.fieldNames())
     merged = month_layout(upsert_trips(affected, batch))
-    return store.publish_partitions(
+    return store.write_partitions(
         merged,
         "trips",
         "trip_month",
@@ -122,11 +130,26 @@ def upsert_by_month(
     )
 
 
+def upsert_by_month(
+    store: TableStore,
+    current: PublishedTable,
+    batch: DataFrame,
+    *,
+    version: str | None = None,
+    note: str | None = None,
+) -> PublishedTable:
+    """Upsert ``batch`` into the month-partitioned trips (see ``merge_by_month``) and make the result current."""
+    table = merge_by_month(store, current, batch, version=version, note=note)
+    store.record(table)
+    return table
+
+
 def refresh_trips_table(
     store: TableStore,
     export: DataFrame,
     *,
     export_id: str,
+    loaded: PublishedTable | None = None,
     lookback_days: int = 2,
     use_cutoff: bool = True,
 ) -> tuple[PublishedTable, dt.date | None]:
@@ -137,15 +160,30 @@ def refresh_trips_table(
     filter. When the current version already records this export, the refresh
     restarts from that version's parent, so a rerun gives the same table as one
     clean run instead of appending NULL-id rows twice.
+
+    ``loaded`` is a written but invisible version to refresh instead of the
+    current one; it becomes visible together with the finished table.
     """
-    current = store.current("trips")
+    current = loaded or store.current("trips")
     if current is None:
         raise LookupError("no stored trips table to refresh")
-    if current.note == export_id and current.parent:
+    if loaded is None and current.note == export_id and current.parent:
         current = store.version_at_most("trips", current.parent)
     cutoff = latest_start_cutoff(store, current, lookback_days) if use_cutoff else None
     batch = refresh_batch(export, cutoff) if use_cutoff else export
-    return upsert_by_month(store, current, batch, note=export_id), cutoff
+    table = merge_by_month(store, current, batch, note=export_id)
+    store.record(*([loaded] if loaded else []), table)
+    return table, cutoff
+
+
+def load_and_refresh(
+    store: TableStore, land: Landing, *, use_cutoff: bool = True
+) -> tuple[PublishedTable, dt.date | None]:
+    """Load the landed trips and refresh them from the quarterly export; readers only ever see the finished table."""
+    store.create_namespace()
+    loaded = write_trips(store, land.trips(), note="load:" + land.files_id("trips"))
+    export_id = ("refresh:" if use_cutoff else "upsert:") + land.files_id("trip_updates")
+    return refresh_trips_table(store, land.trip_updates(), export_id=export_id, loaded=loaded, use_cutoff=use_cutoff)
 
 
 def read_trips(store: TableStore, table: PublishedTable) -> DataFrame:
@@ -153,6 +191,17 @@ def read_trips(store: TableStore, table: PublishedTable) -> DataFrame:
     return store.read_version(table, TRIPS_BY_MONTH).select(*TRIPS.fieldNames())
 
 
+def read_study_trips(store: TableStore, table: PublishedTable, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Study trips of one stored version; only the month folders that a study period touches are opened."""
+    months = [
+        m
+        for m in table.partition_values()
+        if m is not None and any(f"{p.start:%Y-%m-01}" <= m <= f"{p.end:%Y-%m-%d}" for p in study.periods)
+    ]
+    stored = store.read_version(table, TRIPS_BY_MONTH, partitions=months)
+    return study_trips(stored.select(*TRIPS.fieldNames()), study)
+
+
 def declare_tables(spark: SparkSession, store: TableStore) -> None:
     """Create the namespace and an empty typed version of each loaded table that was never published."""
     store.create_namespace()
@@ -166,34 +215,28 @@ def declare_tables(spark: SparkSession, store: TableStore) -> None:
 def load_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Initial load of the landed trip export, read back from the stored table."""
     store = raw_store(spark)
-    table = publish_trips(store, Landing(spark, folder).trips(), note=f"load:{folder}")
+    table = publish_trips(store, Landing(spark, folder).trips(), note="load:" + folder)
     return read_trips(store, table)
 
 
 def store_trips_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Store trips laid out by start month and read them back with ``trip_month``."""
     store = raw_store(spark)
-    table = publish_trips(store, Landing(spark, folder).trips(), note=f"load:{folder}")
+    table = publish_trips(store, Landing(spark, folder).trips(), note="load:" + folder)
     return store.read_version(table, TRIPS_BY_MONTH)
 
 
 def refresh_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Load the stored trips, then refresh them from the quarterly export from the cutoff on."""
     store = raw_store(spark)
-    land = Landing(spark, folder)
-    publish_trips(store, land.trips(), note=f"load:{folder}")
-    table, _ = refresh_trips_table(store, land.trip_updates(), export_id=land.path("trip_updates"))
+    table, _ = load_and_refresh(store, Landing(spark, folder))
     return read_trips(store, table)
 
 
 def upsert_trips_job(spark: SparkSession, folder: str) -> DataFrame:
     """Load the stored trips, then merge the whole quarterly export into them by ``trip_id``."""
     store = raw_store(spark)
-    land = Landing(spark, folder)
-    publish_trips(store, land.trips(), note=f"load:{folder}")
-    table, _ = refresh_trips_table(
-        store, land.trip_updates(), export_id="upsert:" + land.path("trip_updates"), use_cutoff=False
-    )
+    table, _ = load_and_refresh(store, Landing(spark, folder), use_cutoff=False)
     return read_trips(store, table)
 
 
@@ -205,17 +248,15 @@ def reload_reports(
     normalize: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
     name: str,
 ) -> tuple[PublishedTable, PublishedTable]:
-    """Fully replace a monthly report table and its quarantine from one staged read of the export.
+    """Fully replace a monthly report table and its quarantine.
 
-    Staging is released only after both writes succeed. If either write fails,
-    the previously published tables stay current.
+    Both are written before either becomes visible. If a write fails, the
+    previously published tables stay current.
     """
     store.create_namespace()
-    staged = export.persist(StorageLevel.MEMORY_AND_DISK)
-    good, bad = normalize(staged)
-    table = store.publish(good, name)
-    quarantine = store.publish(bad, f"{name}_quarantine")
-    staged.unpersist()
+    good, bad = normalize(export)
+    table, quarantine = store.write(good, name), store.write(bad, f"{name}_quarantine")
+    store.record(table, quarantine)
     return table, quarantine
 
 
@@ -236,7 +277,7 @@ def initial_load(spark: SparkSession, folder: str) -> DataFrame:
     store = raw_store(spark)
     declare_tables(spark, store)
     land = Landing(spark, folder)
-    trips = publish_trips(store, land.trips(), note=f"load:{folder}")
+    trips = publish_trips(store, land.trips(), note="load:" + folder)
     drv, drv_q = reload_reports(store, land.driver_export(), normalize_drivers, "drivers")
     veh, veh_q = reload_reports(store, land.vehicle_export(), normalize_vehicles, "vehicles")
     return _report(
@@ -250,8 +291,7 @@ def quarterly_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh trips from the cutoff by ``trip_id`` and fully reload drivers and vehicles."""
     store = raw_store(spark)
     land = Landing(spark, folder)
-    publish_trips(store, land.trips(), note=f"load:{folder}")
-    trips, cutoff = refresh_trips_table(store, land.trip_updates(), export_id=land.path("trip_updates"))
+    trips, cutoff = load_and_refresh(store, land)
     drv, _ = reload_reports(store, land.driver_export(), normalize_drivers, "drivers")
     veh, _ = reload_reports(store, land.vehicle_export(), normalize_vehicles, "vehicles")
     return _report(

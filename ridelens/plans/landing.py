@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridelens.operators.ingest import normalize_drivers, normalize_trips, normalize_vehicles
 from ridelens.operators.zones import normalize_community_areas, normalize_tracts, normalize_zip_areas
-from ridelens.sources.landed import read_export, read_landed_table
+from ridelens.sources.landed import files_id, read_export, read_landed_table
 from ridelens.sources.schemas import (
     ACS_ESTIMATES,
     ACS_VARIABLES,
@@ -30,6 +30,10 @@ class Landing:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def files_id(self, name: str) -> str:
+        """Identifies the landed files of a table; landing other files at the same path gives another id."""
+        return files_id(self.spark, self.path(name))
+
     # Trip exports -------------------------------------------------------
     def trip_export(self, name: str = "trips") -> DataFrame:
         return read_export(self.spark, self.path(name), TRIP_EXPORT)

@@ -67,6 +67,16 @@ def read_export(
     return bind_by_name(raw, schema, timestamp_format=timestamp_format)
 
 
+def files_id(spark: SparkSession, path: str) -> str:
+    """Identifies the files at ``path`` by name, size and change time, so that a replaced file gives another id.
+
+    Only the file listing is read, never the contents.
+    """
+    files = spark.read.format("binaryFile").load(path)
+    seen = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{path}#{seen[0]}-{seen[1]}"
+
+
 def read_landed_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a landed Parquet table; with ``schema``, bind its columns by name."""
     df = spark.read.parquet(path)

@@ -77,7 +77,38 @@ class TableStore:
         if self.register:
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.namespace}`")
 
-    def publish(
+    def publish(self, df: DataFrame, name: str, **options) -> PublishedTable:
+        """Write ``df`` as a new version of ``name`` (see ``write``) and make it current once complete."""
+        table = self.write(df, name, **options)
+        self.record(table)
+        return table
+
+    def record(self, *tables: PublishedTable) -> None:
+        """Make written versions visible. Versions of one table share one log file, so readers see all or none.
+
+        The last version given of each table is the one registered in the catalog.
+        """
+        for name in dict.fromkeys(t.name for t in tables):
+            versions = [t for t in tables if t.name == name]
+            rows = [
+                (
+                    t.version,
+                    t.path,
+                    t.rows,
+                    ",".join(t.partition_by),
+                    t.parent,
+                    t.note,
+                    None if t.partitions is None else json.dumps(t.partitions),
+                    t.schema,
+                )
+                for t in versions
+            ]
+            self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("errorifexists").json(
+                f"{self.table_path(name)}/{_LOG}/{versions[-1].version}-{uuid.uuid4().hex[:12]}"
+            )
+            self._register(versions[-1])
+
+    def write(
         self,
         df: DataFrame,
         name: str,
@@ -88,7 +119,7 @@ class TableStore:
         parent: str | None = None,
         note: str | None = None,
     ) -> PublishedTable:
-        """Write ``df`` as a new version of ``name`` and make it current once complete.
+        """Write the data of a new version of ``name``, which stays invisible until ``record`` is called.
 
         ``parent`` names the version the new one was derived from and ``note``
         what was applied to it, so a rerun can find the state it started from.
@@ -105,15 +136,7 @@ class TableStore:
             writer = writer.option("maxRecordsPerFile", max_records_per_file)
         writer.save(data_path)
         rows = int(observation.get["rows"])
-        entry = self.spark.createDataFrame(
-            [(version, data_path, rows, ",".join(partition_by), parent, note, None, None)], _LOG_SCHEMA
-        )
-        entry.coalesce(1).write.mode("errorifexists").json(
-            f"{self.table_path(name)}/{_LOG}/{version}-{uuid.uuid4().hex[:12]}"
-        )
-        published = PublishedTable(name, version, data_path, rows, tuple(partition_by), parent, note)
-        self._register(published)
-        return published
+        return PublishedTable(name, version, data_path, rows, tuple(partition_by), parent, note)
 
     def publish_many(
         self, tables: dict[str, DataFrame], *, max_parallel: int = 4
@@ -139,10 +162,25 @@ class TableStore:
         self.create_namespace()
         qualified = f"`{self.namespace}`.`{table.name}`"
         self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        if table.partitions is not None:
+            self._register_partitions(qualified, table)
+            return
         self.spark.catalog.createTable(f"{self.namespace}.{table.name}", path=table.path, source="parquet")
         if table.partition_by:
             self.spark.catalog.recoverPartitions(f"{self.namespace}.{table.name}")
 
+    def _register_partitions(self, qualified: str, table: PublishedTable) -> None:
+        """Register a version whose partition folders may come from different versions, each at its own location."""
+        columns = StructType.fromJson(json.loads(table.schema)).add(_PART, StringType())
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns.fields)
+        self.spark.sql(f"CREATE TABLE {qualified} ({ddl}) USING parquet PARTITIONED BY ({_PART}) LOCATION '{table.path}'")
+        folders = " ".join(
+            f"PARTITION ({_PART} = '{_NULL_PART if value is None else value}') LOCATION '{path}'"
+            for value, path, _ in table.partitions
+        )
+        if folders:
+            self.spark.sql(f"ALTER TABLE {qualified} ADD {folders}")
+
     def current(self, name: str) -> PublishedTable | None:
         """The newest complete version of ``name``, or None if it was never published."""
         return self.version_at_most(name, None)
@@ -151,7 +189,9 @@ class TableStore:
         """The newest complete version of ``name`` not later than ``version`` (None: any)."""
         try:
             log = self.spark.read.schema(_LOG_SCHEMA).json(f"{self.table_path(name)}/{_LOG}/*")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         if version is not None:
             log = log.filter(F.col("version") <= version)
@@ -194,7 +234,13 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def publish_partitions(
+    def publish_partitions(self, df: DataFrame, name: str, partition_col: str, **options) -> PublishedTable:
+        """Write a version partition by partition (see ``write_partitions``) and make it current once complete."""
+        table = self.write_partitions(df, name, partition_col, **options)
+        self.record(table)
+        return table
+
+    def write_partitions(
         self,
         df: DataFrame,
         name: str,
@@ -207,7 +253,7 @@ class TableStore:
         parent: str | None = None,
         note: str | None = None,
     ) -> PublishedTable:
-        """Publish a version made of ``df``'s partitions plus ``base``'s other partitions, unchanged.
+        """Write, without making it visible, a version made of ``df``'s partitions plus ``base``'s other partitions, unchanged.
 
         ``df`` holds complete new contents for every partition value it has and
         for every value in ``replaced`` (a replaced value ``df`` lacks is dropped).
@@ -232,7 +278,9 @@ class TableStore:
                 .count()
                 .collect()
             )
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
             counts = []  # nothing was written: every replaced partition is now empty
         written = {r["v"]: (f"{data_path}/{_PART}={r['v'] if r['v'] is not None else _NULL_PART}", r["count"])
                    for r in counts}
@@ -242,12 +290,6 @@ class TableStore:
         partitions.sort(key=lambda p: (p[0] is None, p[0] or ""))
         rows = sum(n for _, _, n in partitions)
         schema = df.schema.json()
-        entry = self.spark.createDataFrame(
-            [(version, data_path, rows, partition_col, parent, note, json.dumps(partitions), schema)], _LOG_SCHEMA
-        )
-        entry.coalesce(1).write.mode("errorifexists").json(
-            f"{self.table_path(name)}/{_LOG}/{version}-{uuid.uuid4().hex[:12]}"
-        )
         return PublishedTable(
             name, version, data_path, rows, (partition_col,), parent, note, tuple(partitions), schema
         )

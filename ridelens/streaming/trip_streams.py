@@ -57,10 +57,13 @@ class StreamHome:
 
     @classmethod
     def for_source(cls, spark: SparkSession, job: str, source: str, output: StructType) -> "StreamHome":
-        """A home under ``spark.checkpoint.dir``, one per job, source folder and output schema.
+        """A home under ``spark.checkpoint.dir``, one per job, source files and output schema.
 
         A job whose output changes gets a new home instead of resuming state
-        written in another shape.
+        written in another shape. ``source`` identifies the landed files (see
+        ``Landing.files_id``): a stream never reads a path twice, so after a file
+        was replaced only a new home gives the right result. A stream that shall
+        go on as files are added keeps one home of its own (``StreamHome.under``).
         """
         key = f"{STATE_FORMAT}|{source}|{output.json()}"
         digest = hashlib.sha1(key.encode()).hexdigest()[:16]
@@ -204,23 +207,24 @@ def _table(folder: str, name: str) -> str:
 
 def daily_trips_job(spark: SparkSession, folder: str) -> DataFrame:
     output = _daily_aggregate(_empty_trips(spark)).schema
-    home = StreamHome.for_source(spark, "stream_daily_trips", folder, output)
+    home = StreamHome.for_source(spark, "stream_daily_trips", Landing(spark, folder).files_id("trips"), output)
     return stream_daily_trips(spark, _table(folder, "trips"), home)
 
 
 def airport_daily_job(spark: SparkSession, folder: str) -> DataFrame:
     output = airport_daily_trips(_empty_trips(spark), DEFAULT_STUDY.ohare).schema
-    home = StreamHome.for_source(spark, "stream_airport_daily", folder, output)
+    home = StreamHome.for_source(spark, "stream_airport_daily", Landing(spark, folder).files_id("trips"), output)
     return stream_airport_daily(spark, _table(folder, "trips"), home, DEFAULT_STUDY.ohare)
 
 
 def hourly_pickups_job(spark: SparkSession, folder: str) -> DataFrame:
     output = hourly_pickups_by_area(study_trips(_empty_trips(spark))).schema
-    home = StreamHome.for_source(spark, "stream_hourly_pickups_by_area", folder, output)
+    home = StreamHome.for_source(spark, "stream_hourly_pickups_by_area", Landing(spark, folder).files_id("trips"), output)
     return stream_hourly_pickups_by_area(spark, _table(folder, "trips"), home, DEFAULT_STUDY)
 
 
 def trip_upserts_job(spark: SparkSession, folder: str) -> DataFrame:
-    home = StreamHome.for_source(spark, "stream_trip_upserts", folder, TRIPS)
-    stored = Landing(spark, folder).trips()
-    return stream_trip_upserts(spark, stored, _table(folder, "trip_updates"), home)
+    land = Landing(spark, folder)
+    source = f"{land.files_id('trips')}|{land.files_id('trip_updates')}"
+    home = StreamHome.for_source(spark, "stream_trip_upserts", source, TRIPS)
+    return stream_trip_upserts(spark, land.trips(), _table(folder, "trip_updates"), home)

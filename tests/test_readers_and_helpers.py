@@ -81,27 +81,3 @@ def test_display_formats(spark):
         format_count(F.col("n")).alias("n"), format_percent(F.col("share")).alias("p"),
         format_dollars(F.col("fare")).alias("d")).first()
     assert (row.n, row.p, row.d) == ("-62,000,000", "-56%", "$12.50")
-
-
-def _plan(df, capsys) -> str:
-    df.explain()
-    return capsys.readouterr().out
-
-
-def test_broadcast_if_small_checks_size_and_keeps_rows(spark, capsys):
-    from ridelens.operators.dimensions import broadcast_if_small
-
-    facts = spark.range(50).select((F.col("id") % 4).alias("k"), F.col("id").alias("v"))
-    dim = spark.createDataFrame([(0, "a"), (1, "b"), (2, "c"), (None, "n")], "k long, name string")
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        small = facts.join(broadcast_if_small(dim, max_rows=4), "k", "inner")
-        large = facts.join(broadcast_if_small(dim, max_rows=3), "k", "inner")
-        assert "BroadcastHashJoin" in _plan(small, capsys)
-        assert "BroadcastHashJoin" not in _plan(large, capsys)
-        expected = sorted((v % 4, v, "abc"[v % 4]) for v in range(50) if v % 4 < 3)
-        assert sorted(tuple(r) for r in small.collect()) == expected
-        assert sorted(tuple(r) for r in large.collect()) == expected
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)

@@ -4,11 +4,23 @@ import os
 
 import pytest
 from pyspark.errors import PySparkException
-
-from ridelens.operators.ingest import normalize_drivers, normalize_trips
-from ridelens.plans.jobs import month_layout, publish_trips, refresh_trips_table, upsert_by_month
+from pyspark.sql import functions as F
+
+from ridelens.operators.ingest import normalize_drivers, normalize_trips, normalize_vehicles
+from ridelens.operators.periods import study_trips
+from ridelens.plans.jobs import (
+    load_and_refresh,
+    month_layout,
+    publish_trips,
+    read_study_trips,
+    read_trips,
+    refresh_trips_table,
+    reload_reports,
+    upsert_by_month,
+)
+from ridelens.plans.landing import Landing
 from ridelens.sources.landed import UnknownColumnError, read_export
-from ridelens.sources.schemas import DRIVER_EXPORT, TRIP_EXPORT, TRIPS_BY_MONTH
+from ridelens.sources.schemas import DRIVER_EXPORT, TRIP_EXPORT, TRIPS_BY_MONTH, VEHICLE_EXPORT
 from ridelens.sources.tables import TableStore, checkpoint_root
 from tests.builders import trips, ts
 
@@ -131,6 +143,79 @@ def test_month_scoped_upsert_shares_untouched_months(spark, scratch_dir):
     assert new.rows == 4
 
 
+def _land(spark, folder, name, rows):
+    """Lands a made-up trip export, replacing what stood at the path."""
+    export = spark.createDataFrame(rows, "trip_id string, trip_start_timestamp timestamp_ntz")
+    export.coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+
+
+def _ids(store):
+    return sorted(r.trip_id for r in read_trips(store, store.current("trips")).collect())
+
+
+def test_failed_refresh_leaves_stored_trips_unchanged(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir, "t", register=False)
+    publish_trips(store, trips(spark, [{"trip_id": t, "trip_start": ts("2020-03-10 18:00:00")} for t in ("a", "q1")]))
+    _land(spark, scratch_dir, "trips", [("a", ts("2020-03-10 18:00:00"))])
+    broken = spark.createDataFrame([("b",)], "surprise string")
+    broken.write.parquet(f"{scratch_dir}/trip_updates.parquet")
+    with pytest.raises(UnknownColumnError):
+        load_and_refresh(store, Landing(spark, scratch_dir))
+    assert _ids(store) == ["a", "q1"]
+    _land(spark, scratch_dir, "trip_updates", [("b", ts("2020-03-11 18:00:00"))])
+    for _ in range(2):
+        load_and_refresh(store, Landing(spark, scratch_dir))
+        assert _ids(store) == ["a", "b"]
+
+
+def test_two_quarters_landed_at_one_path_are_both_kept(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir, "t", register=False)
+    land = Landing(spark, scratch_dir)
+    publish_trips(store, trips(spark, [{"trip_id": "a", "trip_start": ts("2020-03-10 18:00:00")}]))
+    for quarter in ("q1", "q2"):
+        _land(spark, scratch_dir, "trip_updates", [(quarter, ts("2020-03-11 18:00:00")), (None, ts("2020-03-11 18:00:00"))])
+        for _ in range(2):
+            refresh_trips_table(store, land.trip_updates(), export_id=land.files_id("trip_updates"))
+    found = [r.trip_id for r in read_trips(store, store.current("trips")).collect()]
+    assert sorted(i or "" for i in found) == ["", "", "a", "q1", "q2"]
+
+
+@pytest.mark.parametrize(("normalize", "schema"), [(normalize_drivers, DRIVER_EXPORT), (normalize_vehicles, VEHICLE_EXPORT)])
+def test_failed_quarantine_write_leaves_reports_unchanged(spark, scratch_dir, normalize, schema):
+    store = TableStore(spark, scratch_dir, "t", register=False)
+    export = spark.createDataFrame([{"month_reported": "2020-01"}, {"month_reported": "2020-01\n"}], schema)
+    table, quarantine = reload_reports(store, export, normalize, "reports")
+    assert (table.rows, quarantine.rows) == (1, 1)
+
+    def broken(rows):
+        good, bad = normalize(rows)
+        return good, bad.withColumn("stop", F.raise_error(F.lit("made-up write failure")))
+
+    with pytest.raises(PySparkException):
+        reload_reports(store, export.unionAll(export), broken, "reports")
+    assert store.read("reports").count() == store.read("reports_quarantine").count() == 1
+
+
+def test_study_trips_open_only_study_months(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir, "t", register=False)
+    rows = trips(spark, [{"trip_id": d, "trip_start": ts(f"{d} 10:00:00")}
+                         for d in ("2018-11-05", "2019-06-05", "2020-01-05", "2020-12-05", "2021-01-05")])
+    table = publish_trips(store, rows)
+    found = read_study_trips(store, table)
+    assert sorted(map(str, found.collect())) == sorted(map(str, study_trips(rows).collect()))
+    assert not any("2018-11" in f or "2021-01" in f for f in found.inputFiles())
+
+
+def test_stored_trips_can_be_read_with_sql(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir, "sql_trips")
+    base = publish_trips(store, trips(spark, [{"trip_id": "a", "trip_start": ts("2020-01-05 10:00:00")},
+                                              {"trip_id": "b", "trip_start": ts("2020-02-05 10:00:00")},
+                                              {"trip_id": "c", "trip_start": None}]))
+    upsert_by_month(store, base, trips(spark, [{"trip_id": "b", "trip_start": ts("2020-04-01 09:00:00")}]))
+    rows = spark.sql("SELECT trip_id, cast(trip_month AS string) m FROM sql_trips.trips ORDER BY trip_id").collect()
+    assert [tuple(r) for r in rows] == [("a", "2020-01-01"), ("b", "2020-04-01"), ("c", None)]
+
+
 class _Conf:
     def __init__(self, values):
         self.values = values

@@ -94,6 +94,15 @@ def test_stream_jobs_read_a_table_stored_as_a_folder(spark, scratch_dir, data_ro
         assert as_file.exceptAll(as_folder).count() == as_folder.exceptAll(as_file).count() == 0
 
 
+def test_stream_job_reads_a_replaced_file_again(spark, scratch_dir, data_root):
+    from ridelens.streaming.trip_streams import daily_trips_job
+
+    trips = spark.read.parquet(f"{data_root}/odd/trips.parquet").filter("trip_start_timestamp IS NOT NULL")
+    for rows in (trips.limit(3), trips.limit(8)):
+        rows.coalesce(1).write.mode("overwrite").parquet(f"{scratch_dir}/trips.parquet")
+        assert daily_trips_job(spark, scratch_dir).agg(F.sum("trips")).first()[0] == rows.count()
+
+
 def test_month_text_with_a_trailing_newline_is_malformed(spark):
     from ridelens.functions.dates import is_month_text
 
