@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 from ridelens.llm.tables import read, stored
 
 WINDOW = 13
+NEAR = 20
 CONTAMINATED_SHARE = 0.05
 FIRST_LISTS = 2
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -115,6 +116,29 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW, share:
     )
 
 
+def near_matches(docs: DataFrame, phrases: DataFrame, within: int = NEAR) -> DataFrame:
+    """Places in `docs` (doc_id, text) where all words of one of `phrases` (item_id, text) stand close together.
+
+    The words may come in any order and with others between them; a word that a phrase repeats is needed once. Returns
+    doc_id, item_id and first, the position of a word of the phrase from which the next `within` words, itself included,
+    hold them all. Phrases of more different words than that match nothing, nor do those without words. Only documents
+    with the rarest word of a phrase are searched for the others.
+    """
+    in_items = item_words(phrases).select("item", "item_id", "term").distinct()
+    in_items = in_items.withColumn("n", F.count("*").over(Window.partitionBy("item")))
+    in_items = stored(in_items.withColumn("term_id", F.xxhash64("term")), "phrase-words")
+    postings = stored(index_terms(docs, in_items.select("term_id", "term").distinct()), "postings")
+
+    frequency = postings.groupBy("term_id").agg(F.count("*").alias("frequency"))
+    rarest = in_items.join(frequency, "term_id").groupBy("item", "n")
+    rarest = rarest.agg(F.count("*").alias("known"), F.min_by("term_id", "frequency").alias("term_id")).where("known = n")
+    rows = stored(postings.join(rarest, "term_id").select("row", "item").distinct(), "near-rows")
+    near = postings.join(rows, "row").join(in_items.select("item", "item_id", "n", "term_id"), ["item", "term_id"])
+    ahead = Window.partitionBy("row", "item").orderBy("pos").rangeBetween(0, within - 1)
+    near = near.withColumn("found", F.size(F.collect_set("term_id").over(ahead)))
+    return near.where("found = n").select("doc_id", "item_id", F.col("pos").alias("first"))
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Contamination of all documents of a corpus folder by its benchmark, with a digest of the items found."""
     found = contamination(read(spark, folder, "documents"), read(spark, folder, "benchmark"))

@@ -269,3 +269,25 @@ def test_span_hashes_depend_on_content_alone():
     data = np.frombuffer(b"abcabcxabc", np.uint8)
     a, b, c = span_hashes(data, np.array([0, 3, 7]), np.array([3, 6, 10]))
     assert a == b == c
+
+
+def test_near_matches_equal_brute_force(spark):
+    from ridelens.llm.decontamination import near_matches
+
+    random = np.random.default_rng(5)
+    texts = [" ".join(random.choice(list("abcdefgh"), n, p=[0.4, 0.2, 0.1, 0.1, 0.05, 0.05, 0.05, 0.05])) for n in range(0, 60, 3)]
+    docs = [*enumerate(texts), (100, None), (101, "A, b! a"), (101, "A, b! a")]
+    phrases = [("x", "a e f"), ("y", "H g"), ("z", "a a"), ("none", ""), ("null", None), ("far", "a zz"), ("y", "H g")]
+    expected = []
+    for doc_id, text in docs:
+        words = "".join(c if c.isalnum() else " " for c in (text or "").lower()).split()
+        for item_id, phrase in sorted(set(phrases), key=str):
+            wanted = set((phrase or "").lower().split())
+            for at, word in enumerate(words):
+                if word in wanted and wanted <= set(words[at : at + 6]):
+                    expected.append((doc_id, item_id, at))
+    docs = spark.createDataFrame(docs, "doc_id long, text string").withColumn("item", F.lit(1))
+    phrases = spark.createDataFrame(phrases, "item_id string, text string")
+    assert len(expected) > 20
+    assert sorted(tuple(r) for r in near_matches(docs, phrases, within=6).collect()) == sorted(expected)
+    assert near_matches(docs.limit(0), phrases).count() == near_matches(docs, phrases.limit(0)).count() == 0
