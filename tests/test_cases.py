@@ -433,3 +433,15 @@ def test_active_driver_change_averages_active_months(spark):
     # 2019 Pre: two active reports in January, one in February (March has none) -> 1.5 per month.
     assert rows["Pre-COVID"] == (1.5, 1.0, -0.5, -0.5 / 1.5)
     assert rows["Post-COVID"] == (1.0, None, None, None)
+
+
+def test_worker_tract_rank_change_flags_top_tracts(spark):
+    from ridelens.operators.census import worker_tract_rank_change
+
+    change = spark.createDataFrame(
+        [("t1", 5.0, -2.0), ("t2", None, 1.0), (None, 0.0, 0.0)],
+        "GEOID string, origin_rank_change double, destination_rank_change double",
+    )
+    top = spark.createDataFrame([("t1", 9), ("t1", 9), ("t9", 8)], "GEOID string, workers int")
+    got = {tuple(r) for r in worker_tract_rank_change(change, top).collect()}
+    assert got == {("t1", True, 5.0, -2.0), ("t2", False, None, 1.0), (None, False, 0.0, 0.0)}
