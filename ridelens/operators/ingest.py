@@ -83,16 +83,15 @@ def normalize_vehicles(export: DataFrame) -> tuple[DataFrame, DataFrame]:
 def drop_replaced(existing: DataFrame, batch: DataFrame) -> DataFrame:
     """Stored rows whose ``trip_id`` matches no batch id. NULL ids never match, so they stay.
 
-    NULL-id rows bypass the join: they are always kept, and sending them
-    through the shuffle would put every one of them on a single reducer.
-    Batch ids are made distinct first; copies of one id collapse before the
-    shuffle, so a heavily repeated id does not load one reducer either.
+    In the join, a hash of its other columns stands in for a NULL id, marked as
+    such. That spreads these rows over all reducers, and the stored rows are
+    read only once. Batch ids are made distinct before they are shuffled.
     """
-    batch_ids = batch.select("trip_id").filter(F.col("trip_id").isNotNull()).distinct()
-    keyed = existing.filter(F.col("trip_id").isNotNull())
-    unkeyed = existing.filter(F.col("trip_id").isNull())
-    kept = keyed.join(batch_ids, on="trip_id", how="left_anti").select(*existing.columns)
-    return kept.unionByName(unkeyed.select(*existing.columns))
+    others = [F.col(c) for c in existing.columns if c != "trip_id"]
+    stand_in = F.xxhash64(*others).cast("string")
+    keyed = existing.withColumns({"_has_id": F.col("trip_id").isNotNull(), "_key": F.coalesce("trip_id", stand_in)})
+    ids = batch.filter(F.col("trip_id").isNotNull()).select(F.lit(True).alias("_has_id"), F.col("trip_id").alias("_key"))
+    return keyed.join(ids.distinct(), ["_has_id", "_key"], "left_anti").select(*existing.columns)
 
 
 def upsert_trips(existing: DataFrame, batch: DataFrame) -> DataFrame:

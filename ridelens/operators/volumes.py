@@ -20,6 +20,18 @@ def daily_trips(base: DataFrame) -> DataFrame:
     return base.groupBy(F.to_date("trip_start").alias("date")).agg(F.count(F.lit(1)).alias("trips"))
 
 
+def daily_trips_from_hours(by_area_and_hour: DataFrame) -> DataFrame:
+    """``daily_trips``, summed from the hourly pickups by area instead of the trips."""
+    day = F.to_date("pickup_hour").alias("date")
+    return by_area_and_hour.groupBy(day).agg(F.sum("trips").cast("long").alias("trips"))
+
+
+def hourly_trips_from_hours(by_area_and_hour: DataFrame) -> DataFrame:
+    """``hourly_trips``, summed from the hourly pickups by area instead of the trips."""
+    keys = ("year", "covid_group", "hour_of_day", "day_of_week")
+    return by_area_and_hour.groupBy(*keys).agg(F.sum("trips").cast("long").alias("trips"))
+
+
 def monthly_trips(daily: DataFrame) -> DataFrame:
     """``(month, trips, days, trips_per_day)`` with ``month`` the month's last day.
 

@@ -36,14 +36,13 @@ ZONE_ORDER = ("pickup_community_area", "pickup_census_tract", "trip_id")
 
 
 def month_layout(trips: DataFrame) -> DataFrame:
-    """Trips with ``trip_month``, range-partitioned by month then zone then id.
+    """Trips with ``trip_month``, dealt by month into writing tasks of even size.
 
-    The id in the range key splits a hot tract's month across several tasks,
-    so no single task writes a skewed key's rows alone.
+    Spark splits and merges these tasks by the bytes they hold. Their number
+    thus follows the data, and neither a busy month nor many copies of one trip
+    make a large task.
     """
-    keyed = with_trip_month(trips)
-    keys = ("trip_month",) + ZONE_ORDER
-    return keyed.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    return with_trip_month(trips).hint("rebalance", F.col("trip_month"))
 
 
 def raw_store(spark: SparkSession) -> TableStore:
@@ -202,6 +201,35 @@ def read_study_trips(store: TableStore, table: PublishedTable, study: Study = DE
     return study_trips(stored.select(*TRIPS.fieldNames()), study)
 
 
+class StoredTables(Landing):
+    """The loaded trips and monthly reports, with zones and census tables from the landing folder.
+
+    Every report accepts it in place of the folder.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, store: TableStore | None = None):
+        super().__init__(spark, folder)
+        self.store = store or raw_store(spark)
+
+    def _stored_trips(self) -> PublishedTable:
+        table = self.store.current("trips")
+        if table is None:
+            raise LookupError("no trips have been loaded")
+        return table
+
+    def trips(self) -> DataFrame:
+        return read_trips(self.store, self._stored_trips())
+
+    def study_trips(self, study: Study = DEFAULT_STUDY) -> DataFrame:
+        return read_study_trips(self.store, self._stored_trips(), study)
+
+    def drivers(self) -> DataFrame:
+        return self.store.read("drivers")
+
+    def vehicles(self) -> DataFrame:
+        return self.store.read("vehicles")
+
+
 def declare_tables(spark: SparkSession, store: TableStore) -> None:
     """Create the namespace and an empty typed version of each loaded table that was never published."""
     store.create_namespace()
@@ -356,13 +384,17 @@ def driver_tenure(spark: SparkSession, folder: str) -> DataFrame:
     return _publish_and_read(analysis_store(spark), tagged, "drivers")
 
 
-def study_tables(base: DataFrame, publish_daily: Callable[[DataFrame], DataFrame], study: Study) -> dict:
-    """The analysis tables derived from a (stored) study base, in build order."""
+def study_tables(base: DataFrame, publish: Callable[[DataFrame, str], DataFrame], study: Study) -> dict:
+    """The analysis tables derived from a (stored) study base.
+
+    ``publish`` stores those that others are summed from and reads them back.
+    """
     valid = valid_trips(base, study)
-    daily = publish_daily(volumes.daily_trips(base))
+    hours = publish(flows.hourly_pickups_by_area(base), "hourly_trips_by_pickup_community_area")
+    daily = publish(volumes.daily_trips_from_hours(hours), "daily_trips")
     return {
         "monthly_trips": volumes.monthly_trips(daily),
-        "hourly_trips": volumes.hourly_trips(base),
+        "hourly_trips": volumes.hourly_trips_from_hours(hours),
         "tnp_daily_activity": activity.daily_activity(valid),
         "tnp_monthly_activity": activity.monthly_activity(valid),
         "tnp_trip_chars": activity.trip_characteristics(valid),
@@ -370,7 +402,6 @@ def study_tables(base: DataFrame, publish_daily: Callable[[DataFrame], DataFrame
         "pickup_tracts_comp": flows.pickups_by_tract(base),
         "dropoff_tracts_comp": flows.dropoffs_by_tract(base),
         "trip_patterns_tracts_comp": flows.od_by_tract(base),
-        "hourly_trips_by_pickup_community_area": flows.hourly_pickups_by_area(base),
         "hourly_trips_by_dropoff_community_area": flows.hourly_dropoffs_by_area(base),
         "trip_patterns_cca_comp": flows.od_by_area(base, study),
     }
@@ -387,16 +418,12 @@ def build_study_tables(spark: SparkSession, folder: str, study: Study = DEFAULT_
     land = Landing(spark, folder)
     counts: list[tuple[str, int]] = []
 
-    base_table = store.publish(study_trips(land.trips(), study), "base_ytd")
-    counts.append(("base_ytd", base_table.rows))
-    base = store.read_version(base_table)
-
-    def publish_daily(df: DataFrame) -> DataFrame:
-        table = store.publish(df, "daily_trips")
-        counts.append(("daily_trips", table.rows))
+    def publish(df: DataFrame, name: str) -> DataFrame:
+        table = store.publish(df, name)
+        counts.append((name, table.rows))
         return store.read_version(table)
 
-    tables = study_tables(base, publish_daily, study)
+    tables = study_tables(publish(land.study_trips(study), "base_ytd"), publish, study)
     tables["drivers"] = drivers.driver_tenure(land.drivers(), study)
     for name, table in store.publish_many(tables).items():
         counts.append((name, table.rows))

@@ -2,13 +2,16 @@
 
 Exports are bound to their declared schema **by column name**, never by
 position: a reordered header loads the same rows, an absent expected column
-loads as NULL, and a column the schema does not know fails the load. CSV files
-are read as text first and cast afterwards, so under ANSI mode a malformed value
-fails the load instead of silently turning into NULL.
+loads as NULL, and a column the schema does not know fails the load. That holds
+for each file of a folder, also where their columns differ. CSV files are read
+as text first and cast afterwards, so under ANSI mode a malformed value fails
+the load instead of silently turning into NULL.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType, TimestampNTZType
@@ -16,12 +19,20 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType, Ti
 from ridelens.functions.names import clean_names
 
 
+# How the open-data portal writes times in its CSV downloads.
+PORTAL_TIME = "MM/dd/yyyy hh:mm:ss a"
+
+
 class UnknownColumnError(ValueError):
     """A landed file carries a column its declared schema does not list."""
 
 
 def bind_by_name(df: DataFrame, schema: StructType, *, timestamp_format: str | None = None) -> DataFrame:
-    """Select ``schema``'s columns from ``df`` by name, casting each to its declared type."""
+    """Select ``schema``'s columns from ``df`` by name, casting each to its declared type.
+
+    Times given as text are read with ``timestamp_format`` if there is one, else
+    as ISO times or, where they contain slashes, as ``PORTAL_TIME``.
+    """
     declared = {f.name for f in schema.fields}
     unknown = [c for c in df.columns if c not in declared]
     if unknown:
@@ -34,12 +45,12 @@ def bind_by_name(df: DataFrame, schema: StructType, *, timestamp_format: str | N
             continue
         col = F.col(field.name)
         source_type = df.schema[field.name].dataType
-        if (
-            timestamp_format
-            and isinstance(field.dataType, TimestampNTZType)
-            and source_type.typeName() == "string"
-        ):
-            col = F.to_timestamp_ntz(col, F.lit(timestamp_format))
+        if isinstance(field.dataType, TimestampNTZType) and source_type.typeName() == "string":
+            if timestamp_format:
+                col = F.to_timestamp_ntz(col, F.lit(timestamp_format))
+            else:
+                portal = F.to_timestamp_ntz(col, F.lit(PORTAL_TIME))
+                col = F.when(col.contains("/"), portal).otherwise(col.cast(field.dataType))
         cols.append(col.cast(field.dataType).alias(field.name))
     return df.select(*cols)
 
@@ -52,19 +63,28 @@ def read_export(
     fmt: str = "parquet",
     timestamp_format: str | None = None,
 ) -> DataFrame:
-    """Read a landed export (Parquet or CSV with a header) and bind it to ``schema`` by name."""
-    if fmt == "csv":
-        raw = (
-            spark.read.option("header", True)
-            .option("inferSchema", False)
-            .option("mode", "FAILFAST")
-            .option("multiLine", False)
-            .option("enforceSchema", False)  # a file whose header differs from the first one's fails the read
-            .csv(path)
-        )
-    else:
-        raw = spark.read.format(fmt).load(path)
-    return bind_by_name(raw, schema, timestamp_format=timestamp_format)
+    """Read a landed export (Parquet or CSV with a header) and bind every file of it to ``schema`` by name.
+
+    Of CSV files, the first line of each is read beforehand, and files with the
+    same header are read together.
+    """
+    if fmt != "csv":
+        merged = spark.read.option("mergeSchema", True).format(fmt).load(path)
+        return bind_by_name(merged, schema, timestamp_format=timestamp_format)
+    reader = (
+        spark.read.option("header", True)
+        .option("inferSchema", False)
+        .option("mode", "FAILFAST")
+        .option("multiLine", False)
+        .option("enforceSchema", False)
+    )
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for row in spark.read.format("binaryFile").load(path).select("path").collect():
+        by_header.setdefault(tuple(reader.csv(row.path).columns), []).append(row.path)
+    if not by_header:
+        raise FileNotFoundError(f"no CSV files in {path}")
+    parts = [bind_by_name(reader.csv(files), schema, timestamp_format=timestamp_format) for files in by_header.values()]
+    return reduce(DataFrame.unionAll, parts)
 
 
 def files_id(spark: SparkSession, path: str) -> str:

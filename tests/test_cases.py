@@ -445,3 +445,62 @@ def test_worker_tract_rank_change_flags_top_tracts(spark):
     top = spark.createDataFrame([("t1", 9), ("t1", 9), ("t9", 8)], "GEOID string, workers int")
     got = {tuple(r) for r in worker_tract_rank_change(change, top).collect()}
     assert got == {("t1", True, 5.0, -2.0), ("t2", False, None, 1.0), (None, False, 0.0, 0.0)}
+
+
+def test_top_areas_sum_the_busiest_with_ties_to_the_lower_number(spark):
+    rows = [(n, f"area {n}", 2020, "Pre-COVID", t) for n, t in ((8, 50), (32, 20), (7, 10), (6, 10), (1, 10))]
+    ends = spark.createDataFrame(rows, "comm_area_n int, community string, year int, covid_group string, trips long")
+    shares = tracts.area_shares(ends)
+    assert {r.comm_area_n: r.trips_pct for r in shares.collect()} == {8: 0.5, 32: 0.2, 7: 0.1, 6: 0.1, 1: 0.1}
+    assert [tuple(r) for r in tracts.top_areas(shares, 3).collect()] == [(2020, "Pre-COVID", 80, 0.8)]
+
+
+def test_tenure_share_counts_active_reports(spark):
+    schema = "covid_group string, year int, driver_tenure string, month_reported date, city string, state string, trips int"
+    rows = [("Pre-COVID", 2020, tenure, dt.date(2020, 2, 1), None, None, n)
+            for tenure, n in (("new", 30), ("old", 50), ("old", 10), ("old", 10), ("old", 0), ("new", None), (None, 5))]
+    out = drivers.tenure_share(spark.createDataFrame(rows, schema)).collect()
+    assert {r.driver_tenure: (r.drivers, r.trips, r.drivers_pct, r.trips_pct) for r in out} == {
+        "new": (1, 30, 0.25, 0.3),
+        "old": (3, 70, 0.75, 0.7),
+    }
+
+
+def test_hour_profile_separates_weekends(spark):
+    rows = [(2020, "Pre-COVID", hour, day, n) for hour, day, n in ((8, 1, 2), (8, 5, 1), (17, 3, 1), (8, 0, 1), (2, 6, 3))]
+    hourly = spark.createDataFrame(rows, "year int, covid_group string, hour_of_day int, day_of_week int, trips long")
+    out = {(r.day_type, r.hour_of_day): (r.trips, r.trips_pct) for r in volumes.hour_profile(hourly).collect()}
+    assert out == {
+        ("Weekday", 8): (3, 0.75),
+        ("Weekday", 17): (1, 0.25),
+        ("Weekend", 8): (1, 0.25),
+        ("Weekend", 2): (3, 0.75),
+    }
+
+
+def test_weekday_share_splits_on_the_event_day(spark):
+    # 20 March 2020 was a Friday, the event day after it a Saturday
+    days = [(dt.date(2020, 3, 13), 1), (dt.date(2020, 3, 20), 2), (dt.date(2020, 3, 19), 1), (dt.date(2020, 3, 21), 5)]
+    aligned = volumes.align_days(spark.createDataFrame(days, "date date, trips long"))
+    out = {(r.covid_group, r.weekday[:3]): (r.trips, r.trips_pct) for r in volumes.weekday_share(aligned).collect()}
+    assert out == {("Pre-COVID", "Fri"): (3, 0.75), ("Pre-COVID", "Thu"): (1, 0.25), ("Post-COVID", "Sat"): (5, 1.0)}
+
+
+def test_airport_split_leaves_out_trips_within_a_tract_or_beyond_the_city(spark):
+    ohare, midway = "17031980000", "17031980100"
+    pairs = [(ohare, "a", 4), ("a", midway, 2), (ohare, midway, 1), ("a", "b", 8), ("a", "a", 16), ("a", "outside", 32)]
+    od = spark.createDataFrame(
+        [("Pre-COVID", 2020, *p) for p in pairs],
+        "covid_group string, year int, pickup_census_tract string, dropoff_census_tract string, trips long",
+    )
+    city = spark.createDataFrame([(t,) for t in (ohare, midway, "a", "b", "b")], "GEOID string")
+    out = {r.airports: r.trips for r in flows.airport_trip_split(od, city).collect()}
+    assert out == {flows.AIRPORT_TRIP: 7, flows.OTHER_TRIP: 8}
+
+
+def test_batch_id_equal_to_the_stand_in_of_a_null_id_replaces_nothing(spark):
+    stored = trips(spark, [{"trip_id": None, "fare": Decimal(1)}, {"trip_id": "a"}, {"trip_id": "b"}])
+    others = [c for c in stored.columns if c != "trip_id"]
+    stand_in = stored.filter("trip_id IS NULL").select(F.xxhash64(*others).cast("string")).first()[0]
+    kept = ingest.drop_replaced(stored, trips(spark, [{"trip_id": stand_in}, {"trip_id": "b"}, {"trip_id": None}]))
+    assert sorted(r.trip_id or "" for r in kept.collect()) == ["", "a"]

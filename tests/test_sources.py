@@ -6,9 +6,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from ridelens.operators.drivers import driver_tenure
 from ridelens.operators.ingest import normalize_drivers, normalize_trips, normalize_vehicles
 from ridelens.operators.periods import study_trips
+from ridelens.plans import reports
 from ridelens.plans.jobs import (
+    StoredTables,
+    analysis_store,
+    build_study_tables,
     load_and_refresh,
     month_layout,
     publish_trips,
@@ -246,3 +251,68 @@ def test_checkpoint_root_prefers_setting_then_runtime_folder_then_warehouse():
     assert checkpoint_root(_Session(configured, "/shared/runtime")) == "/shared/ck"
     assert checkpoint_root(_Session(warehouse, "/shared/runtime/")) == "/shared/runtime"
     assert checkpoint_root(_Session(warehouse, None)) == "/shared/wh/_checkpoints"
+
+
+def test_csv_files_of_one_folder_bind_each_by_its_own_header(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "trips.csv")
+    os.mkdir(folder)
+    _write_csv(f"{folder}/a b.csv", HEADER, [("t1", "2020-01-05T10:00:00.000", "12.50", "17031010100")])
+    _write_csv(f"{folder}/b.csv", HEADER[::-1], [("17031010200", "7.25", "02/05/2020 01:15:00 PM", "t2")])
+    store = TableStore(spark, scratch_dir, "t", register=False)
+    land = Landing(spark, scratch_dir)
+    publish_trips(store, land.trips(), note=land.files_id("trips"))
+    rows = read_trips(store, store.current("trips")).orderBy("trip_id").collect()
+    assert [(r.trip_id, r.trip_start, float(r.fare), r.pickup_census_tract) for r in rows] == [
+        ("t1", ts("2020-01-05 10:00:00"), 12.5, "17031010100"),
+        ("t2", ts("2020-02-05 13:15:00"), 7.25, "17031010200"),
+    ]
+
+
+@pytest.mark.parametrize("first", [True, False])
+def test_unknown_column_in_any_parquet_file_fails_the_load(spark, scratch_dir, first):
+    path = f"{scratch_dir}/trips.parquet"
+    for known in (first, not first):
+        names = "trip_id string" if known else "trip_id string, surprise string"
+        row = ("t",) if known else ("t", "x")
+        spark.createDataFrame([row], names).coalesce(1).write.mode("append").parquet(path)
+    with pytest.raises(UnknownColumnError):
+        Landing(spark, scratch_dir).trips()
+
+
+def test_reports_from_stored_tables_equal_those_from_the_export(spark, scratch_dir, data_root):
+    folder = f"{data_root}/sf0.001"
+    store = TableStore(spark, scratch_dir, "t", register=False)
+    land = Landing(spark, folder)
+    publish_trips(store, land.trips())
+    reload_reports(store, land.driver_export(), normalize_drivers, "drivers")
+    stored = StoredTables(spark, folder, store)
+    for report in (reports.study_trips, reports.period_change, reports.area_shares, reports.tenure_share):
+        assert sorted(map(str, report(spark, stored).collect())) == sorted(map(str, report(spark, folder).collect()))
+    months = {f.split("_part=")[1][:4] for f in reports.daily_trips(spark, stored).inputFiles()}
+    assert months == {"2019", "2020"}
+
+
+def test_study_tables_read_back_equal_their_reports(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    build_study_tables(spark, folder)
+    expected = {
+        "base_ytd": reports.study_trips,
+        "daily_trips": reports.daily_trips,
+        "monthly_trips": reports.monthly_trips,
+        "hourly_trips": reports.hourly_trips,
+        "tnp_daily_activity": reports.daily_activity,
+        "tnp_monthly_activity": reports.monthly_activity,
+        "tnp_trip_chars": reports.trip_characteristics,
+        "tnp_fares": reports.fare_histogram,
+        "pickup_tracts_comp": reports.pickups_by_tract,
+        "dropoff_tracts_comp": reports.dropoffs_by_tract,
+        "trip_patterns_tracts_comp": reports.od_by_tract,
+        "hourly_trips_by_pickup_community_area": reports.hourly_pickups_by_area,
+        "hourly_trips_by_dropoff_community_area": reports.hourly_dropoffs_by_area,
+        "trip_patterns_cca_comp": reports.od_by_area,
+    }
+    store = analysis_store(spark)
+    for name, report in expected.items():
+        assert sorted(map(str, store.read(name).collect())) == sorted(map(str, report(spark, folder).collect())), name
+    tagged = driver_tenure(Landing(spark, folder).drivers())
+    assert sorted(map(str, store.read("drivers").collect())) == sorted(map(str, tagged.collect()))
