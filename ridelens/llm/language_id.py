@@ -30,7 +30,6 @@ CHAIN = 128
 TRAINING_RUNS = 1500
 RUN = 32
 STEPS = 40
-SLICE = 4 << 20
 
 
 def word_features(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -168,7 +167,8 @@ def identify_languages(docs: DataFrame, examples: DataFrame, most: int = TRAININ
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, size=SLICE):
+            doc = batch.column("doc")
+            for part in slices(pa.RecordBatch.from_arrays([doc.field("text"), doc], ["text", "doc"])):
                 words = np.zeros((len(part), 1))
                 if shared.value is not None:
                     words = languages_of(part.column("text"), *shared.value)
@@ -179,7 +179,7 @@ def identify_languages(docs: DataFrame, examples: DataFrame, most: int = TRAININ
                     [part.column("doc"), names.take(pa.array(best)), pa.array(score)], ["doc", "lang_pred", "score"]
                 )
 
-    rows = docs.select("text", F.struct("*").alias("doc"))
+    rows = docs.select(F.struct("*").alias("doc"))
     doc = rows.schema["doc"].dataType.simpleString()
     return rows.mapInArrow(predict, f"doc {doc}, lang_pred string, score double")
 
