@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -15,7 +16,7 @@ from ridelens.llm.decontamination import contamination
 from ridelens.llm.language_id import identify_languages
 from ridelens.llm.near_duplicates import group_near_duplicates
 from ridelens.llm.packing import default_tokenizer, pack_documents
-from ridelens.llm.quality import count_grams, judge_quality, kneser_ney
+from ridelens.llm.quality import judge_quality
 from ridelens.llm.repeated_text import remove_repeats
 from ridelens.llm.sharding import greedy_cuts, shard_documents, smallest_capacity
 from ridelens.llm.token_files import read_token_files, write_token_files
@@ -252,9 +253,6 @@ def test_toxicity_of_unseen_texts(spark, docs, empty):
 
 def test_quality_model(spark, docs, empty):
     texts = spark.createDataFrame([(i, t, lang) for i, (t, lang) in enumerate(_prose(6, 60))], "doc_id long, text string, lang string")
-    chances = kneser_ney(count_grams(texts))
-    sums = chances.groupBy(F.floor(F.col("gram") / 32)).agg(F.sum("p").alias("p")).where("abs(p - 1) > 1e-6")
-    assert sums.count() == 0
     junk = [(900, "x## ||| x## ||| %%%% zq##", "aa"), (901, None, "aa"), (902, _prose(8, 1)[0][0], None)]
     judged = judge_quality(texts.union(spark.createDataFrame(junk, texts.schema)), texts.where("doc_id % 3 = 0"))
     kept = {r.doc_id: r.kept for r in judged.collect()}
@@ -265,6 +263,69 @@ def test_quality_model(spark, docs, empty):
     assert judge_quality(empty, texts).count() == 0
 
 
+def _word_chances(texts: list[list[str]]) -> tuple[set, object]:
+    """The words of a Kneser-Ney model of `texts`, and a function for the chance of a word after three others."""
+    counts = [Counter() for _ in range(5)]
+    for words in texts:
+        framed = ["<", "<", "<", *words, ">"]
+        counts[4].update(tuple(framed[i : i + 4]) for i in range(len(words) + 1))
+    for n in (3, 2, 1):
+        counts[n].update(gram[1:] for gram in counts[n + 1])
+    less = {}
+    for n in range(1, 5):
+        few = [sum(c == i for c in counts[n].values()) for i in range(1, 5)]
+        y = few[0] / (few[0] + 2 * few[1]) if few[0] else 0.5
+        for i in (1, 2, 3):
+            exact = i - (i + 1) * y * few[i] / few[i - 1] if few[i - 1] else 0.5 * i
+            less[n, i] = min(max(exact, 0.1 * i), 0.95 * i)
+
+    def chance(gram: tuple) -> float:
+        n = len(gram)
+        if not n:
+            return 1 / (len(counts[1]) + 1)
+        after = [(c, less[n, min(c, 3)]) for g, c in counts[n].items() if g[:-1] == gram[:-1]]
+        if not after:
+            return chance(gram[1:])
+        own, all_ = counts[n][gram], sum(c for c, _ in after)
+        return (own - less[n, min(own, 3)] if own else 0) / all_ + sum(x for _, x in after) / all_ * chance(gram[1:])
+
+    return {g[0] for g in counts[1]}, chance
+
+
+def test_perplexity_equals_brute_force(spark):
+    draw = random.Random(9)
+    make = lambda: [draw.choice("ab ab cd e f g".split()) for _ in range(draw.randint(0, 12))]
+    trusted, others = [make() for _ in range(12)], [[*make(), "new", "ab"], make(), make()]
+    words, chance = _word_chances(trusted)
+    for context in (("<", "<", "<"), ("ab", "cd", "e"), ("new", "new", "ab")):
+        assert sum(chance((*context, w)) for w in {*words, "unknown"}) == pytest.approx(1)
+    rows = [(i, " " + " ".join(t), "aa") for i, t in enumerate([*trusted, *others])]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r.doc_id: r.perplexity for r in judge_quality(table, table.where("doc_id < 12").select("doc_id")).collect()}
+    for i, text in enumerate(others, 12):
+        framed = ["<", "<", "<", *text, ">"]
+        logs = [np.log(chance(tuple(framed[k : k + 4]))) for k in range(len(text) + 1)]
+        assert got[i] == pytest.approx(np.exp(-np.mean(logs)))
+
+
+def test_quality_sees_word_order_in_every_script(spark):
+    """Shuffled words and letters, made up for the test, are told from text in the usual order."""
+    draw = random.Random(11)
+    rows = []
+    for lang, letters in (("aa", "abcdefghij"), ("ru", "абвгдежзик"), ("zh", "天地玄黄宇宙洪荒日月")):
+        space = "" if lang == "zh" else " "
+        words = [x if lang == "zh" else x * 3 for x in letters]
+        for i in range(60):
+            start = draw.randrange(10)
+            text = [words[(start + k) % 10] for k in range(30)]
+            if i >= 50:
+                draw.shuffle(text)
+            rows.append((len(rows), space.join(text), lang, i < 40, i < 50))
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, trusted boolean, good boolean")
+    judged = judge_quality(table, table.where("trusted")).join(table.select("doc_id", "good"), "doc_id")
+    assert judged.where("kept <> good").collect() == []
+
+
 def test_span_hashes_depend_on_content_alone():
     data = np.frombuffer(b"abcabcxabc", np.uint8)
     a, b, c = span_hashes(data, np.array([0, 3, 7]), np.array([3, 6, 10]))
