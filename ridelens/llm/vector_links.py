@@ -5,6 +5,10 @@ copied to each other cell that could own a vector within that distance: the tria
 cell's radius and from the plane halfway between the two pivots. Cells then compare their own vectors with all they
 received, each without the others. Every pair is thus seen where its partner is owned, so link counts are exact.
 
+Equal vectors are compared as one that counts for all of them. Near copies share a cell however many there are, so large
+cells are cut into blocks: each block of owned vectors meets each block of received ones in a group of its own, and no
+group grows with the cell.
+
 Vectors without structure in many dimensions lie about equally far from all pivots and are copied to most cells. The
 result stays exact, and the work then grows with the square of their number.
 """
@@ -19,12 +23,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelens.llm.buffers import mix
 from ridelens.llm.components import connected_components, local_roots
 from ridelens.llm.tables import read, stored
 
 SIMILARITY = 0.95
 CELL_VECTORS = 4096
 MOST_PIVOTS = 1024
+BLOCK_VECTORS = 8192
 _PRODUCTS = 1 << 21  # cosines held at a time
 _SLACK = 1e-9
 
@@ -58,11 +64,14 @@ def _cells_for(x: np.ndarray, pivots: np.ndarray, radii: np.ndarray, reach: floa
     return may
 
 
-def link_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> tuple[DataFrame, DataFrame]:
-    """Links the rows of `vectors` (row_id long, embedding) whose cosine is at least `similarity`.
+def link_vectors(
+    vectors: DataFrame, similarity: float = SIMILARITY, block: int = BLOCK_VECTORS
+) -> tuple[DataFrame, DataFrame]:
+    """Links the rows of `vectors` (row_id long, copies long, embedding) whose cosine is at least `similarity`.
 
-    Returns (row_id, n_links) for the rows that have a link, and links (a, b) that connect what is connected, without
-    naming every pair. Only vectors of the most common length are compared.
+    Each row stands for `copies` equal vectors. Returns (row_id, n_links) for the rows that have a link, also one between
+    their copies, and links (a, b) that connect what is connected, without naming every pair. About `block` owned and
+    `block` received vectors are compared at a time. Only vectors of the most common length are compared.
     """
     spark = vectors.sparkSession
     sizes = vectors.groupBy(F.size("embedding").alias("n")).count().where("n > 0")
@@ -73,10 +82,10 @@ def link_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> tuple[Da
     dimensions, count = common.n, common["count"]
     reach = math.sqrt(2 - 2 * similarity)
 
-    # the rows with the lowest hashes of their values are the pivots, so copies yield one
+    # the rows with the lowest hashes of their values are the pivots
     wanted = min(MOST_PIVOTS, -(-count // CELL_VECTORS))
-    chosen = vectors.where(F.size("embedding") == dimensions).groupBy(F.xxhash64("embedding").alias("h"))
-    chosen = chosen.agg(F.first("embedding").alias("embedding")).orderBy("h").limit(wanted)
+    chosen = vectors.where(F.size("embedding") == dimensions).select(F.xxhash64("embedding").alias("h"), "embedding")
+    chosen = chosen.orderBy("h").limit(wanted)
     pivots, _ = unit_vectors(pa.Table.from_batches(chosen.toArrow().to_batches()).column(1).combine_chunks(), dimensions)
     if not len(pivots):
         pivots = np.eye(1, dimensions)
@@ -96,66 +105,102 @@ def link_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> tuple[Da
     for row in measured.groupBy("cell").agg(F.max("radius").alias("radius")).collect():
         radii[row.cell] = row.radius
 
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        owned, received = np.zeros((2, len(pivots)), np.int64)
+        for batch in batches:
+            x, _ = unit_vectors(batch.column("embedding"), dimensions)
+            if len(x):
+                owned += np.bincount((x @ pivots.T).argmax(axis=1), minlength=len(pivots))
+                received += _cells_for(x, pivots, radii, reach).sum(axis=0)
+        yield pa.record_batch({"cell": np.arange(len(pivots)), "owned": owned, "received": received})
+
+    # how many blocks of owned and of received vectors each cell has
+    owned_blocks, received_blocks = np.ones((2, len(pivots)), np.int64)
+    tallied = vectors.select("embedding").mapInArrow(tally, "cell long, owned long, received long").groupBy("cell")
+    for row in tallied.agg(F.sum("owned").alias("owned"), F.sum("received").alias("received")).collect():
+        owned_blocks[row.cell] = max(1, -(-row.owned // block))
+        received_blocks[row.cell] = max(1, -(-row.received // block))
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x, right = unit_vectors(batch.column("embedding"), dimensions)
-            ids = batch.column("row_id").to_numpy()[right]
-            own = (x @ pivots.T).argmax(axis=1) if len(x) else np.zeros(0, int)
-            row, cell = np.nonzero(_cells_for(x, pivots, radii, reach)) if len(x) else (own, own)
-            for i in range(0, len(row), 20_000):
-                r, c = row[i : i + 20_000], cell[i : i + 20_000]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(c),
-                        pa.array(own[r] == c),
-                        pa.array(ids[r]),
-                        pa.FixedSizeBinaryArray.from_buffers(
-                            pa.binary(8 * dimensions), len(r), [None, pa.py_buffer(x[r].tobytes())]
-                        ).cast(pa.binary()),
-                    ],
-                    ["cell", "owned", "row_id", "vector"],
-                )
+            if not len(x):
+                continue
+            ids, copies = (batch.column(c).to_numpy()[right] for c in ("row_id", "copies"))
+            own = (x @ pivots.T).argmax(axis=1)
+            row, cell = np.nonzero(_cells_for(x, pivots, radii, reach))
+            random = (mix(ids.astype(np.uint64)) >> np.uint64(1)).astype(np.int64)[row]
+            mine, theirs = random % owned_blocks[cell], random % received_blocks[cell]
+            is_own = own[row] == cell
+
+            def groups(at: np.ndarray, i: np.ndarray, j: np.ndarray) -> Iterator[pa.RecordBatch]:
+                """The vectors `at`, for the groups of the owned blocks `i` and the received blocks `j`."""
+                for k in range(0, len(at), 20_000):
+                    part, a, b = (y[k : k + 20_000] for y in (at, i, j))
+                    r = row[part]
+                    vector = pa.FixedSizeBinaryArray.from_buffers(
+                        pa.binary(8 * dimensions), len(r), [None, pa.py_buffer(x[r].tobytes())]
+                    )
+                    columns = [cell[part], a, b, is_own[part] & (mine[part] == a), theirs[part] == b, ids[r], copies[r]]
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, columns), vector.cast(pa.binary())], names)
+
+            for k in range(owned_blocks[cell].max()):  # as received, to every block of owned vectors
+                at = np.flatnonzero(owned_blocks[cell] > k)
+                yield from groups(at, np.full(len(at), k), theirs[at])
+            for k in range(received_blocks[cell].max()):  # as owned, to the other blocks of received vectors
+                at = np.flatnonzero(is_own & (received_blocks[cell] > k) & (theirs != k))
+                yield from groups(at, mine[at], np.full(len(at), k))
 
     def compare(_: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches).combine_chunks()
-        ids = table.column("row_id").to_numpy()
+        ids, copies, owned, received = (table.column(c).to_numpy() for c in ("row_id", "copies", "owned", "received"))
         values = table.column("vector").combine_chunks()
         x = np.frombuffer(values.buffers()[2], np.float64, len(ids) * dimensions).reshape(-1, dimensions)
-        mine = np.flatnonzero(table.column("owned").to_numpy())
+        mine, others = np.flatnonzero(owned), np.flatnonzero(received)
         theirs = np.ascontiguousarray(x[mine].T)
-        counts, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
+        counts, roots = np.where(owned & received, copies - 1, 0), np.arange(len(ids))
         step = max(1, _PRODUCTS // max(1, len(mine)))
-        for i in range(0, len(ids), step):
-            a, b = np.nonzero(x[i : i + step] @ theirs >= similarity)
-            a, b = a + i, mine[b]
+        for i in range(0, len(others), step):
+            a, b = np.nonzero(x[others[i : i + step]] @ theirs >= similarity)
+            a, b = others[a + i], mine[b]
             other = a != b
-            counts += np.bincount(a[other], minlength=len(ids))
+            counts += np.bincount(a[other], copies[b[other]], len(ids)).astype(np.int64)
             roots = local_roots(len(ids), a[other], b[other], roots)
         linked = np.flatnonzero((counts > 0) | (roots != np.arange(len(ids))))
         yield pa.record_batch(
             {"row_id": pa.array(ids[linked]), "n": pa.array(counts[linked]), "other": pa.array(ids[roots[linked]])}
         )
 
-    dealt = vectors.select("row_id", "embedding").mapInArrow(deal, "cell long, owned boolean, row_id long, vector binary")
-    found = dealt.groupBy("cell").applyInArrow(compare, "row_id long, n long, other long")
+    names = ["cell", "mine", "theirs", "owned", "received", "row_id", "copies", "vector"]
+    kinds = "cell long, mine long, theirs long, owned boolean, received boolean, row_id long, copies long, vector binary"
+    dealt = vectors.select("row_id", "copies", "embedding").mapInArrow(deal, kinds)
+    found = dealt.groupBy("cell", "mine", "theirs").applyInArrow(compare, "row_id long, n long, other long")
     found = stored(found, "vector-links")
     counts = found.groupBy("row_id").agg(F.sum("n").alias("n_links"))
     return counts, found.select(F.col("row_id").alias("a"), F.col("other").alias("b"))
 
 
-def near_duplicate_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+def near_duplicate_vectors(
+    vectors: DataFrame, similarity: float = SIMILARITY, block: int = BLOCK_VECTORS
+) -> DataFrame:
     """One row for each row of `vectors` (vec_id, embedding) with its links and its group.
 
     Returns vec_id; n_links, the other rows with a cosine of at least `similarity`; component_id, the smallest vec_id
     reachable by links; and kept, true for that smallest one. Null, zero and non-finite vectors link with nothing.
     Rows that repeat a vec_id are vectors of their own. Null ids form no name for a group of others.
     """
-    rows = stored(vectors.select("vec_id", "embedding", F.monotonically_increasing_id().alias("row_id")), "vectors")
-    counts, links = link_vectors(rows, similarity)
-    groups = connected_components(links)
-    ids = rows.select("vec_id", "row_id").join(counts, "row_id", "left").join(
-        groups, F.col("row_id") == F.col("id"), "left"
+    same = {"h": F.xxhash64("embedding"), "g": F.xxhash64(F.lit(1), "embedding")}  # 128 bits for equal vectors
+    rows = vectors.select("vec_id", "embedding", F.monotonically_increasing_id().alias("row_id")).withColumns(same)
+    rows = stored(rows, "vectors")
+    distinct = rows.where("embedding is not null").groupBy("h", "g").agg(
+        F.min("row_id").alias("row_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")
     )
+    distinct = stored(distinct, "distinct-vectors")
+    counts, links = link_vectors(distinct, similarity, block)
+    groups = connected_components(links)
+    linked = distinct.select("h", "g", "row_id").join(counts, "row_id").join(groups, F.col("row_id") == F.col("id"), "left")
+    linked = linked.select("h", "g", "n_links", F.coalesce("component", "row_id").alias("component"))
+    ids = rows.select("vec_id", "row_id", "h", "g").join(linked, ["h", "g"], "left")
     ids = ids.select("vec_id", "n_links", F.coalesce("component", "row_id").alias("component"))
     smallest = ids.groupBy("component").agg(F.min("vec_id").alias("component_id"))
     return ids.join(smallest, "component").select(

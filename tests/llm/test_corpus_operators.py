@@ -10,8 +10,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ridelens.llm import vector_links
 from ridelens.llm.buffers import span_hashes
-from ridelens.llm.components import connected_components
+from ridelens.llm.components import connected_components, local_roots
 from ridelens.llm.decontamination import contamination
 from ridelens.llm.language_id import identify_languages
 from ridelens.llm.near_duplicates import group_near_duplicates
@@ -141,6 +142,25 @@ def test_vector_links_equal_brute_force(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+def test_large_cells_are_compared_in_blocks(spark, monkeypatch):
+    """Many copies and near copies of one vector, of which no task may get more than a few blocks at once."""
+    small, large = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    random = np.random.default_rng(4)
+    near = [(np.ones(8) + 0.01 * random.normal(size=8)).tolist() for _ in range(300)]
+    far = [[float(i == k) for i in range(8)] for k in range(8)]
+    rows = [*enumerate([*near, *[near[0]] * 200, *far, None, None, [0.0] * 8, [0.0] * 8])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+
+    def counted(n, a, b, roots=None):
+        (large if n > 150 else small).add(1)
+        return local_roots(n, a, b, roots)
+
+    monkeypatch.setattr(vector_links, "local_roots", counted)
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicate_vectors(table, block=50).collect()}
+    assert got == {i: (499, 0) if i < 500 else (0, i) for i, _ in rows}
+    assert small.value > 1 and large.value == 0
+
+
 def test_components_of_a_long_path(spark):
     path = [(i, i + 1) for i in range(40)] + [(100, 90), (90, 95)]
     found = {r.id: r.component for r in connected_components(spark.createDataFrame(path, "a long, b long")).collect()}
