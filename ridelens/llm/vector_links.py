@@ -64,28 +64,13 @@ def _cells_for(x: np.ndarray, pivots: np.ndarray, radii: np.ndarray, reach: floa
     return may
 
 
-def link_vectors(
-    vectors: DataFrame, similarity: float = SIMILARITY, block: int = BLOCK_VECTORS
-) -> tuple[DataFrame, DataFrame]:
-    """Links the rows of `vectors` (row_id long, copies long, embedding) whose cosine is at least `similarity`.
-
-    Each row stands for `copies` equal vectors. Returns (row_id, n_links) for the rows that have a link, also one between
-    their copies, and links (a, b) that connect what is connected, without naming every pair. About `block` owned and
-    `block` received vectors are compared at a time. Only vectors of the most common length are compared.
-    """
-    spark = vectors.sparkSession
-    sizes = vectors.groupBy(F.size("embedding").alias("n")).count().where("n > 0")
-    common = sizes.orderBy(F.desc("count"), "n").first()
-    if common is None:
-        none = spark.createDataFrame([], "row_id long, n_links long")
-        return none, spark.createDataFrame([], "a long, b long")
-    dimensions, count = common.n, common["count"]
+def _links_of_length(vectors: DataFrame, dimensions: int, count: int, similarity: float, block: int) -> DataFrame:
+    """The links of `count` vectors of one length, as (row_id, n, other): parts of link counts, and a linked row."""
     reach = math.sqrt(2 - 2 * similarity)
 
     # the rows with the lowest hashes of their values are the pivots
     wanted = min(MOST_PIVOTS, -(-count // CELL_VECTORS))
-    chosen = vectors.where(F.size("embedding") == dimensions).select(F.xxhash64("embedding").alias("h"), "embedding")
-    chosen = chosen.orderBy("h").limit(wanted)
+    chosen = vectors.select(F.xxhash64("embedding").alias("h"), "embedding").orderBy("h").limit(wanted)
     pivots, _ = unit_vectors(pa.Table.from_batches(chosen.toArrow().to_batches()).column(1).combine_chunks(), dimensions)
     if not len(pivots):
         pivots = np.eye(1, dimensions)
@@ -175,7 +160,23 @@ def link_vectors(
     kinds = "cell long, mine long, theirs long, owned boolean, received boolean, row_id long, copies long, vector binary"
     dealt = vectors.select("row_id", "copies", "embedding").mapInArrow(deal, kinds)
     found = dealt.groupBy("cell", "mine", "theirs").applyInArrow(compare, "row_id long, n long, other long")
-    found = stored(found, "vector-links")
+    return stored(found, "vector-links")
+
+
+def link_vectors(
+    vectors: DataFrame, similarity: float = SIMILARITY, block: int = BLOCK_VECTORS
+) -> tuple[DataFrame, DataFrame]:
+    """Links the rows of `vectors` (row_id long, copies long, embedding) whose cosine is at least `similarity`.
+
+    Each row stands for `copies` equal vectors. Returns (row_id, n_links) for the rows that have a link, also one between
+    their copies, and links (a, b) that connect what is connected, without naming every pair. About `block` owned and
+    `block` received vectors are compared at a time. Vectors are compared with all others of their length.
+    """
+    found = vectors.sparkSession.createDataFrame([], "row_id long, n long, other long")
+    size = F.size("embedding")
+    for row in vectors.where(size > 0).groupBy(size.alias("length")).count().orderBy("length").collect():
+        alike = vectors.where(size == row.length)
+        found = found.union(_links_of_length(alike, row.length, row["count"], similarity, block))
     counts = found.groupBy("row_id").agg(F.sum("n").alias("n_links"))
     return counts, found.select(F.col("row_id").alias("a"), F.col("other").alias("b"))
 
@@ -186,7 +187,8 @@ def near_duplicate_vectors(
     """One row for each row of `vectors` (vec_id, embedding) with its links and its group.
 
     Returns vec_id; n_links, the other rows with a cosine of at least `similarity`; component_id, the smallest vec_id
-    reachable by links; and kept, true for that smallest one. Null, zero and non-finite vectors link with nothing.
+    reachable by links; and kept, true for that smallest one. Null, zero and non-finite vectors link with nothing,
+    and vectors of different lengths not with each other.
     Rows that repeat a vec_id are vectors of their own. Null ids form no name for a group of others.
     """
     same = {"h": F.xxhash64("embedding"), "g": F.xxhash64(F.lit(1), "embedding")}  # 128 bits for equal vectors

@@ -161,6 +161,14 @@ def test_large_cells_are_compared_in_blocks(spark, monkeypatch):
     assert small.value > 1 and large.value == 0
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    rows = [(0, [1.0, 0.0]), (1, [1.0, 0.1]), (2, [0.0, 1.0]), (3, [1.0, 0.0, 0.0]), (4, [1.0, 0.0, 0.0]), (5, [2.0, 0.1, 0.0])]
+    rows += [(6, [1.0, 0.0]), (7, [3.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicate_vectors(table).collect()}
+    assert got == {0: (2, 0), 1: (2, 0), 2: (0, 2), 3: (2, 3), 4: (2, 3), 5: (2, 3), 6: (2, 0), 7: (0, 7)}
+
+
 def test_components_of_a_long_path(spark):
     path = [(i, i + 1) for i in range(40)] + [(100, 90), (90, 95)]
     found = {r.id: r.component for r in connected_components(spark.createDataFrame(path, "a long, b long")).collect()}
