@@ -19,9 +19,12 @@ from ridelens.llm.tables import read, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents in no language: null texts and texts without letters."""
+    """Drops documents in no language: null texts and texts without letters.
+
+    Where no document has a language to learn from, none is identified, and texts with letters stay all the same.
+    """
     found = identify_languages(docs, docs)
-    return found.where(F.col("lang_pred") != UNKNOWN).select("doc.*")
+    return found.where((F.col("lang_pred") != UNKNOWN) | F.col("doc.text").rlike(r"\p{L}")).select("doc.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

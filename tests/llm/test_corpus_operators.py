@@ -260,6 +260,15 @@ def test_languages_of_unseen_texts(spark, docs, empty):
     assert identify_languages(empty, examples).count() == 0
 
 
+def test_texts_with_letters_stay_without_known_languages(spark, docs):
+    from corpus_pipeline import keep_known_languages
+
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    expected = [r.text for r in docs.collect() if r.text and any(c.isalpha() for c in r.text)]
+    for given in (unlabelled, docs):
+        assert sorted(r.text for r in keep_known_languages(spark, given, "").collect()) == sorted(expected)
+
+
 def test_toxicity_of_unseen_texts(spark, docs, empty):
     draw = random.Random(5)
     insults = ["blorgface", "snivelwit"]  # made up
