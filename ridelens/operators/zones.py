@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.functions.names import clean_names, snake_case_names
+from ridelens.operators.locate import zones_of_points
 
 __all__ = [
     "clean_names",
@@ -13,7 +14,9 @@ __all__ = [
     "normalize_tracts",
     "normalize_zip_areas",
     "snake_case_names",
+    "pickups_by_zip",
     "zip_boundaries",
+    "zip_trips_and_cases",
     "zip_weekly_cases",
 ]
 
@@ -101,3 +104,54 @@ def zip_weekly_cases(cases: DataFrame, boundaries: DataFrame) -> DataFrame:
         F.coalesce(F.col("boundary_records"), F.lit(0)).alias("boundary_records"),
         "geometry",
     )
+
+
+def pickups_by_zip(trips: DataFrame, zip_areas: DataFrame) -> DataFrame:
+    """Pickups per ZIP and day; a pickup on the border of several ZIPs counts for the one with the lowest code.
+
+    Trips are first counted per place and day, so that only distinct places meet the ZIP borders.
+    """
+    lon, lat = "pickup_centroid_longitude", "pickup_centroid_latitude"
+    daily = (
+        trips.filter(F.col("trip_start").isNotNull())
+        .groupBy(lon, lat, F.to_date("trip_start").alias("day"))
+        .agg(F.count(F.lit(1)).alias("pickups"))
+    )
+    zips = zones_of_points(trips, zip_areas, "zip_code", lon=lon, lat=lat)
+    zips = zips.groupBy(lon, lat).agg(F.min("zip_code").alias("zip_code"))
+    return daily.join(zips, [lon, lat]).groupBy("zip_code", "day").agg(F.sum("pickups").alias("pickups"))
+
+
+def zip_trips_and_cases(cases: DataFrame, trips: DataFrame, zip_areas: DataFrame) -> DataFrame:
+    """Weekly cases per ZIP with the pickups of that week and of the same dates a year earlier.
+
+    Every row of ``cases`` gives one row. Both pickup counts are NULL where a week date is missing or malformed, or
+    where the ZIP has no boundary.
+    """
+    weekly = cases.select(
+        "row_id",
+        F.col("zip_code").cast("string").alias("zip_code"),
+        "week_number",
+        *[
+            F.when(F.col(c).rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"), F.try_to_date(F.col(c), CASE_WEEK_FORMAT)).alias(c)
+            for c in ("week_start", "week_end")
+        ],
+        "cases_weekly",
+    )
+    known = zip_areas.filter(F.size("geometry") > 0).select("zip_code").distinct()
+    weeks = weekly.select("zip_code", "week_start", "week_end").distinct().dropna().join(known, "zip_code", "left_semi")
+    day, start, end = F.col("day"), F.col("week_start"), F.col("week_end")
+    now = day.between(start, end)
+    before = day.between(F.add_months(start, -12), F.add_months(end, -12))
+    daily = pickups_by_zip(trips, zip_areas).withColumnRenamed("zip_code", "_zip")
+    counted = (
+        weeks.join(daily, (F.col("zip_code") == F.col("_zip")) & (now | before), "left")
+        .groupBy(*weeks.columns)
+        .agg(
+            F.coalesce(F.sum(F.when(now, F.col("pickups"))), F.lit(0)).alias("pickups"),
+            F.coalesce(F.sum(F.when(before, F.col("pickups"))), F.lit(0)).alias("pickups_year_before"),
+        )
+    )
+    return weekly.join(counted, weeks.columns, "left").select(
+        *weekly.columns, "pickups", "pickups_year_before"
+    )

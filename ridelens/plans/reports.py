@@ -295,6 +295,12 @@ def zip_weekly_cases(spark: SparkSession, folder: str | Landing) -> DataFrame:
     return zones.zip_weekly_cases(land.zip_covid(), zones.zip_boundaries(land.zip_areas_raw()))
 
 
+def zip_trips_and_cases(spark: SparkSession, folder: str | Landing) -> DataFrame:
+    """Weekly case counts per ZIP beside its pickups in that week and a year before."""
+    land = landing(spark, folder)
+    return zones.zip_trips_and_cases(land.zip_covid(), land.trips(), land.zip_areas())
+
+
 # Drivers -------------------------------------------------------------------------
 
 def driver_tenure_tags(spark: SparkSession, folder: str | Landing) -> DataFrame:

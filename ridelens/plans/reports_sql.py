@@ -681,3 +681,43 @@ SELECT CAST(c.zip_code AS VARCHAR) AS zip_code, week_number,
        TRY_CAST(regexp_extract(zip_code_location, 'POINT \(([-0-9.eE]+) ([-0-9.eE]+)\)', 2) AS DOUBLE) AS lat,
        COALESCE(b.boundary_records, 0) AS boundary_records, b.geometry
 FROM c LEFT JOIN b ON CAST(c.zip_code AS VARCHAR) = b.zip_code"""
+
+# Every place against every edge of every ZIP: inside where the edges to its right are odd in number, or on an edge.
+ZIP_TRIPS_AND_CASES = """WITH parts AS (
+  SELECT zip_code, row_number() OVER () AS part, rings
+  FROM (SELECT DISTINCT CAST(zip AS VARCHAR) AS zip_code, unnest(geometry) AS rings FROM zip_areas)),
+rings AS (SELECT zip_code, part, unnest(rings) AS ring FROM parts),
+vertices AS (SELECT zip_code, part, ring, unnest(range(1, len(ring) + 1)) AS i FROM rings),
+edges AS (
+  SELECT zip_code, part,
+         CAST(ring[i][1] AS DECIMAL(15, 11)) AS x1, CAST(ring[i][2] AS DECIMAL(15, 11)) AS y1,
+         CAST(ring[i % len(ring) + 1][1] AS DECIMAL(15, 11)) AS x2,
+         CAST(ring[i % len(ring) + 1][2] AS DECIMAL(15, 11)) AS y2
+  FROM vertices),
+places AS (
+  SELECT lon, lat, CAST(lon AS DECIMAL(15, 11)) AS x, CAST(lat AS DECIMAL(15, 11)) AS y
+  FROM (SELECT DISTINCT pickup_centroid_longitude AS lon, pickup_centroid_latitude AS lat FROM trips)),
+sides AS (SELECT *, (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1) AS side FROM places, edges),
+inside AS (
+  SELECT lon, lat, zip_code, part
+  FROM sides GROUP BY ALL
+  HAVING bool_or(side = 0 AND x BETWEEN least(x1, x2) AND greatest(x1, x2) AND y BETWEEN least(y1, y2) AND greatest(y1, y2))
+      OR COUNT(*) FILTER ((y1 > y) <> (y2 > y) AND (side > 0) = (y2 > y1) AND side <> 0) % 2 = 1),
+zips AS (SELECT lon, lat, MIN(zip_code) AS zip_code FROM inside GROUP BY ALL),
+pickups AS (
+  SELECT zip_code, CAST(trip_start_timestamp AS DATE) AS day
+  FROM trips JOIN zips ON pickup_centroid_longitude = lon AND pickup_centroid_latitude = lat),
+weeks AS (
+  SELECT row_id, CAST(zip_code AS VARCHAR) AS zip_code, week_number,
+         CAST(try_strptime(week_start, '%m/%d/%Y') AS DATE) AS week_start,
+         CAST(try_strptime(week_end, '%m/%d/%Y') AS DATE) AS week_end, cases_weekly
+  FROM zip_covid_weekly),
+counted AS (
+  SELECT w.zip_code, w.week_start, w.week_end,
+         COUNT(*) FILTER (day BETWEEN week_start AND week_end) AS pickups,
+         COUNT(*) FILTER (day BETWEEN week_start - INTERVAL 1 YEAR AND week_end - INTERVAL 1 YEAR) AS pickups_year_before
+  FROM (SELECT DISTINCT zip_code, week_start, week_end FROM weeks) w LEFT JOIN pickups p ON w.zip_code = p.zip_code
+  WHERE w.zip_code IN (SELECT zip_code FROM parts) AND week_start IS NOT NULL AND week_end IS NOT NULL
+  GROUP BY ALL)
+SELECT weeks.*, pickups, pickups_year_before
+FROM weeks LEFT JOIN counted USING (zip_code, week_start, week_end)"""

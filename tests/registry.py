@@ -58,6 +58,7 @@ REPORTS = {
     "top_worker_tracts": (reports.top_worker_tracts, reports_sql.TOP_WORKER_TRACTS),
     "top_worker_summary": (reports.top_worker_summary, reports_sql.TOP_WORKER_SUMMARY),
     "zip_weekly_cases": (reports.zip_weekly_cases, reports_sql.ZIP_WEEKLY_CASES),
+    "zip_trips_and_cases": (reports.zip_trips_and_cases, reports_sql.ZIP_TRIPS_AND_CASES),
     "driver_months": (reports.driver_months, reports_sql.DRIVER_MONTHS),
     "active_drivers": (reports.active_drivers, reports_sql.ACTIVE_DRIVERS),
     "active_driver_change": (reports.active_driver_change, reports_sql.ACTIVE_DRIVER_CHANGE),
