@@ -114,3 +114,37 @@ def refresh_batch(export: DataFrame, cutoff: dt.date | None) -> DataFrame:
 def incremental_refresh(existing: DataFrame, export: DataFrame, cutoff: dt.date | None) -> DataFrame:
     """Replace stored trips by ``trip_id`` with the export's rows from ``cutoff`` on."""
     return upsert_trips(existing, refresh_batch(export, cutoff))
+
+
+def refresh_audit(stored: DataFrame, export: DataFrame, cutoff: dt.date | None) -> DataFrame:
+    """Trips that a refresh up to ``cutoff`` left out of step with the source's whole ``export``, one row per ``trip_id``.
+
+    ``missing``: only the export has the id. ``changed``: both have it, with different sets of rows. ``withdrawn``: only
+    ``stored`` has it, with a start from the cutoff on, where the export should have sent it again. Both row counts
+    include repeats, which otherwise mean nothing; neither does row order. NULL ids are left out.
+
+    Of the stored trips before the cutoff only those with an id that is exported or recent are compared, so Spark can
+    drop the others before any shuffle. Equal rows are counted together before the rows of an id meet.
+    """
+    recent = F.lit(False) if cutoff is None else F.coalesce(F.col("trip_start") >= ts_literal(cutoff), F.lit(False))
+    columns = stored.columns
+    export = export.select(*columns).filter(F.col("trip_id").isNotNull())
+    stored = stored.filter(F.col("trip_id").isNotNull())
+    ids = export.select("trip_id").union(stored.filter(recent).select("trip_id")).distinct()
+    sides = (
+        stored.filter(recent)
+        .unionByName(stored.filter(~recent).join(ids, "trip_id", "left_semi"))
+        .withColumn("_side", F.lit("stored"))
+        .unionByName(export.withColumn("_side", F.lit("export")))
+    )
+    on = lambda side: F.sum((F.col("_side") == side).cast("long"))
+    rows = sides.groupBy(*columns).agg(on("stored").alias("_stored"), on("export").alias("_export"))
+    ids = rows.groupBy("trip_id").agg(
+        F.sum("_stored").alias("stored_rows"),
+        F.sum("_export").alias("export_rows"),
+        F.min((F.col("_stored") > 0) & (F.col("_export") > 0)).alias("_same"),
+    )
+    status = (
+        F.when(F.col("stored_rows") == 0, "missing").when(F.col("export_rows") == 0, "withdrawn").otherwise("changed")
+    )
+    return ids.filter(~F.col("_same")).select("trip_id", status.alias("status"), "stored_rows", "export_rows")

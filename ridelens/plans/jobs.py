@@ -18,6 +18,7 @@ from ridelens.operators.census import acs_profiles, acs_variable_catalog
 from ridelens.operators.ingest import (
     normalize_drivers,
     normalize_vehicles,
+    refresh_audit,
     refresh_batch,
     refresh_cutoff,
     upsert_trips,
@@ -268,6 +269,13 @@ def upsert_trips_job(spark: SparkSession, folder: str) -> DataFrame:
     return read_trips(store, table)
 
 
+def audit_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the stored trips, then list those that are still out of step with the whole quarterly export."""
+    store, land = raw_store(spark), Landing(spark, folder)
+    table, cutoff = load_and_refresh(store, land)
+    return refresh_audit(read_trips(store, table), land.trip_updates(), cutoff)
+
+
 # Monthly reports ------------------------------------------------------------------
 
 def reload_reports(

@@ -60,6 +60,18 @@ STORE_TRIPS_BY_MONTH = with_ctes(
 )
 REFRESH_TRIPS = with_ctes([NORMALIZED, UPDATES, CUTOFF, BATCH, REFRESHED], "SELECT * FROM refreshed")
 UPSERT_TRIPS = with_ctes([NORMALIZED, UPDATES, UPSERTED], "SELECT * FROM upserted")
+REFRESH_AUDIT = with_ctes(
+    [NORMALIZED, UPDATES, CUTOFF, BATCH, REFRESHED],
+    """SELECT COALESCE(s.trip_id, e.trip_id) AS trip_id,
+       CASE WHEN s.trip_id IS NULL THEN 'missing' WHEN e.trip_id IS NULL THEN 'withdrawn' ELSE 'changed' END AS status,
+       COALESCE(s.n, 0) AS stored_rows, COALESCE(e.n, 0) AS export_rows
+FROM (SELECT trip_id, COUNT(*) AS n, list_sort(list(DISTINCT CAST(r AS VARCHAR))) AS rows, MAX(trip_start) AS latest
+      FROM refreshed r WHERE trip_id IS NOT NULL GROUP BY trip_id) s
+FULL JOIN (SELECT trip_id, COUNT(*) AS n, list_sort(list(DISTINCT CAST(u AS VARCHAR))) AS rows
+           FROM updates u WHERE trip_id IS NOT NULL GROUP BY trip_id) e ON s.trip_id = e.trip_id
+WHERE s.trip_id IS NULL OR s.rows <> e.rows
+   OR (e.trip_id IS NULL AND s.latest >= (SELECT CAST(cutoff AS TIMESTAMP) FROM cutoff))""",
+)
 LOAD_DRIVER_REPORTS = with_ctes([GOOD_DRIVERS], "SELECT * FROM good_drivers")
 LOAD_VEHICLE_REPORTS = with_ctes([GOOD_VEHICLES], "SELECT * FROM good_vehicles")
 INITIAL_LOAD = with_ctes(

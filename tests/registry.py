@@ -74,6 +74,7 @@ JOBS = {
     "load_trips": (jobs.load_trips, jobs_sql.LOAD_TRIPS),
     "store_trips_by_month": (jobs.store_trips_by_month, jobs_sql.STORE_TRIPS_BY_MONTH),
     "refresh_trips": (jobs.refresh_trips, jobs_sql.REFRESH_TRIPS),
+    "refresh_audit": (jobs.audit_refresh, jobs_sql.REFRESH_AUDIT),
     "upsert_trips": (jobs.upsert_trips_job, jobs_sql.UPSERT_TRIPS),
     "load_driver_reports": (jobs.load_driver_reports, jobs_sql.LOAD_DRIVER_REPORTS),
     "load_vehicle_reports": (jobs.load_vehicle_reports, jobs_sql.LOAD_VEHICLE_REPORTS),
