@@ -308,19 +308,28 @@ def load_vehicle_reports(spark: SparkSession, folder: str) -> DataFrame:
     return store.read_version(table)
 
 
+def _load_all(store: TableStore, land: Landing) -> dict[str, tuple[PublishedTable, PublishedTable | None]]:
+    """Load the trip, driver and vehicle exports; the last two come with their quarantine."""
+    declare_tables(store.spark, store)
+    return {
+        "trips": (publish_trips(store, land.trips(), note="load:" + land.files_id("trips")), None),
+        "drivers": reload_reports(store, land.driver_export(), normalize_drivers, "drivers"),
+        "vehicles": reload_reports(store, land.vehicle_export(), normalize_vehicles, "vehicles"),
+    }
+
+
 def initial_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load trips, drivers and vehicles; report rows stored and quarantined per table."""
+    loaded = _load_all(raw_store(spark), Landing(spark, folder))
+    rows = [(name, table.rows, bad.rows if bad else 0) for name, (table, bad) in loaded.items()]
+    return _report(spark, rows, "table_name string, rows long, quarantined long")
+
+
+def load_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Load trips, drivers and vehicles into their tables and read the trips back."""
     store = raw_store(spark)
-    declare_tables(spark, store)
-    land = Landing(spark, folder)
-    trips = publish_trips(store, land.trips(), note="load:" + folder)
-    drv, drv_q = reload_reports(store, land.driver_export(), normalize_drivers, "drivers")
-    veh, veh_q = reload_reports(store, land.vehicle_export(), normalize_vehicles, "vehicles")
-    return _report(
-        spark,
-        [("trips", trips.rows, 0), ("drivers", drv.rows, drv_q.rows), ("vehicles", veh.rows, veh_q.rows)],
-        "table_name string, rows long, quarantined long",
-    )
+    trips, _ = _load_all(store, Landing(spark, folder))["trips"]
+    return read_trips(store, trips)
 
 
 def quarterly_refresh(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,14 +10,12 @@ the load instead of silently turning into NULL.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType, TimestampNTZType
 
 from ridelens.functions.names import clean_names
-
+from ridelens.sources.quoted_csv import read_quoted_csv
 
 # How the open-data portal writes times in its CSV downloads.
 PORTAL_TIME = "MM/dd/yyyy hh:mm:ss a"
@@ -65,26 +63,13 @@ def read_export(
 ) -> DataFrame:
     """Read a landed export (Parquet or CSV with a header) and bind every file of it to ``schema`` by name.
 
-    Of CSV files, the first line of each is read beforehand, and files with the
-    same header are read together.
+    CSV fields may be quoted and then hold commas, quotes and line breaks (see ``read_quoted_csv``).
     """
-    if fmt != "csv":
-        merged = spark.read.option("mergeSchema", True).format(fmt).load(path)
-        return bind_by_name(merged, schema, timestamp_format=timestamp_format)
-    reader = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("mode", "FAILFAST")
-        .option("multiLine", False)
-        .option("enforceSchema", False)
-    )
-    by_header: dict[tuple[str, ...], list[str]] = {}
-    for row in spark.read.format("binaryFile").load(path).select("path").collect():
-        by_header.setdefault(tuple(reader.csv(row.path).columns), []).append(row.path)
-    if not by_header:
-        raise FileNotFoundError(f"no CSV files in {path}")
-    parts = [bind_by_name(reader.csv(files), schema, timestamp_format=timestamp_format) for files in by_header.values()]
-    return reduce(DataFrame.unionAll, parts)
+    if fmt == "csv":
+        df = read_quoted_csv(spark, path)
+    else:
+        df = spark.read.option("mergeSchema", True).format(fmt).load(path)
+    return bind_by_name(df, schema, timestamp_format=timestamp_format)
 
 
 def files_id(spark: SparkSession, path: str) -> str:
@@ -125,7 +110,8 @@ def read_trip_stream(
 
 def read_csv_clean_names(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV with a header and inferred types, renaming columns to unique snake case."""
-    df = spark.read.option("header", True).option("inferSchema", True).option("mode", "FAILFAST").csv(path)
+    reader = spark.read.option("header", True).option("inferSchema", True).option("mode", "FAILFAST")
+    df = reader.option("multiLine", True).option("escape", '"').csv(path)
     return clean_names(df)
 
 
