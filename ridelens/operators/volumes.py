@@ -119,12 +119,17 @@ def period_labels(study: Study = DEFAULT_STUDY) -> tuple[str, str]:
 
 
 def period_change(aligned: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Trips per period and year, a ``Total`` row summed from the two periods, and the change per row."""
+    """Trips per period and year, a ``Total`` row summed from the two periods, and the change per row.
+
+    A period without trips keeps its row.
+    """
     y0, y1 = study.years
     pre, post = period_labels(study)
     period = F.when(F.col("date_x") >= F.lit(study.aligned_event), F.lit(post)).otherwise(F.lit(pre))
+    periods = aligned.sparkSession.createDataFrame([(pre,), (post,)], "period string")
     out = (
-        aligned.withColumn("period", period)
+        aligned.select(period.alias("period"), "year", "trips")
+        .unionByName(periods, allowMissingColumns=True)
         .rollup("period")
         .agg(
             year_value(F.col("trips"), y0).cast("long").alias(f"trips_{y0}"),
@@ -165,3 +170,22 @@ def hour_profile(hourly: DataFrame) -> DataFrame:
         .agg(F.sum("trips").cast("long").alias("trips"))
     )
     return agg.withColumn("trips_pct", share_within("trips", ["year", "covid_group", "day_type"]))
+
+
+def monthly_supply_and_demand(trips: DataFrame, drivers: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Trips, active drivers and active vehicles per calendar month, with the reported trips for each of them.
+
+    A month appears if any source has it; the columns of a source without it are NULL, not 0.
+    """
+
+    def reported(reports: DataFrame, name: str) -> DataFrame:
+        monthly = reports.groupBy(F.trunc("month_reported", "month").alias("month")).agg(
+            F.count(F.when(F.col("number_of_trips") > 0, 1)).alias(f"active_{name}s"),
+            F.coalesce(F.sum("number_of_trips"), F.lit(0)).cast("long").alias(f"{name}_trips"),
+        )
+        per_one = safe_div(F.col(f"{name}_trips"), F.col(f"active_{name}s"))
+        return monthly.filter(F.col("month").isNotNull()).withColumn(f"trips_per_{name}", per_one)
+
+    demand = trips.groupBy(F.trunc(F.to_date("trip_start"), "month").alias("month")).agg(F.count(F.lit(1)).alias("trips"))
+    demand = demand.filter(F.col("month").isNotNull())
+    return demand.join(reported(drivers, "driver"), "month", "full").join(reported(vehicles, "vehicle"), "month", "full")

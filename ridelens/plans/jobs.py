@@ -26,7 +26,7 @@ from ridelens.operators.ingest import (
 )
 from ridelens.operators.periods import study_trips, valid_trips
 from ridelens.operators.zones import clean_names
-from ridelens.plans.landing import Landing
+from ridelens.plans.landing import Landing, landing
 from ridelens.sources.schemas import DRIVERS, TRIPS, TRIPS_BY_MONTH, VEHICLES
 from ridelens.sources.tables import PublishedTable, TableStore, default_store
 from ridelens.study import DEFAULT_STUDY, Study
@@ -424,7 +424,7 @@ def study_tables(base: DataFrame, publish: Callable[[DataFrame, str], DataFrame]
     }
 
 
-def build_study_tables(spark: SparkSession, folder: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def build_study_tables(spark: SparkSession, folder: str | Landing, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Rebuild the 15 analysis tables; the study base is written once and every table reads it back.
 
     Writing the base cuts the lineage to the raw trips: each later table scans
@@ -432,7 +432,7 @@ def build_study_tables(spark: SparkSession, folder: str, study: Study = DEFAULT_
     """
     store = analysis_store(spark)
     store.create_namespace()
-    land = Landing(spark, folder)
+    land = landing(spark, folder)
     counts: list[tuple[str, int]] = []
 
     def publish(df: DataFrame, name: str) -> DataFrame:

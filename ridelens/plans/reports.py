@@ -283,6 +283,10 @@ def top_worker_summary(spark: SparkSession, folder: str | Landing) -> DataFrame:
     return census.top_worker_summary(top_worker_tracts(spark, folder), city_workers(spark, folder))
 
 
+def profile_rank_correlation(spark: SparkSession, folder: str | Landing) -> DataFrame:
+    return census.profile_rank_correlation(acs_profiles(spark, folder), tract_rank_change(spark, folder))
+
+
 def worker_tract_rank_change(spark: SparkSession, folder: str | Landing) -> DataFrame:
     return census.worker_tract_rank_change(tract_rank_change(spark, folder), top_worker_tracts(spark, folder))
 
@@ -336,5 +340,11 @@ def residence_share(spark: SparkSession, folder: str | Landing) -> DataFrame:
     return drivers.residence_share(driver_months(spark, folder))
 
 
+def monthly_supply_and_demand(spark: SparkSession, folder: str | Landing) -> DataFrame:
+    """Trips, active drivers and active vehicles of every month, not only those of the study."""
+    land = landing(spark, folder)
+    return volumes.monthly_supply_and_demand(land.trips(), land.drivers(), land.vehicles())
+
+
 def refresh_cutoff(spark: SparkSession, folder: str | Landing) -> DataFrame:
     return ingest.refresh_cutoff(landing(spark, folder).trips(), 2)

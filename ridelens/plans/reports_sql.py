@@ -332,7 +332,8 @@ PERIOD_CHANGE = with_ctes(
         DAILY,
         ALIGNED,
         """p AS (SELECT CASE WHEN date_x >= DATE '2000-03-21' THEN 'Post-COVID (3/21-12/31)'
-                           ELSE 'Pre-COVID (1/1-3/20)' END AS period, year, trips FROM aligned)""",
+                           ELSE 'Pre-COVID (1/1-3/20)' END AS period, year, trips FROM aligned
+                    UNION ALL VALUES ('Post-COVID (3/21-12/31)', NULL, NULL), ('Pre-COVID (1/1-3/20)', NULL, NULL))""",
         """g AS (
   SELECT period, CAST(SUM(trips) FILTER (WHERE year = 2019) AS BIGINT) AS trips_2019,
          CAST(SUM(trips) FILTER (WHERE year = 2020) AS BIGINT) AS trips_2020 FROM p GROUP BY period
@@ -721,3 +722,85 @@ counted AS (
   GROUP BY ALL)
 SELECT weeks.*, pickups, pickups_year_before
 FROM weeks LEFT JOIN counted USING (zip_code, week_start, week_end)"""
+
+PROFILE_RANK_CORRELATION = with_ctes(
+    _RANK_BASE + [CITY, CITY_RANKS, RANK_CHANGE, VARIABLES, PROFILES],
+    """SELECT variable, MIN(table_name) AS table_name, MIN(label) AS label,
+       COUNT(CASE WHEN origin_rank_change IS NOT NULL THEN x END) AS origin_tracts,
+       CASE WHEN COUNT(DISTINCT CASE WHEN origin_rank_change IS NOT NULL THEN x END) > 1
+             AND COUNT(DISTINCT CASE WHEN x IS NOT NULL THEN origin_rank_change END) > 1
+            THEN corr(x, origin_rank_change) END AS origin_correlation,
+       COUNT(CASE WHEN destination_rank_change IS NOT NULL THEN x END) AS destination_tracts,
+       CASE WHEN COUNT(DISTINCT CASE WHEN destination_rank_change IS NOT NULL THEN x END) > 1
+             AND COUNT(DISTINCT CASE WHEN x IS NOT NULL THEN destination_rank_change END) > 1
+            THEN corr(x, destination_rank_change) END AS destination_correlation
+FROM (SELECT GEOID, variable, MIN(table_name) AS table_name, MIN(label) AS label,
+             MAX(estimate) FILTER (isfinite(estimate)) AS x FROM profiles GROUP BY GEOID, variable)
+LEFT JOIN rank_change_final USING (GEOID) GROUP BY variable""",
+)
+
+
+def _reports_per_month(table: str, name: str) -> str:
+    month = "CAST(month_reported || '-01' AS DATE)"
+    good = "regexp_full_match({0}, '[0-9]{{4}}-(0[1-9]|1[0-2])')"
+    start = "driver_start_month" if name == "driver" else "last_inspection_month"
+    return f"""{name}s AS (
+  SELECT {month} AS month, COUNT(*) FILTER (number_of_trips > 0) AS active_{name}s,
+         CAST(COALESCE(SUM(number_of_trips), 0) AS BIGINT) AS {name}_trips
+  FROM {table} WHERE {good.format('month_reported')} AND ({start} IS NULL OR {good.format(start)}) GROUP BY 1)"""
+
+
+MONTHLY_SUPPLY_AND_DEMAND = with_ctes(
+    [
+        """demand AS (SELECT CAST(date_trunc('month', trip_start_timestamp) AS DATE) AS month, COUNT(*) AS trips
+            FROM trips WHERE trip_start_timestamp IS NOT NULL GROUP BY 1)""",
+        _reports_per_month("driver_reports", "driver"),
+        _reports_per_month("vehicle_reports", "vehicle"),
+    ],
+    """SELECT month, trips, active_drivers, driver_trips,
+       CASE WHEN active_drivers > 0 THEN driver_trips / active_drivers END AS trips_per_driver,
+       active_vehicles, vehicle_trips,
+       CASE WHEN active_vehicles > 0 THEN vehicle_trips / active_vehicles END AS trips_per_vehicle
+FROM demand FULL JOIN drivers USING (month) FULL JOIN vehicles USING (month)""",
+)
+
+
+def _by_year(figure: str, source: str, measure: str) -> str:
+    return "\nUNION ALL ".join(
+        f"SELECT '{figure}' AS figure, covid_group, {year} AS year, {measure}_{year} AS value FROM ({source})"
+        for year in (2019, 2020)
+    )
+
+
+def _part(figure: str, source: str, is_part: str, value: str, total: str = "1") -> str:
+    return f"""SELECT '{figure}', covid_group, year, SUM(CASE WHEN {is_part} THEN {value} ELSE 0 END) / {total}
+FROM ({source}) GROUP BY covid_group, year"""
+
+
+IMPACT_REPORT = (
+    "WITH figures AS ("
+    + "\nUNION ALL ".join(
+        [
+            _by_year("miles", DISTANCE_CHANGE, "miles"),
+            _by_year("minutes", DURATION_CHANGE, "minutes"),
+            _by_year("fare", FARE_CHANGE, "fare"),
+            f"SELECT 'trips', covid_group, year, COUNT(*) FROM ({STUDY_TRIPS}) GROUP BY covid_group, year",
+            _part("airport_share", AIRPORT_TRIP_SPLIT, "airports LIKE 'To or From%'", "trips", "SUM(trips)"),
+            _part("inactive_share", DRIVER_STATUS_SHARE, "driver_status LIKE 'Inactive%'", "drivers_pct"),
+            _part("over_a_year_share", TENURE_SHARE, "driver_tenure = 'Over a Year'", "trips_pct"),
+            f"SELECT 'top_areas_share', covid_group, year, trips_pct FROM ({TOP_AREAS})",
+        ]
+    )
+    + """),
+grid AS (
+  SELECT figure, covid_group
+  FROM unnest(['trips', 'miles', 'minutes', 'fare', 'airport_share', 'inactive_share', 'over_a_year_share']) f(figure),
+       unnest(['Pre-COVID', 'Post-COVID']) g(covid_group)
+  UNION ALL VALUES ('top_areas_share', 'Post-COVID')),
+years AS (
+  SELECT figure, covid_group, CAST(MAX(value) FILTER (year = 2019) AS DOUBLE) AS value_2019,
+         CAST(MAX(value) FILTER (year = 2020) AS DOUBLE) AS value_2020
+  FROM grid LEFT JOIN figures USING (figure, covid_group) GROUP BY figure, covid_group)
+SELECT *, value_2020 - value_2019 AS change,
+       CASE WHEN value_2019 <> 0 THEN (value_2020 - value_2019) / value_2019 END AS change_pct FROM years"""
+)

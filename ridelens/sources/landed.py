@@ -93,19 +93,18 @@ def read_trip_stream(
     directory: str,
     schema: StructType,
     *,
-    file_glob: str = "*.parquet",
+    file_glob: str | None = None,
     files_per_trigger: int = 1000,
 ) -> DataFrame:
     """Read landed trip files as a stream, oldest file first, at most ``files_per_trigger`` files per batch.
 
-    ``directory`` may be a glob that matches a single file or a folder of part files.
+    ``directory`` may be a glob that matches a single file or a folder of part files. All files in it are read,
+    whatever their names, unless ``file_glob`` names some.
     """
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(directory)
-    )
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    return reader.parquet(directory)
 
 
 def read_csv_clean_names(spark: SparkSession, path: str) -> DataFrame:

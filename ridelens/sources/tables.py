@@ -157,29 +157,23 @@ class TableStore:
         return published
 
     def _register(self, table: PublishedTable) -> None:
+        """Point the table's name in the catalog to this version.
+
+        The name is a view over the version's files, replaced in one statement, so SQL readers always find a whole table.
+        """
         if not self.register:
             return
         self.create_namespace()
-        qualified = f"`{self.namespace}`.`{table.name}`"
-        self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        if table.partitions is not None:
-            self._register_partitions(qualified, table)
-            return
-        self.spark.catalog.createTable(f"{self.namespace}.{table.name}", path=table.path, source="parquet")
-        if table.partition_by:
-            self.spark.catalog.recoverPartitions(f"{self.namespace}.{table.name}")
-
-    def _register_partitions(self, qualified: str, table: PublishedTable) -> None:
-        """Register a version whose partition folders may come from different versions, each at its own location."""
-        columns = StructType.fromJson(json.loads(table.schema)).add(_PART, StringType())
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns.fields)
-        self.spark.sql(f"CREATE TABLE {qualified} ({ddl}) USING parquet PARTITIONED BY ({_PART}) LOCATION '{table.path}'")
-        folders = " ".join(
-            f"PARTITION ({_PART} = '{_NULL_PART if value is None else value}') LOCATION '{path}'"
-            for value, path, _ in table.partitions
-        )
+        folders = [table.path] if table.partitions is None else [path for _, path, _ in table.partitions]
         if folders:
-            self.spark.sql(f"ALTER TABLE {qualified} ADD {folders}")
+            root = self.table_path(table.name) + "/"
+            source = folders[0] if len(folders) == 1 else root + "{" + ",".join(f.removeprefix(root) for f in folders) + "}"
+            query = f"SELECT * FROM parquet.`{source}`"
+        else:
+            columns = StructType.fromJson(json.loads(table.schema)).fields
+            nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in columns)
+            query = f"SELECT {nulls} WHERE false"
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{self.namespace}`.`{table.name}` AS {query}")
 
     def current(self, name: str) -> PublishedTable | None:
         """The newest complete version of ``name``, or None if it was never published."""

@@ -110,7 +110,7 @@ def _read_result(home: StreamHome, table: PublishedTable | None, empty_from: Dat
     return home.store.read_version(table)
 
 
-def stream_daily_trips(spark: SparkSession, directory: str, home: StreamHome, file_glob: str = "*.parquet") -> DataFrame:
+def stream_daily_trips(spark: SparkSession, directory: str, home: StreamHome, file_glob: str | None = None) -> DataFrame:
     """Trips per start date over every row with a start, maintained as files arrive."""
     source = normalize_trips(read_trip_stream(spark, directory, TRIP_EXPORT, file_glob=file_glob))
 
@@ -119,7 +119,7 @@ def stream_daily_trips(spark: SparkSession, directory: str, home: StreamHome, fi
 
 
 def stream_airport_daily(
-    spark: SparkSession, directory: str, home: StreamHome, hub: str, file_glob: str = "*.parquet"
+    spark: SparkSession, directory: str, home: StreamHome, hub: str, file_glob: str | None = None
 ) -> DataFrame:
     """Daily pickups, dropoffs and trips at ``hub``, maintained as files arrive."""
     source = normalize_trips(read_trip_stream(spark, directory, TRIP_EXPORT, file_glob=file_glob))
@@ -136,7 +136,7 @@ def stream_hourly_pickups_by_area(
     directory: str,
     home: StreamHome,
     study: Study = DEFAULT_STUDY,
-    file_glob: str = "*.parquet",
+    file_glob: str | None = None,
 ) -> DataFrame:
     """Hourly study-period pickups per community area, maintained as files arrive."""
     source = normalize_trips(read_trip_stream(spark, directory, TRIP_EXPORT, file_glob=file_glob))
@@ -153,7 +153,7 @@ def stream_trip_upserts(
     stored: DataFrame,
     directory: str,
     home: StreamHome,
-    file_glob: str = "*.parquet",
+    file_glob: str | None = None,
 ) -> DataFrame:
     """Apply streamed trip records to the stored trips as one upsert per micro-batch.
 

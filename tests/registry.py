@@ -1,6 +1,6 @@
 """Pairs of (Spark job, reference SQL) compared by the tests."""
 
-from ridelens.plans import jobs, jobs_sql, reports, reports_sql
+from ridelens.plans import impact, jobs, jobs_sql, reports, reports_sql
 from ridelens.streaming import trip_streams, trip_streams_sql
 
 REPORTS = {
@@ -59,6 +59,8 @@ REPORTS = {
     "top_worker_summary": (reports.top_worker_summary, reports_sql.TOP_WORKER_SUMMARY),
     "zip_weekly_cases": (reports.zip_weekly_cases, reports_sql.ZIP_WEEKLY_CASES),
     "zip_trips_and_cases": (reports.zip_trips_and_cases, reports_sql.ZIP_TRIPS_AND_CASES),
+    "profile_rank_correlation": (reports.profile_rank_correlation, reports_sql.PROFILE_RANK_CORRELATION),
+    "monthly_supply_and_demand": (reports.monthly_supply_and_demand, reports_sql.MONTHLY_SUPPLY_AND_DEMAND),
     "driver_months": (reports.driver_months, reports_sql.DRIVER_MONTHS),
     "active_drivers": (reports.active_drivers, reports_sql.ACTIVE_DRIVERS),
     "active_driver_change": (reports.active_driver_change, reports_sql.ACTIVE_DRIVER_CHANGE),
@@ -86,6 +88,7 @@ JOBS = {
     "load_zip_covid": (jobs.load_zip_covid, jobs_sql.LOAD_ZIP_COVID),
     "load_acs_profiles": (jobs.load_acs_profiles, jobs_sql.LOAD_ACS_PROFILES),
     "spatial_import": (jobs.spatial_import, jobs_sql.SPATIAL_IMPORT),
+    "impact_report": (impact.impact_report, reports_sql.IMPACT_REPORT),
     "build_study_tables": (jobs.build_study_tables, jobs_sql.BUILD_STUDY_TABLES),
     "stream_daily_trips": (trip_streams.daily_trips_job, trip_streams_sql.STREAM_DAILY_TRIPS),
     "stream_airport_daily": (trip_streams.airport_daily_job, trip_streams_sql.STREAM_AIRPORT_DAILY),

@@ -108,3 +108,17 @@ def test_month_text_with_a_trailing_newline_is_malformed(spark):
 
     months = spark.createDataFrame([("2020-01",), ("2020-01\n",)], "month string")
     assert [r[0] for r in months.select(is_month_text(months.month)).collect()] == [True, False]
+
+
+def test_stream_jobs_read_part_files_of_any_name(spark, scratch_dir, data_root):
+    from ridelens.streaming import trip_streams
+
+    source = f"{data_root}/sf0.001"
+    for name in ("trips", "trip_updates"):
+        folder = f"{scratch_dir}/{name}.parquet"
+        spark.read.parquet(f"{source}/{name}.parquet").repartition(2).write.parquet(folder)
+        part = next(f for f in sorted(os.listdir(folder)) if f.endswith(".parquet"))
+        os.rename(f"{folder}/{part}", f"{folder}/000000_0")
+    for job in ("daily_trips_job", "airport_daily_job", "hourly_pickups_job", "trip_upserts_job"):
+        expected, got = (getattr(trip_streams, job)(spark, folder) for folder in (source, scratch_dir))
+        assert expected.exceptAll(got).count() == got.exceptAll(expected).count() == 0
