@@ -6,6 +6,7 @@ rows of a bounded total size, so that numpy temporaries stay small; a text beyon
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -36,6 +37,19 @@ def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES)
         end = max(start + 1, int(np.searchsorted(at, at[start] + size, "right")) - 1)
         yield batch.slice(start, end - start)
         start = end
+    give_back_memory()
+
+
+def give_back_memory() -> None:
+    """Returns freed memory to the system.
+
+    Allocators keep it for later, and a Python worker lives on between tasks, so that without this every worker holds on
+    to what its most demanding task once needed.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU C library
+    if trim:
+        trim(0)
 
 
 def mix(x: np.ndarray) -> np.ndarray:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,6 +12,8 @@ from ridelens.llm.buffers import span_hashes, text_bytes
 
 CACHED_WORDS = 1_500_000
 _JOINED_WORDS = 200
+_PIECE, _BATCH = 1 << 16, 1 << 20  # characters encoded in one piece and at once
+_CUT = re.compile(r"\S(?=\s)")
 _SPACE = "Ġ"  # how byte-level vocabularies write a leading space
 _ASCII_SPACE = np.isin(np.arange(256), [*range(9, 14), *range(28, 33)])
 _MAY_BE_SPACE = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])  # first bytes of the other white space
@@ -20,15 +24,16 @@ class TextEncoder:
 
     A byte-level tokenizer never merges across a space that stands between two other characters, so a text's ids are
     those of its words, each with the space before it. Every distinct word is encoded once; up to CACHED_WORDS of them
-    are kept, by a 64-bit hash, for later texts. Texts with runs of white space are encoded whole. Strings of special
-    tokens in a text are ordinary text.
+    are kept, by a 64-bit hash, for later texts. The tokenizer itself encodes texts with runs of white space and those
+    with special tokens, in bounded pieces: no token holds white space after another character, so a text can be cut there.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self._special = "|".join(special) or r"\z."
         vocabulary = self.tokenizer.get_vocab()
         self._starts_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._starts_word[[i for token, i in vocabulary.items() if token.startswith(_SPACE)]] = True
@@ -39,7 +44,26 @@ class TextEncoder:
         self._ids = np.zeros(0, np.uint32)
 
     def _encode_all(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        out: list[list[np.ndarray]] = [[] for _ in texts]
+        batch, size = [], 0
+
+        def encode() -> None:
+            encoded = self.tokenizer.encode_batch_fast([piece for _, piece in batch], add_special_tokens=False)
+            for (i, _), e in zip(batch, encoded, strict=True):
+                out[i].append(np.array(e.ids, np.uint32))
+
+        for i, text in enumerate(texts):
+            start = 0
+            while start < len(text):
+                cut = _CUT.search(text, start + _PIECE)
+                end = cut.end() if cut else len(text)
+                batch.append((i, text[start:end]))
+                size, start = size + end - start, end
+                if size >= _BATCH:
+                    encode()
+                    batch, size = [], 0
+        encode()
+        return [ids[0] if len(ids) == 1 else np.concatenate([np.zeros(0, np.uint32), *ids]) for ids in out]
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """The ids of " " + word for each word; no word holds a space or starts with white space."""
@@ -95,6 +119,7 @@ class TextEncoder:
         odd = _ASCII_SPACE[lead] | (at[1:] == at[:-1])
         for i in np.flatnonzero(_MAY_BE_SPACE[lead] & ~odd).tolist():
             odd[i] = words[i].as_py()[0].isspace()
+        odd |= pc.match_substring_regex(words, self._special).to_numpy(zero_copy_only=False)
         flat, starts, sizes = self._look_up(words, ~odd)
 
         # the first word of a text has no space before it; a text with a run of white space is one long "word"

@@ -36,6 +36,7 @@ def _texts() -> list[tuple]:
     texts = [make(random.randint(1, 80)) for _ in range(40)]
     texts += [f"{make(20)} {common} {make(10)}" for _ in range(12)]
     texts += [base, base, base.upper(), base.replace(" ", "\n"), f"{base} end", long, f"{long} more", f"{long[:9000]}"]
+    texts += ["x <|endoftext|> y", "<|endoftext|><|endoftext|>  z\n <|endoftext|>", f"{long[:3000]}  {long}"]
     texts += [None, "", " ", "a", "A", "a b c", "A  b c", "é" * 150, "é" * 150, "ab" * 200, "1 2 3", "..."]
     rows = [(i, t, "en", "r", "b", "d") for i, t in enumerate(texts)]
     return [*rows, (None, base, None, None, None, None), (3, texts[3], "en", "r", "b", "d"), (3, "other text", None, "", "", "")]
@@ -201,7 +202,6 @@ def _encoded(docs, end: int) -> list[tuple]:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(default_tokenizer())
-    tokenizer.encode_special_tokens = True
     return [(r.doc_id, [*tokenizer.encode(r.text or "", add_special_tokens=False).ids, end]) for r in docs.collect()]
 
 
