@@ -19,12 +19,15 @@ from ridelens.llm.tables import read, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents in no language: null texts and texts without letters.
+    """Drops documents in no language (null texts and texts without letters) and names the language of the others.
 
-    Where no document has a language to learn from, none is identified, and texts with letters stay all the same.
+    `lang` keeps what it says and is filled in where it is null. Where no document has a language to learn from, none is
+    identified, and texts with letters stay all the same.
     """
     found = identify_languages(docs, docs)
-    return found.where((F.col("lang_pred") != UNKNOWN) | F.col("doc.text").rlike(r"\p{L}")).select("doc.*")
+    found = found.where((F.col("lang_pred") != UNKNOWN) | F.col("doc.text").rlike(r"\p{L}"))
+    lang = F.coalesce("doc.lang", F.nullif(F.col("lang_pred"), F.lit(UNKNOWN))).alias("lang")
+    return found.select(*[lang if c == "lang" else F.col(f"doc.`{c}`") for c in docs.columns])
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,7 +41,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     A character of which only some bytes go is dropped. A document that consists of repeats stays with an empty text.
     """
     left = remove_repeats(docs).where("doc is not null")
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
+    # a replacement character that a text already holds is spelled with a noncharacter while parts of others are dropped
+    text = F.col("kept").cast("string")
+    for old, new in (("\uFDD0", "\uFDD00"), ("�", "\uFDD01")):
+        text = F.replace(text, F.lit(old), F.lit(new))
+    text = F.replace(F.make_valid_utf8(text), F.lit("�"), F.lit(""))
+    for old, new in (("\uFDD01", "�"), ("\uFDD00", "\uFDD0")):
+        text = F.replace(text, F.lit(old), F.lit(new))
     new = {"text": F.when(F.col("n_removed") > 0, text).otherwise(F.col("kept").cast("string"))}
     new["n_chars"] = F.char_length(new["text"]).cast("long")
     return left.select(*[new[c].alias(c) if c in new else F.col(f"doc.`{c}`") for c in docs.columns])
