@@ -26,7 +26,7 @@ CAPACITY = 2048
 END_OF_DOCUMENT = 1
 MODEL_WIDTH = 2048
 POOL_TOKENS = 2_000_000
-ENCODED_BYTES = 6 << 20
+ENCODED_BYTES = 2 << 20
 
 
 def sequence_cost(tokens, width: int = MODEL_WIDTH):
