@@ -27,6 +27,7 @@ from ridelens.operators.ingest import (
 from ridelens.operators.periods import study_trips, valid_trips
 from ridelens.operators.zones import clean_names
 from ridelens.plans.landing import Landing, landing
+from ridelens.sources.id_index import add_to_index, months_holding
 from ridelens.sources.schemas import DRIVERS, TRIPS, TRIPS_BY_MONTH, VEHICLES
 from ridelens.sources.tables import PublishedTable, TableStore, default_store
 from ridelens.study import DEFAULT_STUDY, Study
@@ -64,7 +65,7 @@ def write_trips(
     store: TableStore, trips: DataFrame, *, note: str | None = None, version: str | None = None
 ) -> PublishedTable:
     """Write normalized trips as a version of ``trips``, one partition per start month, not yet visible to readers."""
-    return store.write_partitions(
+    table = store.write_partitions(
         month_layout(trips.select(*TRIPS.fieldNames())),
         "trips",
         "trip_month",
@@ -72,6 +73,8 @@ def write_trips(
         note=note,
         version=version,
     )
+    add_to_index(store, store.read_version(table, TRIPS_BY_MONTH), table)
+    return table
 
 
 def publish_trips(
@@ -104,14 +107,17 @@ def merge_by_month(
     """Write ``current`` with ``batch`` merged in by id, rewriting only the months it touches; not yet visible.
 
     The touched months are those of the batch rows plus those that hold a batch
-    id now (a correction can move a trip to another month, or empty one). They
-    are found with a semi join on two narrow columns, and only they are read,
-    merged and written; every other month is shared with ``current``.
+    id now (a correction can move a trip to another month, or empty one). The id
+    index tells the latter; a version without one is searched by a semi join on
+    two narrow columns. Only touched months are read, merged and written; every
+    other month is shared with ``current``.
     """
-    stored = store.read_version(current, TRIPS_BY_MONTH)
     batch = batch.select(*TRIPS.fieldNames())
     ids = batch.select("trip_id").filter(F.col("trip_id").isNotNull()).distinct()
-    holding = stored.select("trip_id", "trip_month").join(ids, "trip_id", "left_semi").select("trip_month")
+    holding = months_holding(store, current, ids)
+    if holding is None:
+        stored = store.read_version(current, TRIPS_BY_MONTH).select("trip_id", "trip_month")
+        holding = stored.join(ids, "trip_id", "left_semi").select("trip_month")
     arriving = with_trip_month(batch).select("trip_month")
     touched = [r["trip_month"] for r in holding.unionByName(arriving).distinct().collect()]
     keys = [None if m is None else m.isoformat() for m in touched]
@@ -172,6 +178,7 @@ def refresh_trips_table(
     cutoff = latest_start_cutoff(store, current, lookback_days) if use_cutoff else None
     batch = refresh_batch(export, cutoff) if use_cutoff else export
     table = merge_by_month(store, current, batch, note=export_id)
+    add_to_index(store, with_trip_month(batch), table)
     store.record(*([loaded] if loaded else []), table)
     return table, cutoff
 
