@@ -7,7 +7,9 @@ its own ids. Entries are never removed: a month that no longer holds an id is me
 
 from __future__ import annotations
 
+import hashlib
 import json
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -19,14 +21,17 @@ NAME = "trip_ids"
 ROWS_PER_BUCKET = 5_000_000
 
 
-def _part_name(store: TableStore, version: str) -> str:
-    return f"`{store.namespace}`.`{NAME}_{version}`"
+def _part_name(store: TableStore, path: str) -> str:
+    return f"`{store.namespace}`.`{NAME}_{hashlib.sha1(path.encode()).hexdigest()}`"
 
 
-def _declare(store: TableStore, version: str, path: str, buckets: int) -> DataFrame:
-    """One part of the index, by its name in this session's catalog, which is what tells Spark about the buckets."""
-    name = _part_name(store, version)
-    store.create_namespace()
+def _declare(store: TableStore, path: str, buckets: int) -> DataFrame:
+    """One part of the index, by its name in the catalog, which is what tells Spark about the buckets.
+
+    The name follows from the folder, so any session finds or declares the same table, and no two stores share one.
+    """
+    name = _part_name(store, path)
+    store.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{store.namespace}`")
     store.spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} (trip_id STRING, trip_month DATE) USING parquet "
         f"CLUSTERED BY (trip_id) SORTED BY (trip_id) INTO {buckets} BUCKETS LOCATION '{path}'"
@@ -46,10 +51,10 @@ def add_to_index(store: TableStore, trips: DataFrame, table: PublishedTable) ->
             return
         parts = json.loads(parent.note)
     buckets = table.rows // ROWS_PER_BUCKET + 1
-    part = {"version": table.version, "path": f"{store.table_path(NAME)}/data-{table.version}", "buckets": buckets}
+    part = {"path": f"{store.table_path(NAME)}/data-{table.version}-{uuid.uuid4().hex[:12]}", "buckets": buckets}
     _declare(store, **part)
     ids = trips.filter(F.col("trip_id").isNotNull()).select("trip_id", "trip_month").distinct()
-    ids.repartition(buckets, "trip_id").write.insertInto(_part_name(store, table.version))
+    ids.repartition(buckets, "trip_id").write.insertInto(_part_name(store, part["path"]))
     log = PublishedTable(NAME, table.version, part["path"], table.rows, note=json.dumps([*parts, part]))
     TableStore(store.spark, store.root, store.namespace, register=False).record(log)
 
