@@ -76,8 +76,10 @@ def find_passages(postings: DataFrame, in_items: DataFrame, size: int = WINDOW,
     places = stored(places.where(F.col("found") >= F.least(F.lit(lists), "n")).select("row", "item", "shift"), "places")
 
     near = postings.join(stored(places.select("row").distinct(), "rows"), "row", "left_semi")
-    near = near.select("row", "term_id", "pos").join(in_items.select("item", "n", "at", "term_id"), "term_id")
-    near = near.select("row", "item", "n", "pos", shift).join(places, ["row", "item", "shift"])
+    # each word of the item is wanted at one position of the document only
+    wanted = places.join(in_items.select("item", "n", "at", "term_id"), "item")
+    wanted = wanted.withColumn("pos", F.col("shift") + F.col("at")).drop("at")
+    near = near.select("row", "term_id", "pos").join(wanted, ["row", "pos", "term_id"])
     run = F.col("pos") - F.row_number().over(Window.partitionBy("row", "item", "shift").orderBy("pos"))
     runs = near.withColumn("run", run).groupBy("row", "item", "shift", "run")
     runs = runs.agg(F.min("pos").alias("first"), F.max("pos").alias("last"), F.first("n").alias("n"))
