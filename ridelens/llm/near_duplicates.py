@@ -266,7 +266,8 @@ def group_near_duplicates(
     rows = rows.where("doc is not null").join(groups, F.col("set_key") == F.col("id"), "left")
     rows = rows.withColumn("group", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_key")))
     order = F.struct(F.col("doc.doc_id").isNull(), F.col("doc.doc_id").alias("doc_id"), "row")
-    smallest = rows.where("group is not null").groupBy("group").agg(F.min(order).alias("smallest"))
+    # stored, so that Spark knows its size and can split the rows of a large group among tasks
+    smallest = stored(rows.where("group is not null").groupBy("group").agg(F.min(order).alias("smallest")), "smallest")
     return rows.join(smallest, "group", "left").select(
         "doc",
         "n_shingles",
