@@ -9,6 +9,9 @@ Equal vectors are compared as one that counts for all of them. Near copies share
 cells are cut into blocks: each block of owned vectors meets each block of received ones in a group of its own, and no
 group grows with the cell.
 
+The number of pivots grows with the table, at most with its square root: beyond that, finding the nearest pivot would
+cost more than smaller cells save.
+
 Vectors without structure in many dimensions lie about equally far from all pivots and are copied to most cells. The
 result stays exact, and the work then grows with the square of their number.
 """
@@ -29,7 +32,6 @@ from ridelens.llm.tables import read, stored
 
 SIMILARITY = 0.95
 CELL_VECTORS = 4096
-MOST_PIVOTS = 1024
 BLOCK_VECTORS = 8192
 _PRODUCTS = 1 << 21  # cosines held at a time
 _SLACK = 1e-9
@@ -52,12 +54,20 @@ def unit_vectors(column: pa.Array, dimensions: int) -> tuple[np.ndarray, np.ndar
     return values / np.linalg.norm(values, axis=1)[:, None], right
 
 
+def _parts(batches: Iterator[pa.RecordBatch], pivots: int) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in runs short enough to hold their cosines with every pivot."""
+    step = max(1, _PRODUCTS // pivots)
+    for batch in batches:
+        for i in range(0, len(batch), step):
+            yield batch.slice(i, step)
+
+
 def _cells_for(x: np.ndarray, pivots: np.ndarray, radii: np.ndarray, reach: float) -> np.ndarray:
     """(vectors, cells): whether the cell could own a vector within `reach` of each vector."""
     cosines = np.clip(x @ pivots.T, -1, 1)
     distances = np.sqrt(2 - 2 * cosines)
     own = cosines.argmax(axis=1)
-    between = np.sqrt(np.clip(2 - 2 * pivots @ pivots.T, 1e-300, None))[own]
+    between = np.sqrt(np.clip(2 - 2 * pivots[own] @ pivots.T, 1e-300, None))
     to_plane = (cosines[np.arange(len(x)), own][:, None] - cosines) / between
     may = (distances <= radii + reach + _SLACK) & (to_plane <= reach + _SLACK)
     may[np.arange(len(x)), own] = True
@@ -69,7 +79,7 @@ def _links_of_length(vectors: DataFrame, dimensions: int, count: int, similarity
     reach = math.sqrt(2 - 2 * similarity)
 
     # the rows with the lowest hashes of their values are the pivots
-    wanted = min(MOST_PIVOTS, -(-count // CELL_VECTORS))
+    wanted = min(-(-count // CELL_VECTORS), math.isqrt(count) + 1)
     chosen = vectors.select(F.xxhash64("embedding").alias("h"), "embedding").orderBy("h").limit(wanted)
     pivots, _ = unit_vectors(pa.Table.from_batches(chosen.toArrow().to_batches()).column(1).combine_chunks(), dimensions)
     if not len(pivots):
@@ -77,7 +87,7 @@ def _links_of_length(vectors: DataFrame, dimensions: int, count: int, similarity
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         radii = np.zeros(len(pivots))
-        for batch in batches:
+        for batch in _parts(batches, len(pivots)):
             x, _ = unit_vectors(batch.column("embedding"), dimensions)
             if len(x):
                 cosines = np.clip(x @ pivots.T, -1, 1)
@@ -92,7 +102,7 @@ def _links_of_length(vectors: DataFrame, dimensions: int, count: int, similarity
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         owned, received = np.zeros((2, len(pivots)), np.int64)
-        for batch in batches:
+        for batch in _parts(batches, len(pivots)):
             x, _ = unit_vectors(batch.column("embedding"), dimensions)
             if len(x):
                 owned += np.bincount((x @ pivots.T).argmax(axis=1), minlength=len(pivots))
@@ -107,7 +117,7 @@ def _links_of_length(vectors: DataFrame, dimensions: int, count: int, similarity
         received_blocks[row.cell] = max(1, -(-row.received // block))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches, len(pivots)):
             x, right = unit_vectors(batch.column("embedding"), dimensions)
             if not len(x):
                 continue
