@@ -3,8 +3,9 @@
 Documents are ordered by a hash of their text, so copies stand together and form one atomic group. Among all ways to
 cut that order into contiguous shards, the one whose largest shard is smallest is found by binary search: a capacity is
 feasible if filling one shard after the other, up to the capacity, needs no more than the given number of shards.
-The search runs on group ends. A first pass takes one group end per block of a 65536th of all bytes; the exact
-optimum is at most one block lower, so a second pass reads only the ends near the cuts found by the first.
+The search runs on group ends, of which only the first and the last in each of at most BLOCKS spans are known at a time.
+Taking any place inside a span for an end gives a capacity that is never too large. If all its cuts are real ends, it is
+the exact optimum; otherwise the spans that hold the other cuts are divided further, and the search goes on from there.
 """
 
 from __future__ import annotations
@@ -23,33 +24,64 @@ SHARDS = 8
 BLOCKS = 1 << 16
 
 
-def greedy_cuts(ends: np.ndarray, capacity: int, shards: int) -> list[int] | None:
+def greedy_cuts(ends: np.ndarray, capacity: int, shards: int, firsts: np.ndarray | None = None) -> list[int] | None:
     """Ends of contiguous shards of at most `capacity` bytes, or None if more than `shards` were needed.
 
-    `ends` holds the running size after each group, ascending.
+    `ends` holds the running size after each group, ascending. With `firsts`, groups are known by spans: from the end of
+    a span's first group to that of its last, every place counts as an end.
     """
-    cuts, before = [], 0
+    firsts, cuts, before = ends if firsts is None else firsts, [], 0
     for _ in range(shards):
-        at = int(np.searchsorted(ends, before + capacity, "right"))
-        if at == len(ends):
+        if before + capacity >= ends[-1]:
             return [*cuts, int(ends[-1])]
-        if not at or ends[at - 1] <= before:
+        at = int(np.searchsorted(firsts, before + capacity, "right")) - 1
+        if at < 0 or ends[at] <= before:
             return None
-        before = int(ends[at - 1])
+        before = min(int(ends[at]), before + capacity)
         cuts.append(before)
     return None
 
 
-def smallest_capacity(ends: np.ndarray, shards: int, low: int = 1) -> tuple[int, list[int]]:
+def smallest_capacity(
+    ends: np.ndarray, shards: int, low: int = 1, firsts: np.ndarray | None = None
+) -> tuple[int, list[int]]:
     """The smallest feasible capacity of at least `low`, and its cuts."""
     high = int(ends[-1])
     while low < high:
         middle = (low + high) // 2
-        if greedy_cuts(ends, middle, shards):
+        if greedy_cuts(ends, middle, shards, firsts):
             high = middle
         else:
             low = middle + 1
-    return high, greedy_cuts(ends, high, shards)
+    return high, greedy_cuts(ends, high, shards, firsts)
+
+
+def best_cuts(ends: DataFrame, size: int, shards: int, blocks: int = BLOCKS) -> list[int]:
+    """The cuts with the smallest largest shard, from `ends` (end), the running size after each group up to `size`.
+
+    No more than about `blocks` spans are read at a time.
+    """
+    firsts, lasts = _spans(ends, [(1, size)], blocks)
+    capacity = 1
+    while True:
+        capacity, cuts = smallest_capacity(lasts, shards, capacity, firsts)
+        unsure = np.setdiff1d(cuts, np.append(firsts, lasts))
+        if not len(unsure):
+            return cuts
+        at = np.unique(np.searchsorted(lasts, unsure))
+        finer = _spans(ends, list(zip(firsts[at].tolist(), lasts[at].tolist(), strict=True)), blocks)
+        firsts, lasts = (np.sort(np.append(np.delete(x, at), y)) for x, y in zip((firsts, lasts), finer, strict=True))
+
+
+def _spans(ends: DataFrame, within: list[tuple[int, int]], blocks: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last end in each of about `blocks` equal parts of the given stretches, where there is any."""
+    parts, end, part = max(2, blocks // len(within)), F.col("end"), []
+    for i, (first, last) in enumerate(within):
+        width = -(-(last - first + 1) // parts)
+        part.append(F.when(end.between(first, last), F.floor((end - first) / width) + i * parts))
+    found = ends.select("end", F.coalesce(*part).alias("part")).where("part is not null").groupBy("part")
+    rows = found.agg(F.min("end").alias("first"), F.max("end").alias("last")).collect()  # bounded by `blocks`
+    return np.sort(np.array([r["first"] for r in rows], np.int64)), np.sort(np.array([r["last"] for r in rows], np.int64))
 
 
 def _running(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,11 +103,6 @@ def _running(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size = int(after[-1]) if len(batch) else size
 
 
-def _group_ends(spark: SparkSession, ordered: DataFrame) -> DataFrame:
-    """Running size at each place where a group of equal texts ends."""
-    return ordered.groupBy("text_key").agg(F.max(F.col("start") + F.col("size")).alias("end"))
-
-
 def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """Puts every row of `docs` (doc_id, text) into one of `shards` shards.
 
@@ -109,17 +136,8 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
         {"row": F.col("row") + F.col("rows_before"), "start": F.col("start") + F.col("bytes_before")}
     )
 
-    ends = _group_ends(spark, rows)
-    block = -(-size // BLOCKS)
-    coarse = ends.groupBy(F.floor(F.col("end") / block)).agg(F.max("end").alias("end"))
-    coarse = np.sort(np.array([r.end for r in coarse.select("end").collect()], np.int64))  # BLOCKS rows at most
-    high, last = smallest_capacity(coarse, shards)
-    low = max(1, high - 2 * block)
-    near = F.lit(False)
-    for i, cut in enumerate(last[:-1], 1):
-        near |= F.col("end").between(cut - 2 * block * (i + 1), cut + 2 * block * (i + 1))
-    fine = np.array([r.end for r in ends.where(near).select("end").collect()], np.int64)
-    _, cuts = smallest_capacity(np.unique(np.concatenate([coarse, fine])), shards, low)
+    ends = rows.groupBy("text_key").agg(F.max(F.col("start") + F.col("size")).alias("end")).select("end")
+    cuts = best_cuts(stored(ends, "group-ends"), size, shards)
 
     shard = sum(((F.col("start") >= cut).cast("int") for cut in cuts[:-1]), F.lit(0))
     rows = rows.withColumn("shard", shard)

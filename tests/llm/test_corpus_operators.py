@@ -19,7 +19,7 @@ from ridelens.llm.near_duplicates import group_near_duplicates
 from ridelens.llm.packing import default_tokenizer, pack_documents
 from ridelens.llm.quality import judge_quality
 from ridelens.llm.repeated_text import remove_repeats
-from ridelens.llm.sharding import greedy_cuts, shard_documents, smallest_capacity
+from ridelens.llm.sharding import best_cuts, greedy_cuts, shard_documents, smallest_capacity
 from ridelens.llm.token_files import read_token_files, write_token_files
 from ridelens.llm.toxicity import score_toxicity
 from ridelens.llm.vector_links import near_duplicate_vectors
@@ -120,7 +120,9 @@ def test_contamination_equals_brute_force(spark, docs, empty):
     assert contamination(docs, benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
-def test_vector_links_equal_brute_force(spark):
+@pytest.mark.parametrize("cell", [4096, 5])
+def test_vector_links_equal_brute_force(spark, monkeypatch, cell):
+    monkeypatch.setattr(vector_links, "CELL_VECTORS", cell)
     random = np.random.default_rng(3)
     centres = random.normal(size=(6, 8))
     vectors = [(c + 0.1 * random.normal(size=8)).tolist() for c in centres for _ in range(15)]
@@ -185,6 +187,25 @@ def test_smallest_capacity_is_optimal():
         assert greedy_cuts(ends, capacity - 1, 4) is None
 
 
+def test_cuts_from_few_known_ends_are_optimal(spark):
+    """Against every way to cut, with groups larger than a shard and far more groups than are read at a time."""
+    random = np.random.default_rng(2)
+    for largest in (3, 1000):
+        sizes = random.integers(1, 30, size=60)
+        sizes[[10, 40]] *= largest
+        ends = np.cumsum(sizes).tolist()
+        best = {(0, 0): 0}  # the smallest largest shard by number of shards and end
+        for n in range(1, 5):
+            for end in ends:
+                before = [(max(size, end - at), at) for (k, at), size in best.items() if k == n - 1 and at < end]
+                if before:
+                    best[n, end] = min(before)[0]
+        table = spark.createDataFrame([(e,) for e in ends], "end long")
+        cuts = best_cuts(table, ends[-1], 4, blocks=6)
+        assert set(cuts) <= set(ends) and cuts[-1] == ends[-1] and len(cuts) <= 4
+        assert max(np.diff([0, *cuts])) == min(best[n, ends[-1]] for n in range(1, 5))
+
+
 def test_shards_keep_copies_together(docs, empty):
     rows = shard_documents(docs, 4).join(docs.select("doc_id", "text").distinct(), "doc_id", "left").collect()
     by_text = {}
