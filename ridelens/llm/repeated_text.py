@@ -87,6 +87,21 @@ def _settle(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([records, lone]), np.concatenate([shared, np.zeros(len(lone), bool)])
 
 
+def _joined(records: np.ndarray) -> np.ndarray:
+    """Settled records whose starts follow each other as one; the others as they are."""
+    settled = records["repeats"] > 0
+    runs = _sorted(records[settled], "bucket", "place", "start")
+    if not len(runs):
+        return records
+    new = _changes(runs["bucket"]) | _changes(runs["place"])
+    new[1:] |= runs["start"][1:] != runs["start"][:-1] + runs["starts"][:-1]
+    first = np.flatnonzero(new)
+    starts = np.add.reduceat(runs["starts"], first)
+    runs = runs[first]
+    runs["starts"] = starts
+    return np.concatenate([runs, records[~settled]])
+
+
 def _lowest(keys: np.ndarray, width: int) -> np.ndarray:
     """The minimum of every `width` consecutive keys."""
     span = 1
@@ -152,6 +167,7 @@ def remove_repeats(docs: DataFrame, passage: int = PASSAGE, trigger: int = TRIGG
 
     def send(records: np.ndarray) -> pa.RecordBatch:
         """Settled records go back to their text's bucket by way of any, the others to that of their trigger."""
+        records = _joined(records)
         settled = records["repeats"] > 0
         to = np.where(settled, records["place"], records["trigger"] % np.uint64(buckets))
         for name in CONTENT:
@@ -186,6 +202,7 @@ def remove_repeats(docs: DataFrame, passage: int = PASSAGE, trigger: int = TRIGG
         records = np.concatenate([records[known], open_[shared | (open_["repeats"] > 0)]])
         for name in CONTENT:
             records[name] = 0
+        records = _joined(records)
         return pa.Table.from_batches([_deal(records, records["bucket"].astype(np.int64))])
 
     def suffixes(table: pa.Table, found: pa.Table) -> pa.Table:
