@@ -1,7 +1,8 @@
 """Scores texts for insults with a support vector machine on a gapped subsequence kernel.
 
 Two words are alike if they share many subsequences of LENGTH letters, each weighted down by the stretch of the word that
-it spans. Insults spelled with extra letters, marks or spaces between their letters thus stay close to the insult.
+it spans. Insults spelled with extra letters, marks or spaces between their letters thus stay close to the insult. The
+edges of a word count as letters, so that words of two or three letters have subsequences as well.
 Nyström landmarks turn the kernel into a linear model, and since each landmark is a fixed sum over subsequences, so is
 the whole model: it folds into one table with a weight for every subsequence, and scoring needs no landmark any more.
 
@@ -27,30 +28,54 @@ from ridelens.llm.words import distinct_words, largest, total
 LENGTH = 4
 SPAN = 7
 DECAY = 0.6
-LETTERS = 32
+LETTERS = 64
+SHORTEST = 2
 TRAINING_DOCUMENTS = 20_000
 TRAINING_WORDS = 3_000
 LANDMARKS = 400
 SURPRISE = 7.0
 SLICE = 2 << 20
 
-_LETTER = np.zeros(256, np.int32)
-_LETTER[97:123] = _LETTER[65:91] = np.arange(1, 27)
-_LETTER[128:] = 27 + np.arange(128) % 5  # letters beyond ASCII, by their bytes
+_EDGE = 27
+_ASCII = np.zeros(128, np.int32)
+_ASCII[97:123] = _ASCII[65:91] = np.arange(1, 27)
 _PATTERNS = [c for c in combinations(range(SPAN), LENGTH) if c[0] == 0]
 
 
+def _letter(point: int) -> int:
+    """The number of a letter beyond ASCII in either case, 0 for other characters; neighbours in an alphabet differ."""
+    letter = chr(min(point, 0x10FFFF)).lower()[0]
+    return _EDGE + 1 + ord(letter) % (LETTERS - _EDGE - 1) if letter.isalpha() else 0
+
+
+def word_letters(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the letters of all words, each word between two edges, and the word that each is from."""
+    data, at = text_bytes(words)
+    starts = np.flatnonzero(data & 0xC0 != 0x80)
+    size = np.minimum(np.diff(np.append(starts, len(data))), 4)
+    points = data[starts].astype(np.int64) & np.array([0, 0x7F, 0x1F, 0x0F, 0x07])[size]
+    for k in range(1, 4):
+        more = np.flatnonzero(size > k)
+        points[more] = points[more] << 6 | data[starts[more] + k] & 0x3F
+    letters = _ASCII[np.minimum(points, 127)]
+    beyond = np.flatnonzero(points > 127)
+    if len(beyond):
+        distinct, which = np.unique(points[beyond], return_inverse=True)
+        letters[beyond] = np.array([_letter(p) for p in distinct.tolist()], np.int32)[which]
+    of = (np.searchsorted(at, starts, "right") - 1)[letters > 0]
+    framed = np.full(len(of) + 2 * len(words), _EDGE, np.int32)
+    framed[np.arange(len(of)) + 2 * of + 1] = letters[letters > 0]
+    return framed, np.repeat(np.arange(len(words), dtype=np.int32), np.bincount(of, minlength=len(words)) + 2)
+
+
 def subsequences(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The gapped subsequences of all words: the word each is from, its number, and its weight, by pattern of gaps.
 
     Characters that are no letters are skipped, as if they did not stand in the word. Weights are scaled so that long
     words do not outweigh short ones.
     """
-    data, at = text_bytes(words)
-    letters = _LETTER[data]
-    keep = letters > 0
-    of = np.repeat(np.arange(len(words), dtype=np.int32), np.diff(at))[keep]
-    letters = np.append(letters[keep], np.zeros(SPAN, np.int32))
+    letters, of = word_letters(words)
+    letters = np.append(letters, np.zeros(SPAN, np.int32))
     padded_of = np.append(of, np.full(SPAN, -1, np.int32))
     word, code, weight = [], [], []
     for pattern in _PATTERNS:
@@ -99,13 +124,13 @@ def fit_words(insults: list[str], others: list[str], landmarks: int = LANDMARKS)
         if np.allclose(new, w):
             break
         w = new
-    table = np.zeros(LETTERS**LENGTH, np.float32)
+    table = np.zeros(LETTERS**LENGTH, np.float16)
     table[codes] = maps @ (to_features @ w)
     return table
 
 
 def word_margins(words: pa.Array, model: np.ndarray) -> np.ndarray:
-    """How far each word is on the side of the insults; -1 for a word that is too short to have subsequences."""
+    """How far each word is on the side of the insults; -1 for a word of less than two letters."""
     word, code, weight = subsequences(words)
     return np.bincount(word, model[code] * weight, len(words)) - 1
 
@@ -120,7 +145,7 @@ def worst_words(texts: pa.Array, model: np.ndarray) -> np.ndarray:
     single = np.append(pc.equal(pc.utf8_length(words), 1).to_numpy(zero_copy_only=False)[codes], False)
     turns = np.flatnonzero(np.diff(np.append(False, single)))
     starts, ends = turns[::2], turns[1::2]
-    long = ends - starts >= LENGTH
+    long = ends - starts >= SHORTEST
     if long.any():
         starts, ends = starts[long], ends[long]
         n = ends - starts
@@ -140,7 +165,7 @@ def _training_words(sample: DataFrame) -> tuple[list[str], list[str]]:
     pairs = F.arrays_zip(words.alias("word"), F.slice(words, 2, F.size(words)).alias("next"))
     seen = sample.select("toxic", F.explode(pairs).alias("pair")).select("toxic", "pair.word", "pair.next").distinct()
     counts = seen.groupBy("word").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n"))
-    counts = stored(counts.where(F.length("word") >= LENGTH), "toxic-words")
+    counts = stored(counts.where(F.length("word") >= SHORTEST), "toxic-words")
     share = counts.agg(F.sum("bad") / F.sum("n")).first()[0] or 0.0
     if not 0 < share < 1:
         return [], []
@@ -185,13 +210,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCU
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     sample = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(known), "doc_id").persist()
     insults, others = _training_words(sample)
-    model, slope, offset = np.zeros(LETTERS**LENGTH, np.float32), 0.0, 0.0
+    model, slope, offset = np.zeros(LETTERS**LENGTH, np.float16), 0.0, 0.0
     if insults and others:
         model = fit_words(insults, others)
+    shared = spark.sparkContext.broadcast(model)
 
     def margins(column: str, kept: str) -> object:
-        shared = spark.sparkContext.broadcast(model)
-
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for part in slices(batch, size=SLICE):

@@ -309,6 +309,24 @@ def test_toxicity_of_unseen_texts(spark, docs, empty):
     assert score_toxicity(docs, table.limit(0)).where("score >= 0.5").count() == 0
 
 
+def test_toxicity_of_short_words_and_other_scripts(spark):
+    """Insults of three letters and in Cyrillic, made up for the test, among clean texts in both scripts."""
+    draw = random.Random(12)
+    syllables = {"aa": ["ka", "lo", "mi", "ta", "nu"], "ru": ["ба", "ве", "ги", "до", "жу", "за", "ки", "ля", "мы", "ню"]}
+    insults = {"aa": ["zub", "Zub!"], "ru": ["хрящун", "ХРЯЩУН", "хр-я-щун"]}
+    rows = []
+    for i in range(600):
+        lang = "aa" if i % 2 else "ru"
+        words = ["".join(draw.choice(syllables[lang]) for _ in range(draw.randint(1, 4))) for _ in range(40)]
+        toxic = i % 12 < 2
+        if toxic:
+            words.insert(draw.randrange(40), draw.choice(insults[lang]))
+        rows.append((i, " ".join(words), int(toxic)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scores = score_toxicity(table, table.where("doc_id % 5 > 0").select("doc_id", "toxic"))
+    assert scores.join(table, "doc_id").where("(score >= 0.5) <> (toxic = 1)").collect() == []
+
+
 def test_quality_model(spark, docs, empty):
     texts = spark.createDataFrame([(i, t, lang) for i, (t, lang) in enumerate(_prose(6, 60))], "doc_id long, text string, lang string")
     junk = [(900, "x## ||| x## ||| %%%% zq##", "aa"), (901, None, "aa"), (902, _prose(8, 1)[0][0], None)]
