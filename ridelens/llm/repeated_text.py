@@ -10,7 +10,8 @@ repeat a part of one another. Their suffixes, cut to the length of a passage, ar
 but the first of equal ones go as well. For highly repetitive text the dictionary is much smaller than the corpus.
 
 Texts and records are dealt to buckets of bounded size. Records travel as packed arrays, and what a bucket repeats
-within itself is settled before anything is sent, so that a passage found everywhere sends one record per bucket.
+within itself is settled before anything is sent, so that a passage found everywhere sends one record per bucket. Most
+triggers stand in one place only: buckets first ask, with half a hash for each, which of theirs others have too.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.llm.buffers import rolling_hashes, slices, text_bytes
+from ridelens.llm.buffers import mix, rolling_hashes, slices, text_bytes
 from ridelens.llm.tables import read
 
 PASSAGE = 100
@@ -42,6 +43,7 @@ RECORD = np.dtype(
     ]
 )
 CONTENT = ("trigger", "phrase", "doc")  # needed only where records are compared
+_OTHER_BYTES = mix(np.arange(1, 257, dtype=np.uint64))  # stand for the bytes in a second hash
 
 
 def _records(n: int, **columns: object) -> np.ndarray:
@@ -87,6 +89,26 @@ def _settle(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([records, lone]), np.concatenate([shared, np.zeros(len(lone), bool)])
 
 
+def _open_triggers(records: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct triggers that are not settled, by receiving bucket, the receivers, and each one's offset."""
+    triggers = np.unique(records["trigger"][records["repeats"] == 0])
+    to = (triggers % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(to, kind="stable")
+    receivers, at = np.unique(to[order], return_index=True)
+    return triggers[order], receivers, np.append(at, len(order))
+
+
+def _answer(table: pa.Table) -> pa.Table:
+    """Tells each sender which of its triggers others sent as well: a bit for each, in the order they came."""
+    sent = [np.frombuffer(x, np.uint32) for x in table.column("data").to_pylist()]
+    _, which, counts = np.unique(np.concatenate(sent), return_inverse=True, return_counts=True)
+    ends = np.cumsum([len(x) for x in sent])
+    answers = [np.packbits(x).tobytes() for x in np.split(counts[which] > 1, ends[:-1])]
+    return pa.table(
+        {"bucket": table.column("sender"), "sender": table.column("bucket"), "data": pa.array(answers, pa.binary())}
+    )
+
+
 def _joined(records: np.ndarray) -> np.ndarray:
     """Settled records whose starts follow each other as one; the others as they are."""
     settled = records["repeats"] > 0
@@ -174,7 +196,7 @@ def remove_repeats(docs: DataFrame, passage: int = PASSAGE, trigger: int = TRIGG
             records[name][settled] = 0
         return _deal(records, to.astype(np.int64) % buckets)
 
-    def parse(table: pa.Table) -> pa.Table:
+    def settled_phrases(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         bucket, found, place = table.column("bucket")[0].as_py(), [], 0
         for part in slices(_in_order(table)):
             data, at = text_bytes(part.column("text"))
@@ -193,7 +215,24 @@ def remove_repeats(docs: DataFrame, passage: int = PASSAGE, trigger: int = TRIGG
                 )
             )
             place += len(part)
-        return pa.Table.from_batches([send(_settle(np.concatenate(found))[0])])
+        return _settle(np.concatenate(found))
+
+    def ask(table: pa.Table) -> pa.Table:
+        triggers, receivers, at = _open_triggers(settled_phrases(table)[0], buckets)
+        short = (triggers >> np.uint64(32)).astype(np.uint32)
+        data = [short[a:b].tobytes() for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True)]
+        sender = np.full(len(receivers), table.column("bucket")[0].as_py(), np.int64)
+        return pa.table({"bucket": receivers, "sender": sender, "data": pa.array(data, pa.binary())})
+
+    def parse(table: pa.Table, answers: pa.Table) -> pa.Table:
+        """Sends the records of all phrases but those whose trigger stands nowhere else."""
+        records, shared = settled_phrases(table)
+        triggers, _, at = _open_triggers(records, buckets)
+        bits = [np.frombuffer(x, np.uint8) for x in answers.sort_by("sender").column("data").to_pylist()]
+        known = [np.unpackbits(x, count=n) for x, n in zip(bits, np.diff(at).tolist(), strict=True)]
+        elsewhere = triggers[np.concatenate([np.zeros(0, np.uint8), *known]) > 0]
+        wanted = (records["repeats"] > 0) | shared | np.isin(records["trigger"], elsewhere)
+        return pa.Table.from_batches([send(records[wanted])])
 
     def look_up(table: pa.Table) -> pa.Table:
         records = _gather(table)
@@ -214,11 +253,13 @@ def remove_repeats(docs: DataFrame, passage: int = PASSAGE, trigger: int = TRIGG
             if len(mine):
                 data, at = text_bytes(part.column("text"))
                 hashes, _ = rolling_hashes(data, passage)
+                second, _ = rolling_hashes(_OTHER_BYTES[data], passage)
                 n = mine["starts"].astype(np.int64)
                 mine = np.repeat(mine, n)
                 mine["start"] += (np.arange(len(mine)) - np.repeat(np.cumsum(n) - n, n)).astype(np.uint32)
                 of = mine["place"] - place
-                mine["doc"], mine["trigger"] = part.column("id").to_numpy()[of], hashes[at[of] + mine["start"]]
+                where = at[of] + mine["start"]
+                mine["doc"], mine["trigger"], mine["phrase"] = part.column("id").to_numpy()[of], hashes[where], second[where]
                 mine["starts"] = 1
                 out.append(_settle(mine)[0])
             place += len(part)
@@ -243,7 +284,10 @@ def remove_repeats(docs: DataFrame, passage: int = PASSAGE, trigger: int = TRIGG
 
     packed = "bucket long, data binary"
     by_bucket = texts.groupBy("bucket")
-    found = by_bucket.applyInArrow(parse, packed).groupBy("bucket").applyInArrow(look_up, packed)
+    asked = by_bucket.applyInArrow(ask, "bucket long, sender long, data binary")
+    answered = asked.groupBy("bucket").applyInArrow(_answer, "bucket long, sender long, data binary")
+    found = by_bucket.cogroup(answered.groupBy("bucket")).applyInArrow(parse, packed)
+    found = found.groupBy("bucket").applyInArrow(look_up, packed)
     found = by_bucket.cogroup(found.groupBy("bucket")).applyInArrow(suffixes, packed)
     found = found.groupBy("bucket").applyInArrow(look_up, packed)
     doc = texts.schema["doc"].dataType.simpleString()

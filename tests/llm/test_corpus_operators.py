@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ridelens.llm import vector_links
+from ridelens.llm import repeated_text, vector_links
 from ridelens.llm.buffers import span_hashes
 from ridelens.llm.components import connected_components, local_roots
 from ridelens.llm.decontamination import contamination
@@ -56,7 +56,9 @@ def _sorted(rows: list) -> list:
     return sorted((tuple(r) for r in rows), key=repr)
 
 
-def test_repeats_equal_brute_force(docs, empty):
+@pytest.mark.parametrize("bucket", [8 << 20, 5000])
+def test_repeats_equal_brute_force(docs, empty, monkeypatch, bucket):
+    monkeypatch.setattr(repeated_text, "BUCKET_BYTES", bucket)
     seen, expected = set(), []
     rows = sorted(((r.doc_id, r.text or "") for r in docs.collect()), key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
     for doc_id, text in rows:
