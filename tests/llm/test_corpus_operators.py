@@ -20,6 +20,7 @@ from ridelens.llm.packing import default_tokenizer, pack_documents
 from ridelens.llm.quality import judge_quality
 from ridelens.llm.repeated_text import remove_repeats
 from ridelens.llm.sharding import best_cuts, greedy_cuts, shard_documents, smallest_capacity
+from ridelens.llm.tables import stored
 from ridelens.llm.token_files import read_token_files, write_token_files
 from ridelens.llm.toxicity import score_toxicity
 from ridelens.llm.vector_links import near_duplicate_vectors
@@ -430,3 +431,20 @@ def test_near_matches_equal_brute_force(spark):
     assert len(expected) > 20
     assert sorted(tuple(r) for r in near_matches(docs, phrases, within=6).collect()) == sorted(expected)
     assert near_matches(docs.limit(0), phrases).count() == near_matches(docs, phrases.limit(0)).count() == 0
+
+
+def test_unlike_vectors_are_not_copied_to_cells(spark, monkeypatch):
+    """Vectors without structure are close to every cell; still each is stored once."""
+    monkeypatch.setattr(vector_links, "CELL_VECTORS", 20)
+    written = []
+
+    def noted(df, name):
+        written.append((name, stored(df, name)))
+        return written[-1][1]
+
+    monkeypatch.setattr(vector_links, "stored", noted)
+    random = np.random.default_rng(5).normal(size=(400, 16)).astype(np.float32)
+    table = spark.createDataFrame([*enumerate(random.tolist())], "vec_id long, embedding array<float>")
+    assert near_duplicate_vectors(table).where("n_links = 0 and kept").count() == 400
+    vectors = [df for name, df in written if name == "vector-blocks"]
+    assert sum(len(r.vectors) for df in vectors for r in df.collect()) == random.nbytes
