@@ -1,8 +1,9 @@
 """An index from trip ids to the start months that hold them, bucketed by id.
 
-A refresh asks which months hold the ids of its batch. The index keeps only ids and months, dealt to buckets by id on
-disk, so Spark joins it with a batch bucket by bucket and shuffles nothing but the batch. Every refresh adds a part with
-its own ids. Entries are never removed: a month that no longer holds an id is merely looked at once more.
+A refresh asks which months hold the ids of its batch. The index keeps only hashes of ids and their months, dealt to
+buckets by hash on disk, so Spark joins it with a batch bucket by bucket and shuffles nothing but the batch. Every refresh
+adds a part with its own ids. Entries are never removed: a month that no longer holds an id, or holds another one with the
+same hash, is merely looked at once more.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ridelens.sources.tables import PublishedTable, TableStore
 
-NAME = "trip_ids"
+NAME = "trip_id_hashes"
 ROWS_PER_BUCKET = 5_000_000
 
 
@@ -33,8 +34,8 @@ def _declare(store: TableStore, path: str, buckets: int) -> DataFrame:
     name = _part_name(store, path)
     store.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{store.namespace}`")
     store.spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} (trip_id STRING, trip_month DATE) USING parquet "
-        f"CLUSTERED BY (trip_id) SORTED BY (trip_id) INTO {buckets} BUCKETS LOCATION '{path}'"
+        f"CREATE TABLE IF NOT EXISTS {name} (id_hash BIGINT, trip_month DATE) USING parquet "
+        f"CLUSTERED BY (id_hash) SORTED BY (id_hash) INTO {buckets} BUCKETS LOCATION '{path}'"
     )
     return store.spark.table(name)
 
@@ -53,8 +54,8 @@ def add_to_index(store: TableStore, trips: DataFrame, table: PublishedTable) ->
     buckets = table.rows // ROWS_PER_BUCKET + 1
     part = {"path": f"{store.table_path(NAME)}/data-{table.version}-{uuid.uuid4().hex[:12]}", "buckets": buckets}
     _declare(store, **part)
-    ids = trips.filter(F.col("trip_id").isNotNull()).select("trip_id", "trip_month").distinct()
-    ids.repartition(buckets, "trip_id").write.insertInto(_part_name(store, part["path"]))
+    ids = trips.filter(F.col("trip_id").isNotNull()).select(F.xxhash64("trip_id").alias("id_hash"), "trip_month").distinct()
+    ids.repartition(buckets, "id_hash").write.insertInto(_part_name(store, part["path"]))
     log = PublishedTable(NAME, table.version, part["path"], table.rows, note=json.dumps([*parts, part]))
     TableStore(store.spark, store.root, store.namespace, register=False).record(log)
 
@@ -64,5 +65,6 @@ def months_holding(store: TableStore, table: PublishedTable, ids: DataFrame) ->
     index = store.version_at_most(NAME, table.version)
     if index is None or index.version != table.version:
         return None
-    found = [_declare(store, **part).join(ids, "trip_id", "left_semi").select("trip_month") for part in json.loads(index.note)]
+    ids = ids.select(F.xxhash64("trip_id").alias("id_hash"))
+    found = [_declare(store, **part).join(ids, "id_hash", "left_semi").select("trip_month") for part in json.loads(index.note)]
     return reduce(DataFrame.union, found)
