@@ -68,3 +68,20 @@ def test_header_without_records_and_columns_named_twice(spark, tmp_path):
     (tmp_path / "y.csv").write_text("a,a\n1,2\n")
     with pytest.raises(ValueError, match="named twice"):
         read_quoted_csv(spark, str(tmp_path))
+
+
+def test_files_with_one_record_a_line_are_read_by_spark_alone(spark, tmp_path):
+    (tmp_path / "x.csv").write_text('a,b\n1,"x, ""y"""\n,""\n\n a ,\\\n')
+    (tmp_path / "y.csv").write_text("b,c\n2,3\n")
+    plain = read_quoted_csv(spark, str(tmp_path))
+    expected = [("1", 'x, "y"', None), (None, "", None), (" a ", "\\", None), (None, "2", "3")]
+    assert sorted(map(tuple, plain.select("a", "b", "c").collect()), key=repr) == sorted(expected, key=repr)
+    assert "MapInArrow" not in plain._jdf.queryExecution().toString()
+    (tmp_path / "z.csv").write_text("b\n  \n")
+    assert [r.b for r in read_quoted_csv(spark, str(tmp_path)).where("b = '  '").collect()] == ["  "]
+
+
+def test_wrong_number_of_fields_fails_whatever_is_selected(spark, tmp_path):
+    (tmp_path / "x.csv").write_text("a,b\n1,2\n1\n")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        read_quoted_csv(spark, str(tmp_path)).select("a").collect()
