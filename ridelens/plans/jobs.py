@@ -62,9 +62,12 @@ def _report(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
 # Trips ---------------------------------------------------------------------------
 
 def write_trips(
-    store: TableStore, trips: DataFrame, *, note: str | None = None, version: str | None = None
+    store: TableStore, trips: DataFrame, *, note: str | None = None, version: str | None = None, index: bool = True
 ) -> PublishedTable:
-    """Write normalized trips as a version of ``trips``, one partition per start month, not yet visible to readers."""
+    """Write normalized trips as a version of ``trips``, one partition per start month, not yet visible to readers.
+
+    Without ``index``, later merges search the stored ids instead of the id index.
+    """
     table = store.write_partitions(
         month_layout(trips.select(*TRIPS.fieldNames())),
         "trips",
@@ -73,16 +76,17 @@ def write_trips(
         note=note,
         version=version,
     )
-    add_to_index(store, store.read_version(table, TRIPS_BY_MONTH), table)
+    if index:
+        add_to_index(store, store.read_version(table, TRIPS_BY_MONTH), table)
     return table
 
 
 def publish_trips(
-    store: TableStore, trips: DataFrame, *, note: str | None = None, version: str | None = None
+    store: TableStore, trips: DataFrame, *, note: str | None = None, version: str | None = None, index: bool = True
 ) -> PublishedTable:
     """Store normalized trips as the ``trips`` table, replacing any earlier load."""
     store.create_namespace()
-    table = write_trips(store, trips, note=note, version=version)
+    table = write_trips(store, trips, note=note, version=version, index=index)
     store.record(table)
     return table
 

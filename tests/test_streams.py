@@ -1,6 +1,7 @@
 """Streaming jobs converge to the batch results and survive a restart from their checkpoint."""
 
 import os
+import shutil
 
 from ridelens.operators.airport import airport_daily_trips
 from ridelens.operators.flows import hourly_pickups_by_area
@@ -81,6 +82,28 @@ def test_upsert_stream_replaces_ids_across_batches(spark, data_root, scratch_dir
     assert _rows(result) == _rows(expected)
 
 
+def test_upsert_stream_writes_the_stored_trips_once(spark, data_root, scratch_dir):
+    land = Landing(spark, os.path.join(data_root, "sf0.001"))
+    landing = f"{scratch_dir}/landing"
+    os.makedirs(landing)
+    home = StreamHome.under(spark, f"{scratch_dir}/home")
+    shutil.copy(land.path("trip_updates"), f"{landing}/updates.parquet")
+    result = stream_trip_upserts(spark, land.trips(), landing, home)
+    assert _rows(result) == _rows(upsert_trips(land.trips(), land.trip_updates()))
+    assert len([f for f in os.listdir(home.store.table_path("trips")) if f.startswith("data-")]) == 1
+
+
+def test_upsert_stream_starts_before_anything_arrives(spark, data_root, scratch_dir):
+    land = Landing(spark, os.path.join(data_root, "sf0.001"))
+    landing = f"{scratch_dir}/landing"
+    os.makedirs(landing)
+    home = StreamHome.under(spark, f"{scratch_dir}/home")
+    assert _rows(stream_trip_upserts(spark, land.trips(), landing, home)) == _rows(land.trips())
+    shutil.copy(land.path("trip_updates"), f"{landing}/updates.parquet")
+    result = stream_trip_upserts(spark, land.trips(), landing, home)
+    assert _rows(result) == _rows(upsert_trips(land.trips(), land.trip_updates()))
+
+
 def test_stream_jobs_read_a_table_stored_as_a_folder(spark, scratch_dir, data_root):
     """The same trips as one file and as a folder of part files give the same results."""
     from ridelens.streaming import trip_streams
