@@ -156,14 +156,17 @@ def group_near_duplicates(
 ) -> DataFrame:
     """Groups the rows of `docs` (doc_id, text, ...) that links connect: Jaccard similarity of at least `percent`.
 
-    Returns `doc`, a struct of the columns in `carry` (doc_id among them; all by default); n_shingles; component_id, the smallest doc_id of the row's group; and first,
-    true for one row of each group, which has that id. Texts without words, null ones included, link with nothing and
+    Returns `doc`, a struct of the columns in `carry` (doc_id among them; all by default); n_shingles; component_id, the
+    smallest doc_id of the row's group; and first, true for one row of each group, which has that id. Texts without words, null ones included, link with nothing and
     are groups of their own. Rows that repeat an id are documents of their own. An empty table gives no rows.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = -(-size // BUCKET_BYTES) or 1
+    carry = carry or docs.columns
     texts = docs.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(buckets)).alias("bucket"), "text", F.struct(*(carry or docs.columns)).alias("doc")
+        F.pmod(F.xxhash64("doc_id", "text"), F.lit(buckets)).alias("bucket"),
+        "text",
+        F.struct(*[c for c in carry if c != "text"]).alias("doc"),  # the text travels once
     )
 
     def ask(table: pa.Table) -> pa.Table:
@@ -224,11 +227,13 @@ def group_near_duplicates(
         spans = zip(ends.tolist(), [*ends[1:].tolist(), len(to)][: len(ends)], strict=True)
         data = [entries[order[a:b]].tobytes() for a, b in spans]
         nothing = len(data)
+        text = table.column("text") if "text" in carry else pa.chunked_array([pa.nulls(len(table), pa.string())])
         return pa.table(
             {
                 "doc": pa.concat_arrays(
                     [*table.column("doc").chunks, pa.nulls(nothing, table.schema.field("doc").type)]
                 ),
+                "text": pa.concat_arrays([*text.chunks, pa.nulls(nothing, text.type)]),
                 "n_shingles": pa.array([*n.tolist(), *[None] * nothing], pa.int64()),
                 "set_key": pa.array([*names.view(np.int64).tolist(), *[None] * nothing], pa.int64()),
                 "tokens": pa.array([*kept, *[None] * nothing], pa.binary()),
@@ -248,7 +253,7 @@ def group_near_duplicates(
     asked = by_bucket.applyInArrow(ask, "bucket long, sender long, data binary, counts binary")
     answered = asked.groupBy("bucket").applyInArrow(count, "bucket long, sender long, data binary")
     doc = texts.schema["doc"].dataType.simpleString()
-    schema = f"doc {doc}, n_shingles long, set_key long, tokens binary, bucket long, data binary"
+    schema = f"doc {doc}, text string, n_shingles long, set_key long, tokens binary, bucket long, data binary"
     indexed = stored(by_bucket.cogroup(answered.groupBy("bucket")).applyInArrow(index, schema), "shingle-sets")
 
     entries = indexed.where("bucket is not null").select("bucket", "data")
@@ -262,14 +267,14 @@ def group_near_duplicates(
     sets = sets.groupBy("component", F.least("own", "other"), F.greatest("own", "other"))
     groups = stored(connected_components(sets.applyInArrow(verify, "a long, b long")), "groups")
 
-    rows = indexed.select("doc", "n_shingles", "set_key", F.monotonically_increasing_id().alias("row"))
+    rows = indexed.select("doc", "text", "n_shingles", "set_key", F.monotonically_increasing_id().alias("row"))
     rows = rows.where("doc is not null").join(groups, F.col("set_key") == F.col("id"), "left")
     rows = rows.withColumn("group", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_key")))
     order = F.struct(F.col("doc.doc_id").isNull(), F.col("doc.doc_id").alias("doc_id"), "row")
     # stored, so that Spark knows its size and can split the rows of a large group among tasks
     smallest = stored(rows.where("group is not null").groupBy("group").agg(F.min(order).alias("smallest")), "smallest")
     return rows.join(smallest, "group", "left").select(
-        "doc",
+        F.struct(*[F.col("text" if c == "text" else f"doc.`{c}`") for c in carry]).alias("doc"),
         "n_shingles",
         F.when(F.col("group").isNull(), F.col("doc.doc_id")).otherwise(F.col("smallest.doc_id")).alias("component_id"),
         F.coalesce(F.col("row") == F.col("smallest.row"), F.lit(True)).alias("first"),

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ridelens.llm import repeated_text, vector_links
+from ridelens.llm import near_duplicates, repeated_text, vector_links
 from ridelens.llm.buffers import span_hashes
 from ridelens.llm.components import connected_components, local_roots
 from ridelens.llm.decontamination import contamination
@@ -96,6 +96,14 @@ def test_near_duplicates_equal_brute_force(docs, empty):
     assert group_near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_carry_each_text_once(docs, monkeypatch):
+    tables = {}
+    monkeypatch.setattr(near_duplicates, "stored", lambda df, name: tables.setdefault(name, stored(df, name)))
+    got = group_near_duplicates(docs)
+    assert got.schema["doc"].dataType.names == docs.columns
+    assert "text" not in tables["shingle-sets"].schema["doc"].dataType.names
+
+
 def test_contamination_equals_brute_force(spark, docs, empty):
     texts = {r.doc_id: r.text for r in docs.collect() if r.text}
     passage = " ".join(texts[45].split()[22:48])
