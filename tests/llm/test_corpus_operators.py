@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -24,6 +26,7 @@ from ridelens.llm.tables import stored
 from ridelens.llm.token_files import read_token_files, write_token_files
 from ridelens.llm.toxicity import score_toxicity
 from ridelens.llm.vector_links import near_duplicate_vectors
+from ridelens.sources.tables import checkpoint_root
 
 WORDS = "river stone amber cloud violet orchard kettle lantern meadow copper Ärger über 12 x, y. harbour".split()
 SCHEMA = "doc_id long, text string, lang string, row string, bucket string, doc string"
@@ -395,6 +398,14 @@ def test_perplexity_equals_brute_force(spark):
         assert got[i] == pytest.approx(np.exp(-np.mean(logs)))
 
 
+def test_quality_leaves_no_model_behind(spark):
+    folder = Path(urlparse(checkpoint_root(spark)).path)
+    before = set(folder.glob("*"))
+    table = spark.createDataFrame([(i, t, lang) for i, (t, lang) in enumerate(_prose(6, 5))], "doc_id long, text string, lang string")
+    assert judge_quality(table, table.where("doc_id < 5")).count() == 10
+    assert {x.name.split("-")[0] for x in set(folder.glob("*")) - before} == {"perplexities", "thresholds"}
+
+
 def test_quality_sees_word_order_in_every_script(spark):
     """Shuffled words and letters, made up for the test, are told from text in the usual order."""
     draw = random.Random(11)
